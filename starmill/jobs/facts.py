@@ -21,14 +21,14 @@ from starmill.mart.model import (
 from starmill.mart.store import Mart
 from starmill.plans import corrections, extracts
 from starmill.plans.dimensions import landed_sightings, merge_customers
-from starmill.plans.facts import all_facts, with_member
+from starmill.plans.facts import ORDER_AMOUNTS, all_facts, with_member
 from starmill.plans.line_keys import LINE_KEYS, assign_line_keys
 from starmill.plans.load import FACTS_ONLY, LoadOptions, load_mart
 from starmill.plans.summaries import MONTHLY_PRODUCT_SALES, refresh_product_summary
 from starmill.sources.landed import newest_headers
 from starmill.sources.tables import HISTORY_START, ParquetSource, Source
 
-_MEASURES = ("quantity", "unit_price", "subtotal", "tax", "freight", "total")
+_MEASURES = ("quantity", "unit_price", *ORDER_AMOUNTS)
 
 
 def _load_channel(

@@ -16,14 +16,15 @@ import dataclasses
 import json
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import files
 from starmill.mart.model import Table
-from starmill.scratch import scratch_folder
+from starmill.scratch import measure, scratch_folder
 from starmill.session import configure
 
 _PARTITION = "part"
@@ -102,11 +103,11 @@ class Draft(Release):
         super().__init__(base.mart, base.number + 1, dict(base.tables), dict(base.batches))
         self.base = base
 
-    def append(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, int]:
+    def append(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Add ``rows`` to the table."""
         stored, write_id = self.stored(table), uuid4().hex
         path = self.mart.path("tables", table.name, write_id)
-        counts = _write_parquet(table, stored, rows, path, metrics)
+        counts = _write_parquet(table, stored, rows, path, **metrics)
         if table.partition:
             added = [f"{write_id}/{name}" for name in files.list_names(self.mart.spark, path)]
         else:
@@ -121,14 +122,14 @@ class Draft(Release):
         rows: DataFrame,
         partitions: Iterable[object] | None = None,
         **metrics: Column,
-    ) -> dict[str, int]:
+    ) -> dict[str, Any]:
         """Put ``rows`` in place of the whole table, or of some of its partition values."""
         outdated = self.folders(table, partitions)
         counts = self.append(table, rows, **metrics)
         self._retire(table, outdated)
         return counts
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame) -> dict[str, int]:
+    def overwrite_partitions(self, table: Table, rows: DataFrame) -> dict[str, Any]:
         """Put ``rows`` in place of the partitions that they fall into; the others stay."""
         before = set(self.folders(table))
         counts = self.append(table, rows)
@@ -136,7 +137,7 @@ class Draft(Release):
         self._retire(table, [name for name in before if _partition_value(name) in filled])
         return counts
 
-    def replace(self, table: Table, rows: DataFrame, keys: DataFrame) -> dict[str, int]:
+    def replace(self, table: Table, rows: DataFrame, keys: DataFrame) -> dict[str, Any]:
         """Put ``rows`` in place of the stored rows that match the one-column frame ``keys``.
 
         Only the folders that hold such a row are rewritten.
@@ -183,9 +184,8 @@ class Draft(Release):
 
 
 def _write_parquet(
-    table: Table, stored: StoredTable, rows: DataFrame, path: str, metrics: dict[str, Column]
-) -> dict[str, int]:
-    metrics = {"rows": F.count("*"), **metrics}
+    table: Table, stored: StoredTable, rows: DataFrame, path: str, **metrics: Column
+) -> dict[str, Any]:
     layout = [_PARTITION] if table.partition else []
     if table.partition:
         # Rebalancing gives few, large files per folder and splits a large folder over many tasks.
@@ -200,8 +200,7 @@ def _write_parquet(
         rows = rows.withColumn(table.surrogate, key)
         metrics["new_keys"] = F.count_if(F.col(table.surrogate) > stored.last_key)
         metrics["last_key"] = F.max(table.surrogate)
-    seen = Observation()
-    rows = rows.observe(seen, *(metric.alias(name) for name, metric in metrics.items()))
+    rows, seen = measure(rows, **metrics)
     typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in stored.columns.items())
     rows.selectExpr(*typed, *layout).write.partitionBy(*layout).parquet(path)
     return dict(seen.get)

@@ -6,6 +6,9 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_ROWS_PER_BLOCK = 100
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,3 +26,22 @@ def join_summary(
     place, leaving the whole hot key to one task. Rebalancing it restores the split.
     """
     return rows.join(summary.hint("rebalance"), on, how)
+
+
+def block_count(group_size: Column) -> Column:
+    """The ``blocks`` that :func:`join_in_blocks` should cut a group of this size into."""
+    return F.ceil(group_size / _ROWS_PER_BLOCK).cast("int")
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: list[str], left_id: str) -> DataFrame:
+    """An inner join for keys that have many rows on both sides.
+
+    Such a join is small going in and large coming out, which adaptive execution can't foresee.
+    So each key's left rows are cut into the number of ``blocks`` that both sides state, and each
+    block meets its own copy of the right rows, in a fixed number of tasks.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, on = F.col("blocks"), [*keys, "blocks", "_block"]
+    cut = left.withColumn("_block", F.pmod(F.hash(left_id), blocks))
+    copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return cut.repartition(tasks, *on).join(copied, on).drop("_block")

@@ -38,17 +38,14 @@ def number_rows(
     return ranged.withColumn(name, number).drop("_range", "_position")
 
 
-def value_standings(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Where each distinct value stands in its group; the base of exact ranks and quantiles.
+def with_standings(histogram: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Where each value stands in its group; the base of exact ranks and quantiles.
 
-    Returns the group columns, ``value``, and the numbers of the group's rows that are ``below``
-    it, ``tied`` at it and ``above`` it. Groups and values must not be null.
+    ``histogram`` has one row per group and value, none of them null, and counts in ``tied`` how
+    often the value occurs. Adds how many of the group's values are ``below`` and ``above`` it.
     """
     ranged = materialize(
-        rows.groupBy(*groups, value)
-        .agg(F.count("*").alias("tied"))
-        .repartitionByRange(*groups, value)
-        .withColumn("_range", F.spark_partition_id())
+        histogram.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id())
     )
     piece = [*groups, "_range"]
     group = Window.partitionBy(*groups)
@@ -62,10 +59,8 @@ def value_standings(rows: DataFrame, groups: Sequence[str], value: str) -> DataF
         )
     )
     through = F.col("_offset") + F.sum("tied").over(Window.partitionBy(*piece).orderBy(value))
-    return ranged.join(pieces, piece).select(
-        *groups,
-        value,
-        (through - F.col("tied")).alias("below"),
-        "tied",
-        (F.col("_total") - through).alias("above"),
+    return (
+        ranged.join(pieces, piece)
+        .withColumns({"below": through - F.col("tied"), "above": F.col("_total") - through})
+        .select(*histogram.columns, "below", "above")
     )

@@ -15,7 +15,7 @@ from starmill.mart.store import Mart, Release
 from starmill.parallel import run_together
 from starmill.plans import extracts
 from starmill.plans.facts import fact_rows, with_surrogate
-from starmill.plans.load import WHOLE_MART, LoadOptions, load_facts, merge_dimensions
+from starmill.plans.load import WHOLE_MART, LoadOptions, load_orders, merge_dimensions
 from starmill.plans.staging import stage_batch
 from starmill.scratch import materialize
 from starmill.sources.tables import Source
@@ -34,9 +34,7 @@ def apply_revisions(
     the facts altogether.
     """
     draft = mart.draft()
-    batch = stage_batch(draft, headers, extracts.source_lines(source), options.zero_fill)
-    merge_dimensions(draft, source, batch, run_ts, options.dimensions)
-    load_facts(draft, batch, run_ts, options.channels)
+    load_orders(draft, source, headers, run_ts, options)
     return publish_checked(draft, members_kept=True)
 
 

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import calendar_columns
 from starmill.functions.text import empty_as_null, full_name
-from starmill.mart.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_RESELLER, DIM_SALESPERSON, Table
+from starmill.mart.model import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIM_RESELLER,
+    DIM_SALESPERSON,
+    Table,
+)
 from starmill.mart.store import Draft
 from starmill.operators.history import extend_history
 from starmill.operators.merge import insert_missing, upsert
@@ -79,12 +86,16 @@ def merge_resellers(draft: Draft, extract: DataFrame) -> MergeCounts:
     return upsert_members(draft, DIM_RESELLER, members)
 
 
-def merge_salespersons(draft: Draft, extract: DataFrame) -> MergeCounts:
-    """Upsert salespersons under their full names."""
-    members = extract.select(
+def salesperson_members(extract: DataFrame) -> DataFrame:
+    """The salesperson extract as the dimension holds it, with one full name."""
+    return extract.select(
         F.col("salesperson_id").alias("salesperson_pk"), full_name(*NAME).alias("salesperson_name")
     )
-    return upsert_members(draft, DIM_SALESPERSON, members)
+
+
+def merge_salespersons(draft: Draft, extract: DataFrame) -> MergeCounts:
+    """Upsert salespersons."""
+    return upsert_members(draft, DIM_SALESPERSON, salesperson_members(extract))
 
 
 def customer_sightings(extract: DataFrame, seen_at: Column, *others: Column | str) -> DataFrame:

@@ -71,6 +71,12 @@ def code_names(source: Source, key: str, name: str, parent_name: str | None = No
     return named.drop("parent_id")
 
 
+def with_territory(source: Source, rows: DataFrame, *columns: str) -> DataFrame:
+    """Like :func:`with_account`, and also add the name of the account's ``territory``."""
+    names = code_names(source, "territory_id", "territory")
+    return with_account(source, rows, "territory_id", *columns).join(names, "territory_id", "left")
+
+
 def product_catalog(source: Source) -> DataFrame:
     """All products, with the names of their ``subcategory`` and ``category``."""
     categories = code_names(source, "subcategory_id", "subcategory", "category")
@@ -127,8 +133,7 @@ def resellers(source: Source, orders: DataFrame) -> DataFrame:
     """The distinct stores and territories behind ``orders``, orders without a store included."""
     buyers = orders.select("customer_id", "store_id").distinct()
     return (
-        with_account(source, buyers, "territory_id")
-        .join(code_names(source, "territory_id", "territory"), "territory_id", "left")
+        with_territory(source, buyers)
         .select("store_id", "territory")
         .distinct()
         .join(source.table("stores"), "store_id", "left")

@@ -6,10 +6,11 @@ import logging
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_key, instant
+from starmill.functions.money import sum_count, sum_money
 from starmill.mart.model import CHANNELS, DIM_DATE, DIM_PRODUCT, INTERNET, RESELLER, Channel, Table
 from starmill.mart.store import Draft, Release
 from starmill.operators.combine import union_all
@@ -17,6 +18,9 @@ from starmill.plans.staging import Batch
 
 log = logging.getLogger(__name__)
 
+# The amounts of an order, which the facts repeat on each of its lines.
+ORDER_AMOUNTS = ("subtotal", "tax", "freight", "total")
+
 _BUYER_NAMES = {INTERNET: "customer_name", RESELLER: "reseller_name"}
 
 
@@ -39,6 +43,21 @@ def with_member(release: Release, facts: DataFrame, dimension: Table, *columns:
     return facts.join(members, dimension.member_key, "left")
 
 
+def as_facts(lines: DataFrame, *others: Column | str) -> DataFrame:
+    """Lines joined to their headers, under the facts' column names and followed by ``others``."""
+    return lines.select(
+        F.col("order_id").alias("sale_pk"),
+        date_key("order_date").alias("date_key"),
+        F.col("order_qty").alias("quantity"),
+        "unit_price",
+        "subtotal",
+        F.col("taxamt").alias("tax"),
+        "freight",
+        F.col("totaldue").alias("total"),
+        *others,
+    )
+
+
 def fact_rows(release: Release, channel: Channel, batch: Batch, run_ts: datetime) -> DataFrame:
     """The channel's fact rows for a batch, still without ``sale_sk``.
 
@@ -50,17 +69,10 @@ def fact_rows(release: Release, channel: Channel, batch: Batch, run_ts: datetime
         "order_id", "product_id", "order_qty", "unit_price"
     )
     lines = with_surrogate(release, lines, "product_id", DIM_PRODUCT)
-    return lines.join(orders, "order_id").select(
-        F.col("order_id").alias("sale_pk"),
-        date_key("order_date").alias("date_key"),
+    return as_facts(
+        lines.join(orders, "order_id"),
         channel.buyers.surrogate,
-        "product_sk",
-        F.col("order_qty").alias("quantity"),
-        "unit_price",
-        "subtotal",
-        F.col("taxamt").alias("tax"),
-        "freight",
-        F.col("totaldue").alias("total"),
+        DIM_PRODUCT.surrogate,
         instant(run_ts).alias("load_ts"),
     )
 
@@ -108,3 +120,13 @@ def sales_lines(release: Release) -> DataFrame:
         "unit_price",
         "total",
     )
+
+
+def order_grain(facts: DataFrame) -> DataFrame:
+    """The rows of :func:`all_facts` folded to one per order, whose amounts are safe to add up."""
+    return facts.groupBy("channel", "sale_pk", "date_key").agg(
+        F.count("*").alias("line_count"),
+        sum_count("quantity").alias("quantity"),
+        sum_money(F.col("quantity") * F.col("unit_price")).alias("line_amount"),
+        *(F.max(name).alias(name) for name in ORDER_AMOUNTS),
+    )

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from starmill.functions.dates import instant
 from starmill.mart import control
 from starmill.mart.constraints import enforce
@@ -113,6 +115,15 @@ def load_facts(
     )
 
 
+def load_orders(
+    draft: Draft, source: Source, headers: DataFrame, run_ts: datetime, options: LoadOptions
+) -> dict[str, int]:
+    """Take ``headers`` and their source lines through staging, the dimensions and the facts."""
+    batch = stage_batch(draft, headers, extracts.source_lines(source), options.zero_fill)
+    merge_dimensions(draft, source, batch, run_ts, options.dimensions)
+    return load_facts(draft, batch, run_ts, options.channels)
+
+
 def _export_extracts(source: Source, batch: Batch, folder: str | None) -> dict[str, int]:
     """Row counts by extract. Without a folder to export to, only the staged two are counted."""
     if folder is None:

@@ -8,7 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmill.mart import control
-from starmill.mart.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_RESELLER, DIM_SALESPERSON, MART_TABLES, Table
+from starmill.mart.model import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIM_RESELLER,
+    DIM_SALESPERSON,
+    MART_TABLES,
+    Table,
+)
 from starmill.mart.store import Draft, Mart
 from starmill.parallel import run_together
 from starmill.plans import dimensions
@@ -17,7 +25,7 @@ from starmill.plans.load import LoadReport, finish_run, load_facts
 from starmill.plans.staging import quarantine, stage_batch
 from starmill.sources.landed import newest, newest_headers, newest_items
 from starmill.sources.records import usable_records
-from starmill.sources.schemas import RECORD_FILES
+from starmill.sources.schemas import RECORD_KEYS
 from starmill.sources.tables import Source
 
 # Landed extracts may have holes, so they must not advance the watermark of the source load.
@@ -37,8 +45,7 @@ def merge_landed_records(draft: Draft, dimension: Table, landed_records: DataFra
     Applying them one by one would leave each member's newest record, so only that is merged.
     """
     file_name, merge = RECORD_FEEDS[dimension]
-    key = RECORD_FILES[file_name].names[0]
-    return merge(draft, newest(usable_records(landed_records, file_name), key))
+    return merge(draft, newest(usable_records(landed_records, file_name), RECORD_KEYS[file_name]))
 
 
 def load_landed(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import files
@@ -33,16 +34,29 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage and return a plain scan of the result."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into shared storage and return a plain scan of the result.
+
+    The scan belongs to ``spark`` if that is given, else to the session of ``rows``.
+    """
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and also count the rows while they are written."""
+def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`; also returns ``rows`` and other aggregates taken on the way."""
+    measured, seen = measure(rows, **metrics)
+    return materialize(measured), seen.get
+
+
+def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on the returned frame also compute ``rows`` and the given aggregates.
+
+    This saves a second pass over the data. The figures are exact, even if tasks are retried, as
+    long as no shuffle lies between here and the action.
+    """
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
+    named = (metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items())
+    return rows.observe(seen, *named), seen

@@ -18,6 +18,17 @@ PREFERRED_SETTINGS = {
     ),
 }
 
+# These can only be chosen when a session starts. A load is many short queries, so it pays to keep
+# their generated code, and to skip the per-session class loader and per-expression call sites.
+STARTUP_SETTINGS = {
+    "spark.app.name": "starmill",
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session. The time zone becomes UTC, which all stored times are in."""
@@ -30,5 +41,5 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master and sizing come from ``spark-submit`` or from ``settings``."""
-    builder = SparkSession.builder.appName("starmill").config("spark.ui.enabled", "false")
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    chosen = STARTUP_SETTINGS | dict(settings or {})
+    return configure(SparkSession.builder.config(map=chosen).getOrCreate())

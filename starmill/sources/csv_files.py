@@ -8,13 +8,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.datatypes import FLAG, TEXT, schema_of
 from starmill.functions.text import NULL_MARKER
 from starmill.operators.normalize import as_text, normalize
+from starmill.scratch import measure
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +39,7 @@ def write_csv(rows: DataFrame, folder: str) -> int:
     If ``rows`` is sorted, its order runs through the files in the order of their names. No rows
     give one file with only the header.
     """
-    seen = Observation()
-    text = as_text(rows).observe(seen, F.count("*").alias("rows"))
+    text, seen = measure(as_text(rows))
     text.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
     count = seen.get["rows"]
     log.info("%s: exported %d rows", folder, count)

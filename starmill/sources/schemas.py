@@ -110,3 +110,11 @@ RECORD_FILES = {
     "resellers": schema_of(store_id=BIGINT, store_name=TEXT, territory=TEXT),
     "salespersons": schema_of(salesperson_id=BIGINT, first_name=TEXT, last_name=TEXT),
 }
+
+# The field that identifies a record within its run.
+RECORD_KEYS = {
+    "items": "order_detail_id",
+    "products": "product_id",
+    "resellers": "store_id",
+    "salespersons": "salesperson_id",
+}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import threading
 from abc import ABC, abstractmethod
 from datetime import datetime
 
@@ -22,24 +23,35 @@ class Source(ABC):
 
     def __init__(self, spark: SparkSession):
         self.spark = configure(spark)
-        self._tables: dict[str, DataFrame] = {}
+        self._replaced: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {}
+        self._opening = threading.Lock()
 
     @abstractmethod
     def _read(self, name: str) -> DataFrame:
         """Open one table with its declared schema."""
 
     def table(self, name: str) -> DataFrame:
-        """One of the tables in :data:`starmill.sources.schemas.INPUT_TABLES`."""
-        if name not in self._tables:
-            self._tables[name] = self._read(name)
-        return self._tables[name]
+        """One of the tables in :data:`starmill.sources.schemas.INPUT_TABLES`, opened only once."""
+        if name in self._replaced:
+            return self._replaced[name]
+        with self._opening:
+            if name not in self._opened:
+                self._opened[name] = self._read(name)
+            return self._opened[name]
 
     def with_tables(self, **tables: DataFrame) -> Source:
         """This source with some tables replaced, for example by a batch of a stream."""
         narrowed = copy.copy(self)
-        narrowed._tables = self._tables | tables
+        narrowed._replaced = self._replaced | tables
         return narrowed
 
+    def reopened(self) -> Source:
+        """This source with its tables opened anew, to see what has been written to them since."""
+        fresh = copy.copy(self)
+        fresh._opened = {}
+        return fresh
+
     def dated(self, since: datetime, until: datetime | None = None) -> Source:
         """Only the orders dated from ``since`` to before ``until``; undated ones are left out."""
         orders = self.table("order_headers").where(F.col("order_date") >= instant(since))

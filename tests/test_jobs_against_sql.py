@@ -1,0 +1,14 @@
+"""Every job that has a statement in plain SQL returns what the statement does."""
+
+import pytest
+
+from starmill.catalog import all_jobs
+from starmill.plain_sql import statement_path
+from tests.helpers import assert_matches_sql
+
+STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_path(job).exists()}
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_statement(spark, data_dir, name):
+    assert_matches_sql(spark, data_dir, STATED_JOBS[name])
