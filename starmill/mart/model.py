@@ -20,6 +20,7 @@ class Table:
         required: Columns that every row must fill, beyond what its keys demand.
         parents: The dimensions that the table refers to, each through its ``member_key``.
         partition: A SQL expression whose values get a folder each, to be replaced separately.
+        cluster: A SQL expression whose rows are kept together in as few files as their size allows.
         sort: The order of rows within files, which lets lookups skip row groups.
         bookkeeping: Columns that serve the load only and aren't part of the business model.
     """
@@ -31,6 +32,7 @@ class Table:
     required: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
     partition: str | None = None
+    cluster: str | None = None
     sort: tuple[str, ...] = ()
     bookkeeping: tuple[str, ...] = ()
 
@@ -133,7 +135,10 @@ DIM_SALESPERSON = Table(
 
 
 def _sales_fact(name: str, buyers: Table) -> Table:
-    """One row per order line. The last four amounts are the order's, repeated on each line."""
+    """One row per order line, in a folder per year and in files by month.
+
+    The last four amounts are the order's, repeated on each of its lines.
+    """
     return Table(
         name,
         schema_of(
@@ -152,8 +157,9 @@ def _sales_fact(name: str, buyers: Table) -> Table:
         ),
         surrogate="sale_sk",
         parents=(DIM_DATE, buyers, DIM_PRODUCT),
-        partition="date_key div 100",
-        sort=("sale_pk",),
+        partition="date_key div 10000",
+        cluster="date_key div 100",
+        sort=("date_key", "sale_pk"),
     )
 
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import posixpath
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field
 from typing import Any
@@ -28,11 +30,6 @@ from starmill.scratch import measure, scratch_folder
 from starmill.session import configure
 
 _PARTITION = "part"
-_FOLDER_OF_FILE = rf"(\w+(?:/{_PARTITION}=[^/]+)?)/[^/]+\z"
-
-
-def _partition_value(folder: str) -> str:
-    return folder.partition("=")[2]
 
 
 class StaleDraftError(RuntimeError):
@@ -41,13 +38,26 @@ class StaleDraftError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """What a release records about a table: column types, folders and the highest key given."""
+    """What a release records about a table.
+
+    Attributes:
+        columns: The type of each column.
+        folders: The folders that hold its rows.
+        superseded: Files in those folders that no longer count, because they were written anew.
+        last_key: The highest surrogate key ever given.
+    """
 
     columns: dict[str, str]
     folders: list[str] = field(default_factory=list)
+    superseded: list[str] = field(default_factory=list)
     last_key: int = 0
 
 
+def _file_of_row(table: Table) -> Column:
+    """A row's file, relative to its table. Spark applies a filter on this before opening files."""
+    return F.substring_index("_metadata.file_path", "/", -3 if table.partition else -2)
+
+
 @dataclass
 class Release:
     """One consistent state of all tables.
@@ -70,17 +80,21 @@ class Release:
         folders = self.stored(table).folders
         if partitions is None:
             return folders
-        wanted = {str(value).lower() for value in partitions}
-        return [folder for folder in folders if _partition_value(folder) in wanted]
+        wanted = {f"{_PARTITION}={value}".lower() for value in partitions}
+        return [folder for folder in folders if posixpath.basename(folder) in wanted]
 
     def scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         """The rows in the given folders of ``table``."""
-        spark, columns = self.mart.spark, self.stored(table).columns.items()
+        spark, stored = self.mart.spark, self.stored(table)
         if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns)
-            return spark.range(0).selectExpr(*nulls).limit(0)
-        reader = spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns))
-        return reader.parquet(*(self.mart.path("tables", table.name, name) for name in folders))
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in stored.columns.items())
+            return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in stored.columns.items())
+        paths = (self.mart.path("tables", table.name, folder) for folder in folders)
+        rows = spark.read.schema(schema).parquet(*paths)
+        if stored.superseded:
+            rows = rows.where(~_file_of_row(table).isin(stored.superseded))
+        return rows
 
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of the whole table, or of some of its partition values."""
@@ -113,7 +127,7 @@ class Draft(Release):
         else:
             added = [write_id] if counts["rows"] else []
         last_key = max(stored.last_key, counts.pop("last_key", None) or 0)
-        self.tables[table.name] = StoredTable(stored.columns, stored.folders + added, last_key)
+        self._record(table, folders=stored.folders + added, last_key=last_key)
         return counts
 
     def overwrite(
@@ -126,28 +140,39 @@ class Draft(Release):
         """Put ``rows`` in place of the whole table, or of some of its partition values."""
         outdated = self.folders(table, partitions)
         counts = self.append(table, rows, **metrics)
-        self._retire(table, outdated)
+        self._retire_folders(table, outdated)
         return counts
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> dict[str, Any]:
         """Put ``rows`` in place of the partitions that they fall into; the others stay."""
         before = set(self.folders(table))
         counts = self.append(table, rows)
-        filled = {_partition_value(name) for name in set(self.folders(table)) - before}
-        self._retire(table, [name for name in before if _partition_value(name) in filled])
+        filled = {posixpath.basename(name) for name in set(self.folders(table)) - before}
+        self._retire_folders(table, [name for name in before if posixpath.basename(name) in filled])
         return counts
 
     def replace(self, table: Table, rows: DataFrame, keys: DataFrame) -> dict[str, Any]:
         """Put ``rows`` in place of the stored rows that match the one-column frame ``keys``.
 
-        Only the folders that hold such a row are rewritten.
+        Only the key column is searched, within the range of ``keys``, and only the files that
+        hold a match are written anew.
         """
         (key,) = keys.columns
-        affected = self._folders_holding(table, keys)
-        remaining = self.scan(table, affected).join(keys, key, "left_anti")
-        counts = self.append(table, remaining.unionByName(rows, allowMissingColumns=True))
-        self._retire(table, affected)
-        return counts
+        bounds = keys.agg(F.min(key), F.max(key)).first() if self.folders(table) else (None, None)
+        if None in bounds:
+            return self.append(table, rows)
+        in_range = self.read(table).where(F.col(key).between(*bounds))
+        located = in_range.select(key, _file_of_row(table).alias("file"))
+        matches = located.join(keys, key, "left_semi")
+        return self._rewrite(table, rows, matches, lambda old: old.join(keys, key, "left_anti"))
+
+    def replace_where(self, table: Table, rows: DataFrame, condition: Column) -> dict[str, Any]:
+        """Like :meth:`replace`, for the stored rows that meet ``condition``."""
+        if not self.folders(table):
+            return self.append(table, rows)
+        matches = self.read(table).where(condition).select(_file_of_row(table).alias("file"))
+        others = ~condition.eqNullSafe(True)
+        return self._rewrite(table, rows, matches, lambda old: old.where(others))
 
     def written(self, table: Table) -> list[str]:
         """The folders of ``table`` that this draft has added."""
@@ -164,23 +189,35 @@ class Draft(Release):
             raise StaleDraftError(f"Release {self.number} is already published") from error
         return Release(self.mart, self.number, dict(self.tables), dict(self.batches))
 
-    def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
-        """Scan the key column, within the keys' range, and fetch one name per folder hit."""
-        if not self.folders(table):
-            return []
-        (key,) = keys.columns
-        low, high = keys.agg(F.min(key), F.max(key)).first()
-        if low is None:
-            return []
-        folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1).alias("folder")
-        candidates = self.read(table).where(F.col(key).between(low, high)).select(key, folder)
-        hits = candidates.join(keys, key, "left_semi").select("folder").distinct()
-        return [hit.folder for hit in hits.collect()]
-
-    def _retire(self, table: Table, folders: Iterable[str]) -> None:
+    def _rewrite(
+        self,
+        table: Table,
+        rows: DataFrame,
+        matches: DataFrame,
+        survivors: Callable[[DataFrame], DataFrame],
+    ) -> dict[str, Any]:
+        """Write ``rows`` and the ``survivors`` of the files named in ``matches`` in their place."""
+        affected = [match.file for match in matches.select("file").distinct().collect()]
+        old = self.read(table).where(_file_of_row(table).isin(affected))
+        counts = self.append(table, survivors(old).unionByName(rows, allowMissingColumns=True))
+
+        superseded = self.stored(table).superseded + affected
+        self._record(table, superseded=superseded)
+        for folder, count in Counter(map(posixpath.dirname, superseded)).items():
+            pattern = self.mart.path("tables", table.name, folder, "*.parquet")
+            if count == files.count_matches(self.mart.spark, pattern):
+                self._retire_folders(table, [folder])
+        return counts
+
+    def _retire_folders(self, table: Table, folders: Iterable[str]) -> None:
         """Take folders out of the table. Their files stay, for the releases that name them."""
-        kept = sorted(set(self.folders(table)) - set(folders))
-        self.tables[table.name] = dataclasses.replace(self.stored(table), folders=kept)
+        stored = self.stored(table)
+        kept = set(stored.folders) - set(folders)
+        superseded = [file for file in stored.superseded if posixpath.dirname(file) in kept]
+        self._record(table, folders=sorted(kept), superseded=superseded)
+
+    def _record(self, table: Table, **changes: object) -> None:
+        self.tables[table.name] = dataclasses.replace(self.stored(table), **changes)
 
 
 def _write_parquet(
@@ -188,9 +225,12 @@ def _write_parquet(
 ) -> dict[str, Any]:
     layout = [_PARTITION] if table.partition else []
     if table.partition:
-        # Rebalancing gives few, large files per folder and splits a large folder over many tasks.
-        rows = rows.withColumn(_PARTITION, F.expr(table.partition)).hint("rebalance", _PARTITION)
-        rows = rows.sortWithinPartitions(_PARTITION, *table.sort)
+        rows = rows.withColumn(_PARTITION, F.expr(table.partition))
+    if table.cluster:
+        # Rebalancing packs small clusters into shared files and splits a large one over many.
+        rows = rows.withColumn("_cluster", F.expr(table.cluster)).hint("rebalance", "_cluster")
+    if table.sort:
+        rows = rows.sortWithinPartitions(*layout, *table.sort)
     if table.surrogate:
         # Keys are drawn in the task that writes them, and are only ever read back from its files.
         # A retried task replaces its whole output, so they stay unique. There may be gaps.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -48,12 +48,10 @@ def backfill_period(
 ) -> Release:
     """Replace the facts of the days from ``start`` to before ``end`` by what the source has now.
 
-    Only the months that the period touches are read or written.
+    Other rows keep all their values, and files without a row of the period aren't rewritten.
     """
-    days = (start + timedelta(days=offset) for offset in range((end - start).days))
-    months = {day.year * 100 + day.month for day in days}
     day = F.col("date_key")
-    outside = (day < date_key(F.lit(start))) | (day >= date_key(F.lit(end)))
+    in_period = (day >= date_key(F.lit(start))) & (day < date_key(F.lit(end)))
 
     draft = mart.draft()
     source = source.dated(datetime.combine(start, time()), datetime.combine(end, time()))
@@ -62,9 +60,7 @@ def backfill_period(
     merge_dimensions(draft, source, batch, run_ts, options.dimensions)
 
     def refill(channel: Channel) -> None:
-        kept = draft.read(channel.fact, months).where(outside)
-        rows = kept.unionByName(fact_rows(draft, channel, batch, run_ts), allowMissingColumns=True)
-        draft.overwrite(channel.fact, rows, months)
+        draft.replace_where(channel.fact, fact_rows(draft, channel, batch, run_ts), in_period)
 
     run_together(mart.spark, {each.name: partial(refill, each) for each in options.channels})
     return publish_checked(draft, members_kept=True)
@@ -74,7 +70,7 @@ def repair_buyer_keys(mart: Mart, orders: DataFrame, channel: Channel = INTERNET
     """Link the fact rows that have no buyer to the member who has since reached the dimension.
 
     Facts hold no natural buyer id, so ``orders`` supplies it. Every other value stays, ``sale_sk``
-    included, and only folders with a repaired row are rewritten.
+    included, and only files with a repaired row are rewritten.
     """
     draft, surrogate = mart.draft(), channel.buyers.surrogate
     buyers = orders.select(F.col("order_id").alias("sale_pk"), channel.buyer_id)

@@ -67,9 +67,10 @@ def internet_sales_by_geography(
             sum_money("totaldue").alias("total"),
         )
     )
+    place = (or_unknown(empty_as_null(name)).alias(name) for name in ("country", "state", "city"))
     return (
         per_customer.join(newest(landed, "customer_id"), "customer_id", "left")
-        .groupBy("year", *(or_unknown(empty_as_null(name)).alias(name) for name in extracts.PLACE))
+        .groupBy("year", *place)
         .agg(
             F.sum("orders").alias("orders"),
             F.count("customer_id").alias("customers"),

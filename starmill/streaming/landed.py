@@ -28,7 +28,6 @@ STG_LATEST_HEADERS = Table(
     "stg_latest_headers",
     schema_of(LANDING, HEADERS, versions=BIGINT),
     key="order_id",
-    partition="unix_micros(run_ts)",
     sort=("order_id",),
 )
 HEADER_ROWS_SEEN = Table("header_rows_seen", schema_of(row_id=BIGINT), key="row_id")

@@ -32,7 +32,7 @@ DAILY_SALES = Table(
         late_orders=BIGINT,
         last_batch=BIGINT,
     ),
-    partition="year(day)",
+    sort=("day",),
     bookkeeping=("last_batch",),
 )
 
@@ -42,7 +42,7 @@ ORDER_MATCHES = Table(
         sales_order_id=BIGINT, status=TEXT, date_key=INT, line_count=BIGINT, line_sum=MONEY_TOTAL
     ),
     key="sales_order_id",
-    partition="date_key div 100",
+    cluster="date_key div 100",
     sort=("sales_order_id",),
 )
 
