@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,13 +41,27 @@ def _customers_at(orders: DataFrame, moment: Column, months: int) -> DataFrame:
         .agg(
             F.count(age).alias("prior_orders"),
             F.bool_or(in_horizon).alias("ordered_again"),
-            F.array(*map(F.log1p, signals)).alias("features"),
+            F.array(*map(F.log1p, signals)).alias("signals"),
         )
         .where("prior_orders > 0")
-        .withColumn("features", array_to_vector(F.col("features")))
     )
 
 
+def _learn_probability(past: DataFrame) -> Column:
+    """A logistic regression of ``ordered_again`` on ``signals``, as a plain expression."""
+    past, seen = materialize_measured(past, returned=F.count_if("ordered_again"))
+    if seen["returned"] in (0, seen["rows"]):
+        return F.lit((seen["returned"] + 1) / (seen["rows"] + 2))
+    training = past.select(
+        array_to_vector(F.col("signals")).alias("features"),
+        F.col("ordered_again").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
+    weights = enumerate(model.coefficients.toArray().tolist())
+    log_odds = sum(F.col("signals")[index] * weight for index, weight in weights) + model.intercept
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def repeat_purchase_model(
     spark: SparkSession,
     data_dir: str,
@@ -64,19 +78,9 @@ def repeat_purchase_model(
     orders = internet_orders(ParquetSource(spark, data_dir).dated(since))
     known = orders.where(F.col("order_date") < instant(as_of))
     past = _customers_at(known, _months_after(instant(as_of), -months), months)
-    training, seen = materialize_measured(
-        past.select("features", F.col("ordered_again").cast("double").alias("label")),
-        returned=F.count_if(F.col("label") == 1),
-    )
+    probability = _learn_probability(past).alias("probability")
     customers = _customers_at(orders, instant(as_of), months)
-    if 0 < seen["returned"] < seen["rows"]:
-        model = LogisticRegression(regParam=0.001, tol=1e-4, probabilityCol="odds").fit(training)
-        customers, probability = model.transform(customers), vector_to_array(F.col("odds"))[1]
-    else:
-        probability = F.lit((seen["returned"] + 1) / (seen["rows"] + 2))
-    return customers.select(
-        "customer_id", "prior_orders", "ordered_again", probability.alias("probability")
-    )
+    return customers.select("customer_id", "prior_orders", "ordered_again", probability)
 
 
 def _fit_segments(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
