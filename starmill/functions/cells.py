@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmill.datatypes import BIGINT, MONEY, TEXT, TIME
-from starmill.functions.dates import utc
+from starmill.datatypes import BIGINT, MONEY, TEXT
+from starmill.functions.dates import instant, utc
 from starmill.functions.text import NULL_MARKER, lower_ascii, strip_ascii
 
 # The accepted spellings of yes and no.
@@ -23,8 +23,8 @@ FALSE_WORDS = ("0", "f", "false", "no", "n")
 # Day 0 of spreadsheet serial dates.
 SERIAL_EPOCH = utc("1899-12-30")
 
-# A time outside these years is taken for a mistake.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
+# A time outside this span is taken for a mistake.
+EARLIEST_TIME, LATEST_TIME = utc("1678-01-01"), utc("2261-12-31 23:59:59")
 
 _DAY_SECONDS = int(timedelta(days=1).total_seconds())
 
@@ -38,14 +38,11 @@ _PLAIN_NUMBER = _whole_cell(r"[+-]?\d++\.?\d*+")
 # Matches, one by one, the digits of a mantissa after its first 19 significant ones.
 _SURPLUS_DIGIT = r"(?<kept>\A\s*+[+-]?[0.]*+(?:\d\.?){19}|(?!\A)\G\.?)\d"
 
-# Captures the clock time without its fraction and its zone.
-_CLOCK = (
-    r"(?:([ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)"
-    r"(?:(?<=:\d\d:\d\d)\.\d++)?(?:Z|[+-]\d\d:\d\d)?)?"
-)
-_ISO_TIME = _whole_cell(r"(\d{4}-\d\d-\d\d)" + _CLOCK)
-_SLASHED_TIME = _whole_cell(r"(\d\d?)/(\d\d?)/(\d{4})" + _CLOCK)
-_YEAR = _whole_cell(r"\d{4}")
+_CLOCK = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?"
+# Seconds may be followed by a fraction, and any clock time by a zone. Neither is captured.
+_CLOCK_END = r"(?:(?<=:\d\d)(?:(?<=:\d\d:\d\d)\.\d++)?(?:Z|[+-]\d\d:\d\d)?)?"
+_ISO_TIME = _whole_cell(rf"(\d{{4}}-\d\d-\d\d{_CLOCK}|\d{{4}}){_CLOCK_END}")
+_SLASHED_TIME = _whole_cell(rf"(\d\d?)/(\d\d?)/(\d{{4}})({_CLOCK}){_CLOCK_END}")
 _SERIAL = _whole_cell(r"(\d{5})(?:\.(\d++))?")
 
 
@@ -95,8 +92,8 @@ def _serial_time(cell: Column) -> Column:
 
 
 def plausible_time(time: Column) -> Column:
-    """``time`` if it lies between ``FIRST_YEAR`` and ``LAST_YEAR``, else null."""
-    return F.when(F.year(time).between(FIRST_YEAR, LAST_YEAR), time)
+    """``time`` if it lies between ``EARLIEST_TIME`` and ``LATEST_TIME``, else null."""
+    return F.when(time.between(instant(EARLIEST_TIME), instant(LATEST_TIME)), time)
 
 
 def read_time(cell: Column) -> Column:
@@ -105,13 +102,13 @@ def read_time(cell: Column) -> Column:
     Accepts ``YYYY-MM-DD`` and ``M/D/YYYY`` with an optional clock time, whose zone is dropped
     rather than applied; a bare year; and a five-digit spreadsheet serial with any fraction.
     """
-    iso_text = (
-        F.when(cell.rlike(_ISO_TIME), F.regexp_replace(cell, _ISO_TIME, "$1$2"))
-        .when(cell.rlike(_SLASHED_TIME), F.regexp_replace(cell, _SLASHED_TIME, "$3-$1-$2$4"))
-        .when(cell.rlike(_YEAR), strip_ascii(cell))
-    )
-    return F.coalesce(
-        plausible_time(iso_text.try_cast(TIME)), F.when(cell.rlike(_SERIAL), _serial_time(cell))
+    slashed = F.when(cell.rlike(_SLASHED_TIME), F.regexp_replace(cell, _SLASHED_TIME, "$3-$1-$2$4"))
+    return plausible_time(
+        F.coalesce(
+            F.try_to_timestamp(F.regexp_extract(cell, _ISO_TIME, 1)),
+            F.try_to_timestamp(slashed),
+            F.when(cell.rlike(_SERIAL), _serial_time(cell)),
+        )
     )
 
 

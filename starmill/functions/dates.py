@@ -21,7 +21,7 @@ def utc(moment: datetime | str) -> datetime:
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal that doesn't depend on the time zone of the submitting machine."""
-    return F.lit(utc(moment))
+    return F.expr(f"TIMESTAMP_LTZ '{utc(moment).isoformat()}'")
 
 
 def whole_seconds(time: Column | str) -> Column:

@@ -72,10 +72,13 @@ def normalize_free_form_dates(
     ``standard``, ``free_form``, or not at all because it is ``missing`` or ``unreadable``.
     """
     cell, standard = F.col("cell"), F.col("standard")
+    named = (
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("cell")) for name in TIME_CELLS
+    )
     dates = (
         _header_cells(spark, data_dir, TIME_CELLS)
         .distinct()
-        .unpivot("row_id", list(TIME_CELLS), "column_name", "cell")
+        .select("row_id", F.inline(F.array(*named)))
         .withColumn("standard", cells.read_time(cell))
     )
     dates = with_free_form_time(dates, "free_form", F.when(standard.isNull(), cell), day_first)

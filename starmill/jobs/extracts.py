@@ -14,13 +14,14 @@ from starmill.operators.normalize import as_text
 from starmill.plans import extracts
 from starmill.scratch import materialize, scratch_folder
 from starmill.sources.csv_files import write_csv
+from starmill.sources.schemas import EXTRACTS
 from starmill.sources.tables import HISTORY_START, ParquetSource, Source
 
 
 def _exported(name: str, extract: DataFrame, out_dir: str | None) -> DataFrame:
     rows = materialize(extract)
     extracts.export(name, rows, out_dir or scratch_folder(rows.sparkSession))
-    return rows.select(*extracts.EXTRACT_COLUMNS[name])
+    return rows.select(*EXTRACTS[name].names)
 
 
 def _items(source: Source) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import instant, month_of_key
+from starmill.functions.money import sum_count, sum_money
 from starmill.jobs.timeline import FINAL_RUN, MIDDLE_RUN, split_at
 from starmill.mart.model import (
     DIM_CUSTOMER,
@@ -18,10 +19,10 @@ from starmill.mart.model import (
     RESELLER,
     Channel,
 )
-from starmill.mart.store import Mart
+from starmill.mart.store import Mart, Release
 from starmill.plans import corrections, extracts
 from starmill.plans.dimensions import landed_sightings, merge_customers
-from starmill.plans.facts import ORDER_AMOUNTS, all_facts, with_member
+from starmill.plans.facts import ORDER_AMOUNTS, all_facts, fact_changes, with_member
 from starmill.plans.line_keys import LINE_KEYS, assign_line_keys
 from starmill.plans.load import FACTS_ONLY, LoadOptions, load_mart
 from starmill.plans.summaries import MONTHLY_PRODUCT_SALES, refresh_product_summary
@@ -76,6 +77,14 @@ def fact_reseller_zero_fill(
     )
 
 
+def _load_and_revise(source: Source, cutoff: datetime) -> tuple[Release, Release]:
+    """The facts as loaded, and after the landed headers were applied to them as corrections."""
+    mart = Mart.temporary(source.spark)
+    loaded = load_mart(source, mart, MIDDLE_RUN, cutoff, FACTS_ONLY).release
+    headers = newest_headers(source.table("landed_headers"))
+    return loaded, corrections.apply_revisions(source, mart, headers, FINAL_RUN, FACTS_ONLY)
+
+
 def fact_apply_revisions(
     spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_START
 ) -> DataFrame:
@@ -83,12 +92,9 @@ def fact_apply_revisions(
 
     One row per channel and order; ``revised`` tells whether a correction supplied it.
     """
-    source, mart = ParquetSource(spark, data_dir), Mart.temporary(spark)
-    load_mart(source, mart, MIDDLE_RUN, cutoff, FACTS_ONLY)
-    headers = newest_headers(source.table("landed_headers"))
-    release = corrections.apply_revisions(source, mart, headers, FINAL_RUN, FACTS_ONLY)
+    _, revised = _load_and_revise(ParquetSource(spark, data_dir), cutoff)
     return (
-        all_facts(release)
+        all_facts(revised)
         .groupBy("channel", "sale_pk", "date_key", "total")
         .agg(
             F.count("*").alias("fact_rows"),
@@ -97,6 +103,24 @@ def fact_apply_revisions(
     )
 
 
+def fact_restatement(
+    spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_START
+) -> DataFrame:
+    """How the landed corrections restate sales that were already published.
+
+    One row per channel and day that gained or lost lines, with the net change in quantity and in
+    revenue. A line whose order changed in any way counts as both removed and added.
+    """
+    changes = fact_changes(*_load_and_revise(ParquetSource(spark, data_dir), cutoff))
+    delta = F.col("delta")
+    return changes.groupBy("channel", "date_key").agg(
+        F.sum(F.greatest(delta, F.lit(0))).alias("added_rows"),
+        F.sum(F.greatest(-delta, F.lit(0))).alias("removed_rows"),
+        sum_count(delta * F.col("quantity")).alias("quantity_change"),
+        sum_money(delta * F.col("quantity") * F.col("unit_price")).alias("revenue_change"),
+    )
+
+
 def fact_period_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -18,25 +18,27 @@ from starmill.mart.model import (
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
-    DIMENSIONS,
     FACT_INTERNET_SALES,
     FACT_RESELLER_SALES,
-    FACTS,
     MART_TABLES,
     STAGING,
+    STAR,
     STG_SALES_ORDERS,
     Table,
 )
-from starmill.mart.store import Mart, Release
+from starmill.mart.store import Mart
 from starmill.operators.combine import union_all
 from starmill.operators.merge import count_differences
 from starmill.plans import extracts
 from starmill.plans.dimensions import merge_dates
 from starmill.plans.facts import all_facts, sales_lines
+from starmill.plans.handover import load_extracts, write_extracts
 from starmill.plans.load import LoadOptions, LoadReport, load_mart
 from starmill.plans.rebuild import load_landed
+from starmill.plans.staging import new_extract_folder
 from starmill.plans.status import inventory, row_count
 from starmill.sources.csv_files import is_header_only
+from starmill.sources.schemas import EXTRACTS
 from starmill.sources.tables import HISTORY_START, ParquetSource
 
 _WITHOUT_CSV = LoadOptions(export_csv=False)
@@ -59,6 +61,20 @@ def mart_full_load(
     return sales_lines(release).drop("date_key")
 
 
+def mart_load_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: datetime = HISTORY_START,
+    run_ts: datetime = FINAL_RUN,
+) -> DataFrame:
+    """Hand the six extracts over as CSV, build the mart from those files and return its lines."""
+    mart = Mart(spark, target) if target else Mart.temporary(spark)
+    folder = new_extract_folder(mart)
+    write_extracts(ParquetSource(spark, data_dir), folder, cutoff)
+    return sales_lines(load_extracts(folder, mart, run_ts).release).drop("date_key")
+
+
 def mart_load_from_landed(
     spark: SparkSession, data_dir: str, target: str | None = None, run_ts: datetime = FINAL_RUN
 ) -> DataFrame:
@@ -131,7 +147,7 @@ def mart_rerun_same_batch(
         states = (release.read(table).drop("sale_sk", "load_ts") for release in releases)
         return count_differences(*states).select(F.lit(table.name).alias("table_name"), "*")
 
-    return union_all(differences(table) for table in (*STAGING, *DIMENSIONS, *FACTS))
+    return union_all(differences(table) for table in (*STAGING, *STAR))
 
 
 def mart_empty_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +157,8 @@ def mart_empty_run(spark: SparkSession, data_dir: str) -> DataFrame:
     after_all = max(control.watermark(loaded), HISTORY_START) + timedelta(days=1)
     idle = load_mart(source, mart, FINAL_RUN + timedelta(days=1), after_all)
     exports = union_all(
-        is_header_only(spark, f"{idle.extract_folder}/{name}", columns)
-        for name, columns in extracts.EXTRACT_COLUMNS.items()
+        is_header_only(spark, f"{idle.extract_folder}/{name}", schema.names)
+        for name, schema in EXTRACTS.items()
     )
     return idle.release.read(CONTROL_LOADS).select(
         exports.agg(F.count_if("header_only").cast("int")).scalar().alias("header_only_extracts"),

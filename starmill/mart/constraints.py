@@ -2,71 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.mart.model import DIMENSIONS, FACTS, Table
+from starmill.mart.model import FACTS, STAR, Table
 from starmill.mart.store import Draft, Release
-from starmill.operators.keys import KeyColumn, profile_keys
-
-CONSTRAINED_TABLES = (*DIMENSIONS, *FACTS)
+from starmill.operators.keys import KeyColumn, profile_keys, screen_keys
 
 
 class ConstraintViolation(RuntimeError):
     """A draft breaks a key of the mart and was not published."""
 
 
-def _key_columns(release: Release, scope: dict[Table, list[str]]) -> Iterator[KeyColumn]:
+def _key_columns(release: Release, scope: dict[Table, list[str]]) -> list[KeyColumn]:
     """The keys of the tables in ``scope``, each over the rows in the given folders."""
 
     @cache
     def scan(table: Table, *folders: str) -> DataFrame:
         return release.scan(table, folders)
 
+    keys = []
     for table, folders in scope.items():
-        rows = scan(table, *folders)
+        rows, rules = scan(table, *folders), []
         if table.surrogate:
-            yield KeyColumn(f"{table.name} {table.surrogate} unique", rows, table.surrogate)
+            rules.append(("unique", rows, table.surrogate, None))
         if table.key:
             members = rows.where("is_current") if table.keeps_history else rows
-            yield KeyColumn(f"{table.name} {table.key} unique", members, table.key)
+            rules.append(("unique", members, table.key, None))
         for column in table.required:
             filled = rows.select(F.when(F.isnotnull(column), 0).alias(column))
-            yield KeyColumn(f"{table.name} {column} not_null", filled, column)
+            rules.append(("not_null", filled, column, None))
         for parent in table.parents:
-            column, members = parent.member_key, scan(parent, *release.folders(parent))
-            yield KeyColumn(f"{table.name} {column} foreign_key", rows, column, members, column)
-
-
-def _report(keys: Iterable[KeyColumn]) -> DataFrame:
-    label = F.split("label", " ")
-    rule, nulls = label[2], F.col("null_rows")
-    checked = F.col("row_count") - F.when(rule == "foreign_key", nulls).otherwise(0)
-    violations = (
-        F.when(rule == "foreign_key", F.col("orphan_rows"))
-        .when(rule == "unique", nulls + F.col("repeated_rows"))
+            members = scan(parent, *release.folders(parent))
+            rules.append(("foreign_key", rows, parent.member_key, members))
+        for rule, checked, column, members in rules:
+            labels = {"table_name": table.name, "key_column": column, "rule": rule}
+            keys.append(KeyColumn(labels, checked, column, members, column))
+    return keys
+
+
+def _violations(orphans: str) -> Column:
+    rule, nulls = F.col("rule"), F.col("null_rows")
+    return (
+        F.when(rule == "foreign_key", F.col(orphans))
+        .when(rule == "unique", nulls + F.col("surplus_rows"))
         .otherwise(nulls)
     )
-    return profile_keys(list(keys)).select(
-        label[0].alias("table_name"),
-        label[1].alias("key_column"),
-        rule.alias("rule"),
-        checked.alias("checked_rows"),
-        violations.alias("violations"),
-        (violations == 0).alias("passed"),
-    )
 
 
-def constraint_report(release: Release, tables: Iterable[Table] = CONSTRAINED_TABLES) -> DataFrame:
+def constraint_report(release: Release, tables: Iterable[Table] = STAR) -> DataFrame:
     """One row per table, column and rule, with the rows checked and the rows that break it.
 
-    ``unique`` asks for a value that no other row has (no other current row, for the natural key
+    ``unique`` asks for a value that no earlier row has (no other current row, for the natural key
     of a history), ``not_null`` for any value, and ``foreign_key`` for null or a known member.
     """
-    return _report(_key_columns(release, {table: release.folders(table) for table in tables}))
+    keys = _key_columns(release, {table: release.folders(table) for table in tables})
+    exempt = F.when(F.col("rule") == "foreign_key", F.col("null_rows")).otherwise(0)
+    violations = _violations(orphans="orphan_rows")
+    return profile_keys(keys).select(
+        "table_name",
+        "key_column",
+        "rule",
+        (F.col("row_count") - exempt).alias("checked_rows"),
+        violations.alias("violations"),
+        (violations == 0).alias("passed"),
+    )
 
 
 def enforce(draft: Draft, members_kept: bool = False) -> None:
@@ -76,7 +79,7 @@ def enforce(draft: Draft, members_kept: bool = False) -> None:
     ``members_kept``. Then published facts can't have become invalid, and only the changed
     dimensions and the newly written fact folders are read.
     """
-    scope = {table: draft.folders(table) for table in CONSTRAINED_TABLES if draft.folders(table)}
+    scope = {table: draft.folders(table) for table in STAR if draft.folders(table)}
     if members_kept:
         scope = {
             table: draft.written(table) if table in FACTS else folders
@@ -85,12 +88,13 @@ def enforce(draft: Draft, members_kept: bool = False) -> None:
         }
     if not scope:
         return
-    broken = _report(_key_columns(draft, scope)).where(~F.col("passed")).collect()
-    if broken:
+    screened = screen_keys(_key_columns(draft, scope))
+    broken = screened.withColumn("faults", _violations(orphans="orphan_keys")).where("faults > 0")
+    if findings := broken.collect():
         raise ConstraintViolation(
             "; ".join(
-                f"{row.table_name}.{row.key_column}: {row.violations} rows break {row.rule}"
-                for row in broken
+                f"{row.table_name}.{row.key_column}: {row.faults} values break {row.rule}"
+                for row in sorted(findings)
             )
         )
 

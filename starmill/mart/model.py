@@ -21,7 +21,6 @@ class Table:
         parents: The dimensions that the table refers to, each through its ``member_key``.
         partition: A SQL expression whose values get a folder each, to be replaced separately.
         cluster: A SQL expression whose rows are kept together in as few files as their size allows.
-        sort: The order of rows within files, which lets lookups skip row groups.
         bookkeeping: Columns that serve the load only and aren't part of the business model.
     """
 
@@ -33,7 +32,6 @@ class Table:
     parents: tuple[Table, ...] = ()
     partition: str | None = None
     cluster: str | None = None
-    sort: tuple[str, ...] = ()
     bookkeeping: tuple[str, ...] = ()
 
     @property
@@ -159,7 +157,6 @@ def _sales_fact(name: str, buyers: Table) -> Table:
         parents=(DIM_DATE, buyers, DIM_PRODUCT),
         partition="date_key div 10000",
         cluster="date_key div 100",
-        sort=("date_key", "sale_pk"),
     )
 
 
@@ -169,7 +166,8 @@ FACT_RESELLER_SALES = _sales_fact("fact_reseller_sales", DIM_RESELLER)
 STAGING = (STG_SALES_ORDERS, STG_SALES_ORDER_ITEMS)
 DIMENSIONS = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_RESELLER, DIM_SALESPERSON)
 FACTS = (FACT_INTERNET_SALES, FACT_RESELLER_SALES)
-MART_TABLES = (CONTROL_LOADS, *STAGING, *DIMENSIONS, *FACTS)
+STAR = (*DIMENSIONS, *FACTS)
+MART_TABLES = (CONTROL_LOADS, *STAGING, *STAR)
 
 
 @dataclass(frozen=True)

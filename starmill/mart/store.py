@@ -26,11 +26,15 @@ from pyspark.sql import functions as F
 
 from starmill import files
 from starmill.mart.model import Table
+from starmill.operators.combine import union_all
 from starmill.scratch import measure, scratch_folder
 from starmill.session import configure
 
 _PARTITION = "part"
 
+# The lowest and the highest of some values; both null if there are none.
+Span = tuple[Any, Any]
+
 
 class StaleDraftError(RuntimeError):
     """Another run published first. Start again from the latest release."""
@@ -53,9 +57,18 @@ class StoredTable:
     last_key: int = 0
 
 
-def _file_of_row(table: Table) -> Column:
-    """A row's file, relative to its table. Spark applies a filter on this before opening files."""
-    return F.substring_index("_metadata.file_path", "/", -3 if table.partition else -2)
+def _file_of_row(table: Table) -> str:
+    """SQL for a row's file, relative to its table."""
+    return f"substring_index(_metadata.file_path, '/', {-3 if table.partition else -2})"
+
+
+def _in_files(table: Table, names: Iterable[str]) -> Column:
+    """A filter that Spark applies before it opens any file."""
+    return F.expr(f"{_file_of_row(table)} IN ({', '.join(map(repr, names))})")
+
+
+def _file_names(located: DataFrame) -> list[str]:
+    return [row.file for row in located.select("file").distinct().collect()]
 
 
 @dataclass
@@ -93,9 +106,14 @@ class Release:
         paths = (self.mart.path("tables", table.name, folder) for folder in folders)
         rows = spark.read.schema(schema).parquet(*paths)
         if stored.superseded:
-            rows = rows.where(~_file_of_row(table).isin(stored.superseded))
+            rows = rows.where(~_in_files(table, stored.superseded))
         return rows
 
+    def scan_files(self, table: Table, names: Collection[str]) -> DataFrame:
+        """The rows in the given files of ``table``."""
+        rows = self.scan(table, sorted({posixpath.dirname(name) for name in names}))
+        return rows.where(_in_files(table, names)) if names else rows
+
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of the whole table, or of some of its partition values."""
         return self.scan(table, self.folders(table, partitions))
@@ -104,6 +122,14 @@ class Release:
         """One row per natural key: all rows, or the current versions if there is history."""
         return self.read(dimension, [True] if dimension.keeps_history else None)
 
+    def unshared_rows(self, table: Table, other: Release) -> DataFrame:
+        """The rows in the files that ``other`` lacks: all that can differ between the two."""
+        own, theirs = self.stored(table), other.stored(table)
+        shared = set(own.folders) & set(theirs.folders)
+        outdated = [name for name in theirs.superseded if posixpath.dirname(name) in shared]
+        whole_folders = self.scan(table, sorted(set(own.folders) - shared))
+        return whole_folders.unionByName(self.scan_files(table, outdated))
+
 
 class Draft(Release):
     """The next release while it is being written. It reads its own writes; nobody else does.
@@ -151,28 +177,44 @@ class Draft(Release):
         self._retire_folders(table, [name for name in before if posixpath.basename(name) in filled])
         return counts
 
-    def replace(self, table: Table, rows: DataFrame, keys: DataFrame) -> dict[str, Any]:
-        """Put ``rows`` in place of the stored rows that match the one-column frame ``keys``.
+    def revise(
+        self,
+        table: Table,
+        keys: DataFrame,
+        revision: Callable[[DataFrame], DataFrame],
+        span: Span | None = None,
+    ) -> dict[str, Any]:
+        """Write anew just the files that hold a value of the one-column frame ``keys``.
 
-        Only the key column is searched, within the range of ``keys``, and only the files that
-        hold a match are written anew.
+        ``revision`` is given all rows of those files and returns the rows that take their place.
+        Only the key column is searched, within the ``span`` of the keys, which is measured here
+        unless the caller knows it.
         """
         (key,) = keys.columns
-        bounds = keys.agg(F.min(key), F.max(key)).first() if self.folders(table) else (None, None)
-        if None in bounds:
-            return self.append(table, rows)
-        in_range = self.read(table).where(F.col(key).between(*bounds))
-        located = in_range.select(key, _file_of_row(table).alias("file"))
-        matches = located.join(keys, key, "left_semi")
-        return self._rewrite(table, rows, matches, lambda old: old.join(keys, key, "left_anti"))
+        affected = []
+        if self.folders(table):
+            in_span = F.col(key).between(*(span or keys.agg(F.min(key), F.max(key)).first()))
+            located = self.read(table).where(in_span).selectExpr(key, f"{_file_of_row(table)} file")
+            affected = _file_names(located.join(keys, key, "left_semi"))
+        return self._rewrite(table, affected, revision)
+
+    def replace(
+        self, table: Table, rows: DataFrame, keys: DataFrame, span: Span | None = None
+    ) -> dict[str, Any]:
+        """Put ``rows`` in place of the stored rows that match ``keys``; see :meth:`revise`."""
+
+        def revision(old: DataFrame) -> DataFrame:
+            return union_all([old.join(keys, keys.columns, "left_anti"), rows])
+
+        return self.revise(table, keys, revision, span)
 
     def replace_where(self, table: Table, rows: DataFrame, condition: Column) -> dict[str, Any]:
         """Like :meth:`replace`, for the stored rows that meet ``condition``."""
-        if not self.folders(table):
-            return self.append(table, rows)
-        matches = self.read(table).where(condition).select(_file_of_row(table).alias("file"))
-        others = ~condition.eqNullSafe(True)
-        return self._rewrite(table, rows, matches, lambda old: old.where(others))
+        affected, others = [], ~condition.eqNullSafe(True)
+        if self.folders(table):
+            matches = self.read(table).where(condition)
+            affected = _file_names(matches.selectExpr(f"{_file_of_row(table)} file"))
+        return self._rewrite(table, affected, lambda old: union_all([old.where(others), rows]))
 
     def written(self, table: Table) -> list[str]:
         """The folders of ``table`` that this draft has added."""
@@ -190,17 +232,9 @@ class Draft(Release):
         return Release(self.mart, self.number, dict(self.tables), dict(self.batches))
 
     def _rewrite(
-        self,
-        table: Table,
-        rows: DataFrame,
-        matches: DataFrame,
-        survivors: Callable[[DataFrame], DataFrame],
+        self, table: Table, affected: list[str], revision: Callable[[DataFrame], DataFrame]
     ) -> dict[str, Any]:
-        """Write ``rows`` and the ``survivors`` of the files named in ``matches`` in their place."""
-        affected = [match.file for match in matches.select("file").distinct().collect()]
-        old = self.read(table).where(_file_of_row(table).isin(affected))
-        counts = self.append(table, survivors(old).unionByName(rows, allowMissingColumns=True))
-
+        counts = self.append(table, revision(self.scan_files(table, affected)))
         superseded = self.stored(table).superseded + affected
         self._record(table, superseded=superseded)
         for folder, count in Counter(map(posixpath.dirname, superseded)).items():
@@ -229,8 +263,6 @@ def _write_parquet(
     if table.cluster:
         # Rebalancing packs small clusters into shared files and splits a large one over many.
         rows = rows.withColumn("_cluster", F.expr(table.cluster)).hint("rebalance", "_cluster")
-    if table.sort:
-        rows = rows.sortWithinPartitions(*layout, *table.sort)
     if table.surrogate:
         # Keys are drawn in the task that writes them, and are only ever read back from its files.
         # A retried task replaces its whole output, so they stay unique. There may be gaps.

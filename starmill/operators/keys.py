@@ -1,11 +1,15 @@
-"""Measure null, repeated and dangling values in key columns."""
+"""Measure null, repeated and dangling values in key columns.
+
+Children and parents meet in one aggregation instead of a join per key, so any number of keys
+takes one scan of each frame and two shuffles, and a hot value is counted where it is read.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.money import sum_count
@@ -14,9 +18,12 @@ from starmill.operators.combine import union_all
 
 @dataclass(frozen=True)
 class KeyColumn:
-    """A column to examine and, for a foreign key, the frame and column that it points to."""
+    """A column to examine and, for a foreign key, the frame and column that it points to.
+
+    ``labels`` become the first columns of the key's result row; all keys use the same names.
+    """
 
-    label: str
+    labels: Mapping[str, str]
     rows: DataFrame
     column: str
     parent: DataFrame | None = None
@@ -24,7 +31,7 @@ class KeyColumn:
 
 
 def _tagged_values(keys: Sequence[KeyColumn]) -> DataFrame:
-    """The values of all examined and pointed-to columns, from one scan of each frame."""
+    """The values of all examined and pointed-to columns, each with the index of its key."""
     reads: dict[DataFrame, list[str]] = {}
     for index, key in enumerate(keys):
         for frame, column, is_child in (
@@ -39,15 +46,29 @@ def _tagged_values(keys: Sequence[KeyColumn]) -> DataFrame:
     )
 
 
-def profile_keys(keys: Sequence[KeyColumn]) -> DataFrame:
-    """One row per ``label``, also for empty frames. The columns must have compatible types.
+def _per_key(keys: Sequence[KeyColumn], groups: DataFrame, **totals: Column) -> DataFrame:
+    """Add up ``groups`` to one labelled row per key, also for keys without any."""
+    every_key = groups.sparkSession.range(0, len(keys), numPartitions=1).select(
+        F.col("id").cast("int").alias("index")
+    )
+    labels = (
+        F.lit([key.labels[name] for key in keys])[F.col("index")].alias(name)
+        for name in keys[0].labels
+    )
+    return (
+        union_all([groups, every_key])
+        .groupBy("index")
+        .agg(*(sum_count(total).alias(name) for name, total in totals.items()))
+        .select(*labels, *totals)
+    )
 
-    ``row_count`` counts all rows, ``null_rows`` those without a value, ``repeated_rows`` those
-    that share their value with another row, ``orphan_rows`` those whose value the parent lacks,
-    and ``orphan_keys`` the distinct such values.
 
-    Children and parents meet in one aggregation instead of a join per key, so any number of keys
-    takes two shuffles, and a hot value is counted where it is read.
+def profile_keys(keys: Sequence[KeyColumn]) -> DataFrame:
+    """One row per key. The columns must have compatible types.
+
+    ``row_count`` counts all rows, ``null_rows`` those without a value, ``surplus_rows`` those
+    beyond the first of each value, ``orphan_rows`` those whose value the parent lacks, and
+    ``orphan_keys`` the distinct such values.
     """
     rows, filled = F.col("rows"), F.isnotnull("value")
     orphan = filled & ~F.col("listed")
@@ -56,19 +77,38 @@ def profile_keys(keys: Sequence[KeyColumn]) -> DataFrame:
         .groupBy("index", "value")
         .agg(F.count_if("is_child").alias("rows"), F.bool_or(~F.col("is_child")).alias("listed"))
     )
-    every_key = values.sparkSession.range(0, len(keys), numPartitions=1).select(
-        F.col("id").cast("int").alias("index")
+    return _per_key(
+        keys,
+        values,
+        row_count=rows,
+        null_rows=F.when(~filled, rows),
+        surplus_rows=F.when(filled & (rows > 1), rows - 1),
+        orphan_rows=F.when(orphan, rows),
+        orphan_keys=F.when(orphan, 1),
     )
-    return (
-        union_all([values, every_key])
-        .groupBy("index")
+
+
+def screen_keys(keys: Sequence[KeyColumn]) -> DataFrame:
+    """Just ``null_rows``, ``surplus_rows`` and ``orphan_keys`` of integer keys, equally exact.
+
+    Each 64 neighbouring values share one bit mask. Generated keys come in long unbroken runs, so
+    this aggregates and shuffles up to 64 times fewer groups than :func:`profile_keys`.
+    """
+    bit = F.expr("shiftleft(1L, int(value & 63))")
+    rows, filled, own = F.col("rows"), F.isnotnull("word"), F.col("own")
+    words = (
+        _tagged_values(keys)
+        .groupBy("index", F.shiftright("value", 6).alias("word"))
         .agg(
-            sum_count(rows).alias("row_count"),
-            sum_count(F.when(~filled, rows)).alias("null_rows"),
-            sum_count(F.when(filled & (rows > 1), rows)).alias("repeated_rows"),
-            sum_count(F.when(orphan, rows)).alias("orphan_rows"),
-            F.count_if(orphan).alias("orphan_keys"),
+            F.count_if("is_child").alias("rows"),
+            F.bit_or(F.when(F.col("is_child"), bit).otherwise(0)).alias("own"),
+            F.bit_or(F.when(~F.col("is_child"), bit).otherwise(0)).alias("listed"),
         )
-        .select(F.lit([key.label for key in keys])[F.col("index")].alias("label"), "*")
-        .drop("index")
+    )
+    return _per_key(
+        keys,
+        words,
+        null_rows=F.when(~filled, rows),
+        surplus_rows=F.when(filled, rows - F.bit_count(own)),
+        orphan_keys=F.bit_count(own.bitwiseAND(F.bitwise_not("listed"))),
     )

@@ -52,19 +52,29 @@ def insert_missing(stored: DataFrame, incoming: DataFrame, key: str) -> DataFram
     return stored.withColumn("is_new", F.lit(False)).unionByName(missing)
 
 
+def _count_copies(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each distinct row, with how often it occurs ``_before`` and ``_after``."""
+    return (
+        first.withColumn("_first", F.lit(True))
+        .unionByName(second.withColumn("_first", F.lit(False)))
+        .groupBy(*first.columns)
+        .agg(F.count_if("_first").alias("_before"), F.count_if(~F.col("_first")).alias("_after"))
+    )
+
+
+def net_changes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The distinct rows of which ``second`` has ``delta`` more copies, or fewer if negative."""
+    delta = (F.col("_after") - F.col("_before")).alias("delta")
+    return _count_copies(first, second).select(*first.columns, delta).where("delta != 0")
+
+
 def count_differences(first: DataFrame, second: DataFrame) -> DataFrame:
     """Compare two frames as bags of rows, with no need for a key.
 
     Returns one row: ``rows_first``, ``rows_second``, and ``changed_rows``, the number of rows on
     either side that have no equal partner on the other.
     """
-    copies = (
-        first.withColumn("_first", F.lit(True))
-        .unionByName(second.withColumn("_first", F.lit(False)))
-        .groupBy(*first.columns)
-        .agg(F.count_if("_first").alias("_before"), F.count_if(~F.col("_first")).alias("_after"))
-    )
-    return copies.agg(
+    return _count_copies(first, second).agg(
         sum_count("_before").alias("rows_first"),
         sum_count("_after").alias("rows_second"),
         sum_count(F.abs(F.col("_before") - F.col("_after"))).alias("changed_rows"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,12 +16,12 @@ T = TypeVar("T")
 def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run all steps and return their results by name.
 
-    The steps inherit the caller's job group, so cancelling it cancels them. A failure is raised
-    only after every step has ended, which leaves nothing writing in the background.
+    The steps inherit the caller's scratch scope and job group, so cancelling that cancels them. A
+    failure is raised only after every step has ended, so nothing goes on writing in the background.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
     return {name: future.result() for name, future in running.items()}

@@ -17,7 +17,7 @@ from starmill.plans import extracts
 from starmill.plans.facts import fact_rows, with_surrogate
 from starmill.plans.load import WHOLE_MART, LoadOptions, load_orders, merge_dimensions
 from starmill.plans.staging import stage_batch
-from starmill.scratch import materialize
+from starmill.scratch import materialize, scratch_scope
 from starmill.sources.tables import Source
 
 
@@ -38,6 +38,7 @@ def apply_revisions(
     return publish_checked(draft, members_kept=True)
 
 
+@scratch_scope()
 def backfill_period(
     source: Source,
     mart: Mart,
@@ -54,7 +55,7 @@ def backfill_period(
     in_period = (day >= date_key(F.lit(start))) & (day < date_key(F.lit(end)))
 
     draft = mart.draft()
-    source = source.dated(datetime.combine(start, time()), datetime.combine(end, time()))
+    source = source.reopened().dated(datetime.combine(start, time()), datetime.combine(end, time()))
     orders, lines = extracts.order_headers(source), extracts.source_lines(source)
     batch = stage_batch(draft, orders, lines, options.zero_fill)
     merge_dimensions(draft, source, batch, run_ts, options.dimensions)
@@ -66,6 +67,7 @@ def backfill_period(
     return publish_checked(draft, members_kept=True)
 
 
+@scratch_scope()
 def repair_buyer_keys(mart: Mart, orders: DataFrame, channel: Channel = INTERNET) -> Release:
     """Link the fact rows that have no buyer to the member who has since reached the dimension.
 

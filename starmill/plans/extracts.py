@@ -6,26 +6,22 @@ so a load can derive them from its staged copy.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.combine import join_summary
 from starmill.operators.dedupe import keep_first, nulls_last
 from starmill.operators.normalize import normalize
+from starmill.parallel import run_together
 from starmill.sources.csv_files import write_csv
-from starmill.sources.schemas import HEADERS, ITEMS, RECORD_FILES
+from starmill.sources.schemas import EXTRACTS, HEADERS, ITEMS
 from starmill.sources.tables import Source
 
 NAME = ("first_name", "last_name")
 PLACE = ("city", "state", "country")
 
-# The columns of each extract's CSV files.
-EXTRACT_COLUMNS = {
-    "headers": HEADERS.names,
-    "customers": ["customer_id", *NAME, "email", *PLACE],
-    **{name: schema.names for name, schema in RECORD_FILES.items()},
-}
-
 # The ids break ties, so that a busy day or a huge order spreads over several files.
 _EXPORT_ORDER = {
     "headers": ("order_date", "order_id"),
@@ -120,13 +116,13 @@ def customers(source: Source, orders: DataFrame, one_row_each: bool = False) ->
         source.table("persons").join(emails, "person_id", "left").join(places, "person_id", "left")
     )
     accounts = _mentioned(source.table("customer_accounts"), orders, "customer_id")
-    return join_summary(accounts, people, "person_id", "left").select(*EXTRACT_COLUMNS["customers"])
+    return join_summary(accounts, people, "person_id", "left").select(*EXTRACTS["customers"].names)
 
 
 def products(source: Source, items: DataFrame) -> DataFrame:
     """The listed products on ``items``, with their category."""
     sold = _mentioned(product_catalog(source), items, "product_id")
-    return sold.select(*EXTRACT_COLUMNS["products"])
+    return sold.select(*EXTRACTS["products"].names)
 
 
 def resellers(source: Source, orders: DataFrame) -> DataFrame:
@@ -137,7 +133,7 @@ def resellers(source: Source, orders: DataFrame) -> DataFrame:
         .select("store_id", "territory")
         .distinct()
         .join(source.table("stores"), "store_id", "left")
-        .select(*EXTRACT_COLUMNS["resellers"])
+        .select(*EXTRACTS["resellers"].names)
     )
 
 
@@ -154,18 +150,6 @@ def salespersons(source: Source, orders: DataFrame) -> DataFrame:
     return _mentioned(sales_staff(source), handlers, "salesperson_id")
 
 
-def all_extracts(source: Source, orders: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
-    """The six extracts of a batch, by name."""
-    return {
-        "headers": orders,
-        "items": items,
-        "customers": customers(source, orders),
-        "products": products(source, items),
-        "resellers": resellers(source, orders),
-        "salespersons": salespersons(source, orders),
-    }
-
-
 def export(name: str, extract: DataFrame, folder: str) -> int:
     """Write an extract to ``<folder>/<name>`` as CSV and return its row count.
 
@@ -173,4 +157,19 @@ def export(name: str, extract: DataFrame, folder: str) -> int:
     """
     if name in _EXPORT_ORDER:
         extract = extract.orderBy(*_EXPORT_ORDER[name])
-    return write_csv(extract.select(*EXTRACT_COLUMNS[name]), f"{folder}/{name}")
+    return write_csv(extract.select(*EXTRACTS[name].names), f"{folder}/{name}")
+
+
+def export_all(source: Source, orders: DataFrame, items: DataFrame, folder: str) -> dict[str, int]:
+    """Write the six extracts of a batch side by side, and return their row counts by name."""
+    extracts = {
+        "headers": orders,
+        "items": items,
+        "customers": customers(source, orders),
+        "products": products(source, items),
+        "resellers": resellers(source, orders),
+        "salespersons": salespersons(source, orders),
+    }
+    return run_together(
+        source.spark, {name: partial(export, name, rows, folder) for name, rows in extracts.items()}
+    )

@@ -14,6 +14,7 @@ from starmill.functions.money import sum_count, sum_money
 from starmill.mart.model import CHANNELS, DIM_DATE, DIM_PRODUCT, INTERNET, RESELLER, Channel, Table
 from starmill.mart.store import Draft, Release
 from starmill.operators.combine import union_all
+from starmill.operators.merge import net_changes
 from starmill.plans.staging import Batch
 
 log = logging.getLogger(__name__)
@@ -84,7 +85,8 @@ def load_fact(draft: Draft, channel: Channel, batch: Batch, run_ts: datetime) ->
     an order that moved to another day, lost lines or left the channel.
     """
     orders = batch.orders.select(F.col("order_id").alias("sale_pk"))
-    written = draft.replace(channel.fact, fact_rows(draft, channel, batch, run_ts), orders)
+    rows = fact_rows(draft, channel, batch, run_ts)
+    written = draft.replace(channel.fact, rows, orders, batch.order_ids)
     log.info("%s: inserted %d rows", channel.fact.name, written["new_keys"])
     return written["new_keys"]
 
@@ -122,6 +124,21 @@ def sales_lines(release: Release) -> DataFrame:
     )
 
 
+def fact_changes(old: Release, new: Release) -> DataFrame:
+    """The sales lines that ``new`` has ``delta`` more of than ``old``, or fewer if negative.
+
+    Files that both releases share aren't read. A line that was merely loaded again is no change.
+    """
+
+    def lines(release: Release, other: Release) -> DataFrame:
+        return union_all(
+            release.unshared_rows(channel.fact, other).withColumn("channel", F.lit(channel.name))
+            for channel in CHANNELS
+        ).drop("sale_sk", "load_ts")
+
+    return net_changes(lines(old, new), lines(new, old))
+
+
 def order_grain(facts: DataFrame) -> DataFrame:
     """The rows of :func:`all_facts` folded to one per order, whose amounts are safe to add up."""
     return facts.groupBy("channel", "sale_pk", "date_key").agg(

@@ -32,6 +32,7 @@ from starmill.plans import dimensions, extracts
 from starmill.plans.dimensions import MergeCounts
 from starmill.plans.facts import load_fact
 from starmill.plans.staging import Batch, new_extract_folder, stage_batch
+from starmill.scratch import scratch_scope
 from starmill.sources.tables import Source
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,8 @@ class LoadOptions:
     Attributes:
         process: The control row that holds the watermark and the outcome.
         lookback: How far before the watermark to start, to catch orders that arrived late.
-        export_csv: Whether to write the six extracts as CSV.
+        export_csv: Whether to write the six extracts as CSV. If not, only the staged headers and
+            lines count as extracted.
         zero_fill: Whether to stage missing ids as 0; see :func:`.staging.stage_batch`.
         dimensions: The dimensions to refresh. Keys are looked up in the others as they stand.
         channels: The channels whose facts to load.
@@ -78,6 +80,8 @@ def merge_dimensions(
     draft: Draft, source: Source, batch: Batch, run_ts: datetime, tables: Iterable[Table]
 ) -> dict[str, MergeCounts]:
     """Bring the given dimensions up to date with everything that the batch mentions."""
+    if not batch.counts["headers"]:
+        return {table.name: MergeCounts(0) for table in tables}
 
     def customers() -> MergeCounts:
         extract = extracts.customers(source, batch.orders, one_row_each=True)
@@ -109,6 +113,8 @@ def load_facts(
     draft: Draft, batch: Batch, run_ts: datetime, channels: Iterable[Channel] = CHANNELS
 ) -> dict[str, int]:
     """Replace the batch's orders in each channel's fact; returns the rows inserted by table."""
+    if not batch.counts["headers"]:
+        return {each.fact.name: 0 for each in channels}
     return run_together(
         draft.mart.spark,
         {each.fact.name: partial(load_fact, draft, each, batch, run_ts) for each in channels},
@@ -124,17 +130,6 @@ def load_orders(
     return load_facts(draft, batch, run_ts, options.channels)
 
 
-def _export_extracts(source: Source, batch: Batch, folder: str | None) -> dict[str, int]:
-    """Row counts by extract. Without a folder to export to, only the staged two are counted."""
-    if folder is None:
-        return {"headers": batch.order_count, "items": batch.item_count}
-    frames = extracts.all_extracts(source, batch.orders, batch.items)
-    return run_together(
-        source.spark,
-        {name: partial(extracts.export, name, rows, folder) for name, rows in frames.items()},
-    )
-
-
 def finish_run(
     draft: Draft, process: str, batch: Batch, extracted: dict[str, int], loaded: dict[str, int]
 ) -> Release:
@@ -156,6 +151,7 @@ def _log_step(step: str) -> None:
     log.info("Starting step: %s", step)
 
 
+@scratch_scope()
 def load_mart(
     source: Source,
     mart: Mart,
@@ -178,13 +174,13 @@ def load_mart(
     mart.create_missing(MART_TABLES)
     with control.recording_failure(mart, options.process):
         draft = mart.draft()
-        source = source.dated(
-            cutoff or control.watermark(draft, options.process) - options.lookback
-        )
+        since = cutoff or control.watermark(draft, options.process) - options.lookback
+        source = source.reopened().dated(since)
 
         before_step("staging")
         orders, lines = extracts.order_headers(source), extracts.source_lines(source)
         batch = stage_batch(draft, orders, lines, options.zero_fill)
+        folder = new_extract_folder(mart) if options.export_csv else None
 
         def update_star() -> tuple[dict[str, MergeCounts], dict[str, int]]:
             before_step("dimensions")
@@ -192,11 +188,12 @@ def load_mart(
             before_step("facts")
             return merged, load_facts(draft, batch, run_ts, options.channels)
 
-        folder = new_extract_folder(mart) if options.export_csv else None
-        done = run_together(
-            mart.spark,
-            {"star": update_star, "export": partial(_export_extracts, source, batch, folder)},
-        )
+        def export() -> dict[str, int]:
+            if folder is None:
+                return batch.counts
+            return extracts.export_all(source, batch.orders, batch.items, folder)
+
+        done = run_together(mart.spark, {"star": update_star, "export": export})
         extracted, (merged, loaded) = done["export"], done["star"]
 
         before_step("publishing")

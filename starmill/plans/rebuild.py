@@ -23,6 +23,7 @@ from starmill.plans import dimensions
 from starmill.plans.dimensions import MergeCounts
 from starmill.plans.load import LoadReport, finish_run, load_facts
 from starmill.plans.staging import quarantine, stage_batch
+from starmill.scratch import scratch_scope
 from starmill.sources.landed import newest, newest_headers, newest_items
 from starmill.sources.records import usable_records
 from starmill.sources.schemas import RECORD_KEYS
@@ -48,6 +49,7 @@ def merge_landed_records(draft: Draft, dimension: Table, landed_records: DataFra
     return merge(draft, newest(usable_records(landed_records, file_name), RECORD_KEYS[file_name]))
 
 
+@scratch_scope()
 def load_landed(
     landed: Source, mart: Mart, run_ts: datetime, process: str = LANDED_PROCESS
 ) -> LoadReport:
@@ -58,7 +60,8 @@ def load_landed(
     """
     mart.create_missing(MART_TABLES)
     with control.recording_failure(mart, process):
-        draft, records = mart.draft(), landed.table("landed_records")
+        draft, landed = mart.draft(), landed.reopened()
+        records = landed.table("landed_records")
         headers = newest_headers(landed.table("landed_headers"))
         sightings = dimensions.landed_sightings(landed.table("landed_customers"))
         merges = {
@@ -79,6 +82,5 @@ def load_landed(
         batch, merged = done["batch"], done["merged"]
         merged[DIM_DATE.name] = dimensions.merge_dates(draft, batch.orders)
         loaded = load_facts(draft, batch, run_ts)
-        extracted = {"headers": batch.order_count, "items": batch.item_count}
-        release = finish_run(draft, process, batch, extracted, loaded)
-    return LoadReport(release, extracted, merged, loaded)
+        release = finish_run(draft, process, batch, batch.counts, loaded)
+    return LoadReport(release, batch.counts, merged, loaded)

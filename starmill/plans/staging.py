@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.datatypes import BIGINT, TEXT, TIME, schema_of
 from starmill.functions.dates import utc
 from starmill.mart.model import STG_SALES_ORDER_ITEMS, STG_SALES_ORDERS, Table
-from starmill.mart.store import Draft, Mart
+from starmill.mart.store import Draft, Mart, Span
 from starmill.operators.normalize import zero_fill
 from starmill.parallel import run_together
 from starmill.sources.csv_files import read_csv, write_csv
@@ -38,29 +38,39 @@ class Batch:
 
     orders: DataFrame
     items: DataFrame
-    order_count: int
-    item_count: int
+    counts: dict[str, int]
+    order_ids: Span
     latest_order: datetime | None
 
 
 def stage_batch(draft: Draft, orders: DataFrame, lines: DataFrame, fill_ids: bool = False) -> Batch:
     """Replace the staging tables by ``orders`` and those of ``lines`` that belong to them.
 
+    Lines are read only within the span of the batch's order ids. Where ids ascend over time, a
+    small batch thereby skips nearly all of the largest source table.
+
     ``fill_ids`` stages a missing id as 0. Every order then has a store and counts as a reseller
     sale, so this is only for comparing with marts that were loaded that way.
     """
     filled = _ID_COLUMNS if fill_ids else ()
-    latest = F.max("order_date").cast(TEXT)
-    headers = draft.overwrite(STG_SALES_ORDERS, zero_fill(orders, filled), latest=latest)
-    orders = draft.read(STG_SALES_ORDERS)
-    items = lines.join(orders.select("order_id", *STG_SALES_ORDER_ITEMS.bookkeeping), "order_id")
+    headers = draft.overwrite(
+        STG_SALES_ORDERS,
+        zero_fill(orders, filled),
+        low=F.min("order_id"),
+        high=F.max("order_id"),
+        latest=F.max("order_date").cast(TEXT),
+    )
+    orders, span = draft.read(STG_SALES_ORDERS), (headers["low"], headers["high"])
+    items = lines.where(F.col("order_id").between(*span)).join(
+        orders.select("order_id", *STG_SALES_ORDER_ITEMS.bookkeeping), "order_id"
+    )
     item_count = draft.overwrite(STG_SALES_ORDER_ITEMS, zero_fill(items, filled))["rows"]
     return Batch(
-        orders,
-        draft.read(STG_SALES_ORDER_ITEMS),
-        headers["rows"],
-        item_count,
-        headers["latest"] and utc(headers["latest"]),
+        orders=orders,
+        items=draft.read(STG_SALES_ORDER_ITEMS),
+        counts={"headers": headers["rows"], "items": item_count},
+        order_ids=span,
+        latest_order=headers["latest"] and utc(headers["latest"]),
     )
 
 

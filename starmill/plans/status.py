@@ -15,6 +15,12 @@ def row_count(release: Release, table: Table) -> Column:
     return release.read(table).agg(F.count("*")).scalar()
 
 
+def create_views(release: Release) -> None:
+    """Make each table of the release a temporary view of the session, for use in Spark SQL."""
+    for table in MART_TABLES:
+        release.read(table).drop(*table.bookkeeping).createOrReplaceTempView(table.name)
+
+
 def inventory(release: Release) -> DataFrame:
     """One row per existing mart table, with its numbers of business columns and of rows."""
 
@@ -26,4 +32,5 @@ def inventory(release: Release) -> DataFrame:
             F.count("*").alias("row_count"),
         )
 
-    return union_all(describe(table) for table in MART_TABLES if table.name in release.tables)
+    exists = F.col("table_name").isin(list(release.tables))
+    return union_all(map(describe, MART_TABLES)).where(exists)

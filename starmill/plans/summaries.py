@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.datatypes import BIGINT, DATE, MONEY_TOTAL, TEXT, schema_of
+from starmill.datatypes import BIGINT, DATE, MONEY_TOTAL, schema_of
 from starmill.functions.dates import month_start
 from starmill.functions.money import line_amount, sum_count, sum_money
 from starmill.mart.model import Table
 from starmill.mart.store import Draft, Mart, Release
 from starmill.plans import extracts
-from starmill.scratch import materialize_measured
+from starmill.scratch import materialize
 from starmill.sources.tables import Source
 
 MONTHLY_PRODUCT_SALES = Table(
@@ -28,7 +28,6 @@ MONTHLY_PRODUCT_SALES = Table(
         last_batch=BIGINT,
     ),
     cluster="month",
-    sort=("month",),
     bookkeeping=("last_batch",),
 )
 
@@ -36,29 +35,23 @@ MONTHLY_PRODUCT_SALES = Table(
 def add_to_summary(
     draft: Draft, summary: Table, keys: Sequence[str], figures: DataFrame, batch_number: int
 ) -> None:
-    """Add a batch's ``figures`` to the stored ones, rewriting only the span of time it covers.
+    """Add a batch's ``figures`` to the stored ones. Every column other than ``keys`` is a sum.
 
-    Time is the date column that ``summary`` is sorted by. Every column other than ``keys``
-    is a sum, and ``last_batch`` tells which batch last changed a row.
+    The first key is the period, and only files with one of the batch's periods are rewritten.
+    ``last_batch`` tells which batch last changed a row.
     """
     sums = [F.sum(name).alias(name) for name in figures.columns if name not in keys]
     figures = figures.withColumn("last_batch", F.lit(batch_number))
     if not draft.folders(summary):
         draft.append(summary, figures)
         return
-    (period,) = summary.sort
-    figures, span = materialize_measured(
-        figures, first=F.min(period).cast(TEXT), last=F.max(period).cast(TEXT)
-    )
-    touched = F.col(period).between(span["first"], span["last"])
-    merged = (
-        draft.read(summary)
-        .where(touched)
-        .unionByName(figures)
-        .groupBy(*keys)
-        .agg(*sums, F.max("last_batch").alias("last_batch"))
-    )
-    draft.replace_where(summary, merged, touched)
+    figures = materialize(figures)
+
+    def added(stored: DataFrame) -> DataFrame:
+        groups = stored.unionByName(figures).groupBy(*keys)
+        return groups.agg(*sums, F.max("last_batch").alias("last_batch"))
+
+    draft.revise(summary, figures.select(keys[0]).distinct(), added)
 
 
 def monthly_product_figures(source: Source) -> DataFrame:

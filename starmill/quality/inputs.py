@@ -34,10 +34,10 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def foreign_key(child: str, column: str, parent_name: str) -> KeyColumn:
         rows, parent = source.table(child), source.table(parent_name)
-        return KeyColumn(f"{child}.{column}", rows, column, parent, parent.columns[0])
+        label = {"child_column": f"{child}.{column}"}
+        return KeyColumn(label, rows, column, parent, parent.columns[0])
 
-    profile = profile_keys([foreign_key(*link) for link in SOURCE_FOREIGN_KEYS])
-    return profile.withColumnRenamed("label", "child_column").drop("repeated_rows")
+    return profile_keys([foreign_key(*link) for link in SOURCE_FOREIGN_KEYS]).drop("surplus_rows")
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:

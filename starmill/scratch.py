@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 
 from starmill import files
 
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -26,14 +31,31 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under the shared root. It is removed when the application ends."""
+    """Make a new folder under the shared root.
+
+    It is removed when the enclosing :func:`scratch_scope` ends, or else when the application does.
+    """
     folder = f"{shared_root(spark)}/starmill-{uuid4().hex}"
     system, location = files.locate(spark, folder)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    if cleanups := _cleanups.get():
+        cleanups.callback(system.delete, location, True)
+    else:
+        system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, so they don't pile up.
+
+    Frames that read from them must not leave the block.
+    """
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and return a plain scan of the result.
 

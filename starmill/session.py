@@ -12,7 +12,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streaming state grows with the number of orders, so it belongs on disk, not on the heap.
+    # The JVM never compiles a longer method, which reading many text cells at once would make.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state grows with the number of products, so it belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -40,6 +42,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Master and sizing come from ``spark-submit`` or from ``settings``."""
-    chosen = STARTUP_SETTINGS | dict(settings or {})
-    return configure(SparkSession.builder.config(map=chosen).getOrCreate())
+    """The active session, or a new one sized by ``spark-submit`` or by ``settings``."""
+    defaults = {} if SparkSession.getActiveSession() else STARTUP_SETTINGS
+    builder = SparkSession.Builder().config(map=defaults | dict(settings or {}))
+    return configure(builder.getOrCreate())

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmill.datatypes import FLAG, TEXT, schema_of
+from starmill.datatypes import FLAG, TEXT, TIME, schema_of
+from starmill.functions.cells import render
 from starmill.functions.text import NULL_MARKER
-from starmill.operators.normalize import as_text, normalize
+from starmill.operators.normalize import normalize
 from starmill.scratch import measure
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,11 @@ def write_csv(rows: DataFrame, folder: str) -> int:
     If ``rows`` is sorted, its order runs through the files in the order of their names. No rows
     give one file with only the header.
     """
-    text, seen = measure(as_text(rows))
+    # Spark's writer knows neither t and f nor times whose fraction is optional.
+    spelled = [field for field in rows.schema if field.dataType in (FLAG, TIME)]
+    text, seen = measure(
+        rows.withColumns({each.name: render(F.col(each.name), each.dataType) for each in spelled})
+    )
     text.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
     count = seen.get["rows"]
     log.info("%s: exported %d rows", folder, count)

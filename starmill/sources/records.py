@@ -25,17 +25,19 @@ def _is_well_formed(text: Column, fields: int | None = None) -> Column:
 
 
 def _split(text: Column) -> Column:
-    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
 
 
 def _unquote(field: Column) -> Column:
-    return F.regexp_replace(field, r'\A"|"\z|"(")', "$1")
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _has_key(text: Column) -> Column:
-    """Whether a well-formed record starts with an integer other than 0."""
+    """Whether a well-formed record starts with an integer other than 0, usually a plain one."""
     first_field = F.regexp_extract(text, r'\A("?)([^",]*+)\1,', 2)
-    return F.coalesce(read_integer(first_field), F.lit(0)) != 0
+    return text.rlike(r"\A[1-9]\d{0,17},") | (F.coalesce(read_integer(first_field), F.lit(0)) != 0)
 
 
 def usable_records(records: DataFrame, file_name: str) -> DataFrame:

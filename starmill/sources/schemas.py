@@ -44,6 +44,16 @@ ORDER_ENTRY_TABLES = {
 # Where a landed row came from: its place in its file, and the run that wrote the file.
 LANDING = schema_of(row_id=BIGINT, run_ts=TIME)
 
+CUSTOMERS = schema_of(
+    customer_id=BIGINT,
+    first_name=TEXT,
+    last_name=TEXT,
+    email=TEXT,
+    city=TEXT,
+    state=TEXT,
+    country=TEXT,
+)
+
 # Raw extracts that earlier runs left behind.
 LANDED_TABLES = {
     "landed_headers": schema_of(
@@ -62,16 +72,7 @@ LANDED_TABLES = {
         totaldue=TEXT,
         created_at=TEXT,
     ),
-    "landed_customers": schema_of(
-        LANDING,
-        customer_id=BIGINT,
-        first_name=TEXT,
-        last_name=TEXT,
-        email=TEXT,
-        city=TEXT,
-        state=TEXT,
-        country=TEXT,
-    ),
+    "landed_customers": schema_of(LANDING, CUSTOMERS),
     "landed_records": schema_of(LANDING, file_name=TEXT, csv_text=TEXT),
 }
 
@@ -111,6 +112,9 @@ RECORD_FILES = {
     "salespersons": schema_of(salesperson_id=BIGINT, first_name=TEXT, last_name=TEXT),
 }
 
+# The six extracts of a load, by name.
+EXTRACTS = {"headers": HEADERS, "customers": CUSTOMERS, **RECORD_FILES}
+
 # The field that identifies a record within its run.
 RECORD_KEYS = {
     "items": "order_detail_id",

@@ -10,9 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.datatypes import schema_of
 from starmill.functions.dates import instant, utc
 from starmill.session import configure
-from starmill.sources.schemas import INPUT_TABLES
+from starmill.sources.layouts import FLAT, Layout, Relation
 
 # The first order date that jobs and reports cover unless they are told otherwise.
 HISTORY_START = utc("2010-01-01")
@@ -21,15 +22,16 @@ HISTORY_START = utc("2010-01-01")
 class Source(ABC):
     """Input tables by name. The methods that narrow a source return a new one."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, layout: Layout):
         self.spark = configure(spark)
+        self.layout = layout
         self._replaced: dict[str, DataFrame] = {}
         self._opened: dict[str, DataFrame] = {}
-        self._opening = threading.Lock()
+        self._opening = threading.RLock()
 
     @abstractmethod
     def _read(self, name: str) -> DataFrame:
-        """Open one table with its declared schema."""
+        """Open one stored table, under its declared column names and types."""
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in :data:`starmill.sources.schemas.INPUT_TABLES`, opened only once."""
@@ -37,7 +39,9 @@ class Source(ABC):
             return self._replaced[name]
         with self._opening:
             if name not in self._opened:
-                self._opened[name] = self._read(name)
+                entry = self.layout[name]
+                is_stored = isinstance(entry, Relation)
+                self._opened[name] = self._read(name) if is_stored else entry(self.table)
             return self._opened[name]
 
     def with_tables(self, **tables: DataFrame) -> Source:
@@ -68,9 +72,12 @@ class Source(ABC):
 class ParquetSource(Source):
     """Tables kept as ``<folder>/<name>.parquet``, each a file or a folder of files."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = FLAT):
+        super().__init__(spark, layout)
         self.folder = str(folder).rstrip("/")
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        relation = self.layout[name]
+        stored = {own: field.dataType for own, field in zip(relation.columns, relation.schema)}
+        reader = self.spark.read.schema(schema_of(**stored))
+        return reader.parquet(f"{self.folder}/{relation.name}.parquet").toDF(*relation.schema.names)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.mart.store import Draft, Mart
-from starmill.scratch import materialize
+from starmill.scratch import materialize, scratch_scope
 from starmill.sources.schemas import INPUT_TABLES
 
 # A backlog is worked off in batches of at most this size, each published by itself.
@@ -39,6 +39,7 @@ def start_feed(
     batch holds the groups that changed.
     """
 
+    @scratch_scope()
     def deliver(batch: DataFrame, number: int) -> None:
         if aggregated:
             # The state advances only if the batch is computed, even when the mart already has it.

@@ -12,9 +12,10 @@ from starmill.datatypes import BIGINT, schema_of
 from starmill.mart.model import DIM_CUSTOMER, DIM_PRODUCT, Table
 from starmill.mart.store import Draft, Mart
 from starmill.operators.history import build_history
+from starmill.operators.normalize import normalize
 from starmill.plans.dimensions import CUSTOMER_ATTRIBUTES, landed_sightings, merge_products
 from starmill.scratch import materialize
-from starmill.sources.landed import first_per_run, newest, typed_headers
+from starmill.sources.landed import first_per_run, newest
 from starmill.sources.records import usable_records
 from starmill.sources.schemas import HEADERS, LANDED_TABLES, LANDING
 from starmill.streaming.feeds import read_inbox, start_feed
@@ -25,10 +26,7 @@ CUSTOMER_HISTORY = replace(DIM_CUSTOMER, name="dim_customer_history")
 CUSTOMER_ROWS_SEEN = Table("customer_rows_seen", LANDED_TABLES["landed_customers"])
 
 STG_LATEST_HEADERS = Table(
-    "stg_latest_headers",
-    schema_of(LANDING, HEADERS, versions=BIGINT),
-    key="order_id",
-    sort=("order_id",),
+    "stg_latest_headers", schema_of(LANDING, HEADERS, versions=BIGINT), key="order_id"
 )
 HEADER_ROWS_SEEN = Table("header_rows_seen", schema_of(row_id=BIGINT), key="row_id")
 
@@ -73,13 +71,14 @@ def start_customer_feed(inbox: str, mart: Mart, interval: str | None = None) ->
 
 def _stage_latest(draft: Draft, landed: DataFrame, _: int) -> None:
     keyed = landed.where(F.isnotnull("order_id"))
-    unseen = keyed.join(draft.read(HEADER_ROWS_SEEN), "row_id", "left_anti")
-    arrived = materialize(typed_headers(unseen)).withColumn("versions", F.lit(1))
-    draft.append(HEADER_ROWS_SEEN, arrived)
-    orders = arrived.select("order_id").distinct()
-    rivals = draft.read(STG_LATEST_HEADERS).join(orders, "order_id", "left_semi")
-    latest = newest(rivals.unionByName(arrived), "order_id", versions=F.sum("versions"))
-    draft.replace(STG_LATEST_HEADERS, latest, orders)
+    unseen = materialize(keyed.join(draft.read(HEADER_ROWS_SEEN), "row_id", "left_anti").distinct())
+    draft.append(HEADER_ROWS_SEEN, unseen)
+    arrived = normalize(newest(unseen, "order_id", versions=F.count("*")), HEADERS)
+    draft.revise(
+        STG_LATEST_HEADERS,
+        unseen.select("order_id").distinct(),
+        lambda stored: newest(stored.unionByName(arrived), "order_id", versions=F.sum("versions")),
+    )
 
 
 def start_header_feed(inbox: str, mart: Mart, interval: str | None = None) -> StreamingQuery:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmill.datatypes import BIGINT, DATE, INT, MONEY_TOTAL, TEXT, schema_of
 from starmill.functions.dates import date_key
-from starmill.functions.money import sum_money
+from starmill.functions.money import sum_count, sum_money
 from starmill.mart.constraints import enforce
 from starmill.mart.model import Table
 from starmill.mart.store import Draft, Mart
@@ -19,6 +19,7 @@ from starmill.plans import extracts
 from starmill.plans.facts import by_channel
 from starmill.plans.load import WHOLE_MART, LoadOptions, load_orders
 from starmill.plans.summaries import add_to_summary
+from starmill.scratch import materialize
 from starmill.sources.tables import HISTORY_START, Source
 from starmill.streaming.feeds import read_inbox, start_feed
 
@@ -32,7 +33,6 @@ DAILY_SALES = Table(
         late_orders=BIGINT,
         last_batch=BIGINT,
     ),
-    sort=("day",),
     bookkeeping=("last_batch",),
 )
 
@@ -43,7 +43,6 @@ ORDER_MATCHES = Table(
     ),
     key="sales_order_id",
     cluster="date_key div 100",
-    sort=("sales_order_id",),
 )
 
 # An order is late if it reaches the source more than this long after it was placed.
@@ -95,44 +94,52 @@ def start_daily_sales_feed(
                 F.count_if(is_late).alias("late_orders"),
             )
         )
-        add_to_summary(draft, DAILY_SALES, ["channel", "day"], totals, number)
+        add_to_summary(draft, DAILY_SALES, ["day", "channel"], totals, number)
 
     headers = read_inbox(mart.spark, "order_headers", inbox)
     return start_feed(mart, DAILY_SALES.name, headers, add, interval)
 
 
+def _combine_halves(halves: DataFrame) -> DataFrame:
+    """Fold any rows shaped like those of ``ORDER_MATCHES`` into one per order."""
+    line_count = sum_count("line_count")
+    status = (
+        F.when(F.bool_and(F.col("status") == "no_header"), "no_header")
+        .when(line_count == 0, "no_lines")
+        .otherwise("matched")
+    )
+    return halves.groupBy(ORDER_MATCHES.key).agg(
+        status.alias("status"),
+        F.max("date_key").alias("date_key"),
+        line_count.alias("line_count"),
+        sum_money("line_sum").alias("line_sum"),
+    )
+
+
+def _match_halves(draft: Draft, halves: DataFrame, _: int) -> None:
+    arrived = materialize(_combine_halves(halves))
+    draft.revise(
+        ORDER_MATCHES,
+        arrived.select(ORDER_MATCHES.key),
+        lambda stored: _combine_halves(stored.unionByName(arrived)),
+    )
+
+
 def start_order_match_feed(
     header_inbox: str, line_inbox: str, mart: Mart, interval: str | None = None
 ) -> StreamingQuery:
     """Track which orders are ``matched`` and which still have ``no_lines`` or ``no_header``.
 
-    Both streams meet in one aggregation, whose state is one small row per order; a stream-stream
-    join would have to keep every line. Either half may come first by any margin.
+    Either half may come first by any margin. The stored table is the only state, one small row
+    per order, whereas a stream-stream join without a time limit would have to keep every line.
     """
     headers = read_inbox(mart.spark, "order_headers", header_inbox).select(
-        ORDER_MATCHES.key, date_key("order_date").alias("date_key"), F.lit(True).alias("is_header")
-    )
-    lines = read_inbox(mart.spark, "order_details", line_inbox).select(
-        ORDER_MATCHES.key, "line_total", F.lit(False).alias("is_header")
+        ORDER_MATCHES.key,
+        F.lit("no_lines").alias("status"),
+        date_key("order_date").alias("date_key"),
     )
-    line_count = F.count_if(~F.col("is_header"))
-    status = (
-        F.when(~F.bool_or("is_header"), "no_header")
-        .when(line_count == 0, "no_lines")
-        .otherwise("matched")
+    lines = read_inbox(mart.spark, "order_details", line_inbox).selectExpr(
+        ORDER_MATCHES.key, "'no_header' AS status", "1 AS line_count", "line_total AS line_sum"
     )
-    matches = (
-        union_all([headers, lines])
-        .groupBy(ORDER_MATCHES.key)
-        .agg(
-            status.alias("status"),
-            F.max("date_key").alias("date_key"),
-            line_count.alias("line_count"),
-            sum_money("line_total").alias("line_sum"),
-        )
-    )
-
-    def store(draft: Draft, changed: DataFrame, _: int) -> None:
-        draft.replace(ORDER_MATCHES, changed, changed.select(ORDER_MATCHES.key))
-
-    return start_feed(mart, ORDER_MATCHES.name, matches, store, interval, aggregated=True)
+    halves = union_all([headers, lines])
+    return start_feed(mart, ORDER_MATCHES.name, halves, _match_halves, interval)

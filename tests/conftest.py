@@ -7,21 +7,26 @@ import pytest
 
 from starmill.mart.store import Mart
 from starmill.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The data is tiny, so the JVM is told to spend as little as possible on compiling code.
+    folder = tmp_path_factory.mktemp("spark")
+    java_options = (
+        # The data is tiny, so the JVM is told to spend as little as possible on compiling code.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+        f" -Duser.timezone=UTC -Dderby.system.home={folder}"
+    )
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms3g"
-            ),
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": java_options,
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.sql.codegen.fallback": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -31,9 +36,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    """The input tables that jobs are tested on: ``TEST_TABLES`` within ``TEST_DATA_DIR``."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_TABLES", "sf0.01"))
+def data_root():
+    """The folder that holds the sample tables at each scale."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def folders(data_root, tmp_path_factory):
+    """The sets of input tables that jobs are tested on."""
+    return {
+        "sample": str(data_root / "sf0.01"),
+        "large": str(data_root / "sf0.1"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture

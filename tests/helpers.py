@@ -1,12 +1,15 @@
-"""Build small frames, fetch results, and compare a job with its statement in plain SQL."""
+"""Build small frames and tables, fetch results, and compare a job with its statement in SQL."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,10 +19,15 @@ from starmill.sources.schemas import INPUT_TABLES
 SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
-def arrow_table(schema, rows):
-    """Rows given as tuples, or as dicts that may leave out null columns. Times mean UTC."""
+def at(text):
+    """A time without a zone, which is how tests write and get back times in UTC."""
+    return datetime.fromisoformat(text)
+
+
+def arrow_table(schema, rows, zoned=True):
+    """Rows given as tuples, or as dicts that may leave out null columns."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return pa.Table.from_pylist(records, to_arrow_schema(schema, timestamp_utc=zoned))
 
 
 def frame(spark, schema, rows):
@@ -27,6 +35,19 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def write_table(path, name, rows):
+    """Write rows of the input table ``name`` to one Parquet file."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(INPUT_TABLES[name], rows, zoned=False), path)
+
+
+def write_tables(folder, **tables):
+    """Write all input tables into ``folder``, those that aren't given without rows."""
+    for name in INPUT_TABLES:
+        write_table(Path(folder) / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
 def _without_zone(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
@@ -37,13 +58,34 @@ def in_order(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def rows_of(result, *columns):
-    """The rows as sorted tuples, nulls first, with times in UTC and without a zone."""
-    table = (result.select(*columns) if columns else result).toArrow()
+def _tuples(table):
     values = (map(_without_zone, column.to_pylist()) for column in table.columns)
     return in_order(zip(*values))
 
 
+def rows_of(result, *columns):
+    """The rows as sorted tuples, nulls first, with times in UTC and without a zone."""
+    return _tuples((result.select(*columns) if columns else result).toArrow())
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(result):
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 @cache
 def _database(data_dir):
     database = duckdb.connect()
@@ -58,23 +100,47 @@ def sql_rows(data_dir, statement):
     return in_order(_database(data_dir).sql(with_views(statement)).fetchall())
 
 
+class Outcome:
+    """A job's result, computed in all its columns."""
+
+    def __init__(self, spark, data_dir, job):
+        result = job(spark, data_dir)
+        self.job, self.data_dir = job, data_dir
+        self.plan, self.types, self.table = plan_of(result), result.dtypes, result.toArrow()
+
+
+def run_ahead(request, spark, folders):
+    """Start the ``job`` of every selected test of a module on its ``tables``, a few at a time.
+
+    On tiny tables a job mostly waits for planning, so overlapping them saves most of the time.
+    """
+    cases = dict.fromkeys(
+        (item.callspec.params["job"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module and "outcomes" in item.fixturenames
+    )
+    pool = ThreadPoolExecutor(max_workers=4)
+    request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
+    return {(job, name): pool.submit(Outcome, spark, folders[name], job) for job, name in cases}
+
+
 def _same(actual, expected):
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-12)
     return actual == expected
 
 
-def assert_matches_sql(spark, data_dir, job):
-    """The job gives the statement's columns, types and rows, and unique surrogate keys."""
-    expected = _database(data_dir).sql(statement_for(job))
+def assert_matches_sql(outcome):
+    """The job gave its statement's columns, types and rows, and unique surrogate keys."""
+    expected = _database(outcome.data_dir).sql(statement_for(outcome.job))
     kinds = (str(kind).lower().replace(" ", "") for kind in expected.types)
     declared = [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
-    wanted = in_order(expected.fetchall())
+    assert [column for column in outcome.types if column[0] in expected.columns] == declared
 
-    result = job(spark, data_dir)
-    assert [column for column in result.dtypes if column[0] in expected.columns] == declared
-    rows = rows_of(result, *expected.columns, result[0].alias("first_column"))
-    assert len(rows) == len(wanted)
+    rows, wanted = _tuples(outcome.table.select(expected.columns)), in_order(expected.fetchall())
     assert [pair for pair in zip(rows, wanted) if not all(map(_same, *pair))][:3] == []
-    if result.columns[0].endswith("_sk") and result.columns[0] not in expected.columns:
-        assert len({row[-1] for row in rows} - {None}) == len(rows)
+    assert len(rows) == len(wanted)
+
+    first = outcome.table.column_names[0]
+    if first.endswith("_sk") and first not in expected.columns:
+        assert len(set(outcome.table[first].to_pylist()) - {None}) == len(rows)
