@@ -19,9 +19,10 @@ RECOMMENDATION_DAY = utc("2013-07-01")
 
 # Two purchases of a customer are neighbours if they are at most this many places apart.
 _REACH = 10
-# The model remembers this many related products for each product.
-_RELATED = 30
-# Added to a product's buyers, so that a single coincidence doesn't look like a rule.
+# One product leads to another if at least this many of its buyers, and this share of them, had
+# the two as neighbours. As shares add up to 2 * _REACH at most, few products can qualify.
+_MIN_BUYERS, _MIN_SHARE = 2, 0.1
+# Added to a product's buyers, so that a share of very few of them counts for less.
 _PRIOR_BUYERS = 2
 
 
@@ -36,7 +37,7 @@ def _first_purchases(source: Source) -> DataFrame:
 
 
 def _related_products(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product, its likeliest ``candidate``s, scored by how many of its buyers had them nearby.
+    """Per product, every ``candidate`` that it leads to, scored by the share of its buyers.
 
     Every purchase takes part, and pairs only with its neighbours, so the work is linear. A very
     long history, such as a guest account's, is dealt into several shorter ones.
@@ -49,14 +50,13 @@ def _related_products(purchases: DataFrame, customers: DataFrame, products: Data
         .selectExpr("product_id AS one", "explode(next) AS other")
         .selectExpr("stack(2, one, other, other, one) AS (product_id, candidate)")
     )
-    strongest = Window.partitionBy("product_id").orderBy(F.desc("count"), "candidate")
     return (
         neighbours.groupBy("product_id", "candidate")
         .count()
-        .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= _RELATED)
+        .where(F.col("count") >= _MIN_BUYERS)
         .join(products, "product_id")
         .selectExpr("product_id", "candidate", f"count / (buyers + {_PRIOR_BUYERS}) AS score")
+        .where(F.col("score") >= _MIN_SHARE)
     )
 
 

@@ -94,11 +94,13 @@ def with_free_form_time(
     """
     text, parts, date = F.col("_text"), F.col("_parts"), F.col("_date")
     time = F.try_make_timestamp(_year(date[0]), _month(date[1]), date[2].cast(INT), *_clock(text))
-    return (
-        rows.withColumn("_text", lower_ascii(cell))
-        .withColumn("_parts", _date_parts(text))
-        .withColumn("_date", _year_month_day(parts, day_first))
-        .withColumn(name, time)
-        .withColumn(name, plausible_time(F.col(name)))
-        .drop("_text", "_parts", "_date")
-    )
+    steps = {
+        "_text": lower_ascii(cell),
+        "_parts": _date_parts(text),
+        "_date": _year_month_day(parts, day_first),
+        name: plausible_time(time),
+    }
+    for column, value in steps.items():
+        # Exploding a single value keeps later filters from pasting the step into each of its uses.
+        rows = rows.withColumn(column, F.explode(F.array(value)))
+    return rows.drop("_text", "_parts", "_date")

@@ -65,7 +65,8 @@ def extract_resellers(
 ) -> DataFrame:
     """The stores and sales territories behind the orders."""
     source = ParquetSource(spark, data_dir).dated(cutoff)
-    extract = extracts.resellers(source, extracts.order_headers(source))
+    buyers = extracts.source_orders(source).select("customer_id").distinct()
+    extract = extracts.resellers(source, extracts.with_account(source, buyers, "store_id"))
     return _exported("resellers", extract, out_dir)
 
 

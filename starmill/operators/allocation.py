@@ -11,9 +11,17 @@ from starmill.functions.money import from_units, to_units
 from starmill.operators.combine import join_summary
 
 
-def _wide_units(amount: Column) -> Column:
-    """Ten-thousandths in a type whose products and sums stay exact."""
-    return to_units(amount).cast("decimal(18,0)")
+def _proportion(units: Column, weight: Column, total: Column) -> Column:
+    """``units * weight / total`` cut toward zero. Only huge values take the slower decimals."""
+
+    def quotient(factor_type: str, total_type: str) -> Column:
+        product = units.cast(factor_type) * weight.cast(factor_type)
+        return F.call_function("div", product, total.cast(total_type))
+
+    is_small = (F.abs(units) + 1) * total.cast("double") < 2**62
+    return F.when(is_small, quotient("bigint", "bigint")).otherwise(
+        quotient("decimal(18,0)", "decimal(38,0)")
+    )
 
 
 def allocate(
@@ -33,33 +41,30 @@ def allocate(
     """
     member, own_weight, total_weight = F.col(member_key), F.col("_weight"), F.col("_total")
     weighted = members.select(
-        group_key, member_key, _wide_units(F.greatest(weight, F.lit(0))).alias("_weight")
+        group_key, member_key, F.greatest(to_units(F.col(weight)), F.lit(0)).alias("_weight")
     )
     totals = weighted.groupBy(group_key).agg(
-        F.sum(own_weight.cast("decimal(28,0)")).alias("_total"),
+        F.sum(own_weight.cast("decimal(18,0)")).alias("_total"),
         F.count("*").alias("_members"),
         F.min_by(member, F.struct(-own_weight, member)).alias("_heaviest"),
     )
-    in_units = groups.select(group_key, *(_wide_units(F.col(name)).alias(name) for name in amounts))
+    in_units = groups.select(group_key, *(to_units(F.col(name)).alias(name) for name in amounts))
 
+    # The heaviest member receives the whole amount and pays each of the others their share,
+    # which leaves it the remainder without a second join.
+    is_heaviest = member == F.col("_heaviest")
     numerator = F.when(total_weight > 0, own_weight).otherwise(1)
     denominator = F.when(total_weight > 0, total_weight).otherwise(F.col("_members"))
-    shares = [F.call_function("div", F.col(name) * numerator, denominator) for name in amounts]
 
-    def entry(receiver: Column, values: Sequence[Column]) -> Column:
-        named = (value.cast("bigint").alias(name) for name, value in zip(amounts, values))
-        return F.struct(receiver.alias(member_key), *named)
+    def received(units: Column) -> Column:
+        return F.when(is_heaviest, units).otherwise(_proportion(units, numerator, denominator))
 
-    # The heaviest member receives the whole amount and pays each of the others their share,
-    # which leaves it the remainder without a second join.
-    entries = F.when(
-        member == F.col("_heaviest"), F.array(entry(member, [F.col(name) for name in amounts]))
-    ).otherwise(
-        F.array(entry(member, shares), entry(F.col("_heaviest"), [-share for share in shares]))
-    )
+    sign = F.col("_sign")
     return (
         join_summary(weighted, totals.join(in_units, group_key), group_key)
-        .select(group_key, F.inline(entries))
+        .withColumns({name: received(F.col(name)) for name in amounts})
+        .withColumn("_sign", F.explode(F.when(is_heaviest, F.lit([1])).otherwise(F.lit([1, -1]))))
+        .withColumn(member_key, F.when(sign > 0, member).otherwise(F.col("_heaviest")))
         .groupBy(member_key, group_key)
-        .agg(*(from_units(F.sum(name)).alias(name) for name in amounts))
+        .agg(*(from_units(F.sum(sign * F.col(name))).alias(name) for name in amounts))
     )

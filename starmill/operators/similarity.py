@@ -16,7 +16,7 @@ def _patterns(spellings: DataFrame, within: Sequence[str], text: str, width: int
     positions = F.sequence(F.lit(0), F.length(text) - width)
     before, after = F.left(text, "position"), F.substr(text, F.col("position") + width + 1)
     return spellings.withColumn("position", F.explode(positions)).select(
-        F.xxhash64(*within, before, after).alias("pattern"), "spelling", "blocks"
+        F.xxhash64(*within, before, after).alias("pattern"), "spelling"
     )
 
 
@@ -27,8 +27,8 @@ def _links(spellings: DataFrame, within: Sequence[str], text: str) -> DataFrame:
     substituted = covered.join(others, "pattern").where("spelling < other_spelling")
     shortened = _patterns(spellings, within, text, width=0).join(others, "pattern")
     repeated = spellings.where("copies > 1").withColumn("other_spelling", F.col("spelling"))
-    link = ("spelling", "blocks", "other_spelling")
-    return union_all(links.select(*link) for links in (substituted, shortened, repeated)).distinct()
+    links = union_all([substituted, shortened, repeated]).select("spelling", "other_spelling")
+    return links.distinct().join(spellings.select("spelling", "blocks"), "spelling")
 
 
 def one_edit_pairs(rows: DataFrame, key: str, text: str, within: Sequence[str]) -> DataFrame:

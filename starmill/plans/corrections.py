@@ -76,10 +76,14 @@ def repair_buyer_keys(mart: Mart, orders: DataFrame, channel: Channel = INTERNET
     """
     draft, surrogate = mart.draft(), channel.buyers.surrogate
     buyers = orders.select(F.col("order_id").alias("sale_pk"), channel.buyer_id)
-    unlinked = draft.read(channel.fact).where(F.isnull(surrogate)).drop(surrogate)
-    linked = with_surrogate(
-        draft, unlinked.join(buyers, "sale_pk"), channel.buyer_id, channel.buyers
-    )
-    repaired = materialize(linked.where(F.isnotnull(surrogate)).drop(channel.buyer_id))
-    draft.replace(channel.fact, repaired, repaired.select(channel.fact.surrogate))
+    unlinked = draft.read(channel.fact).where(F.isnull(surrogate)).select("sale_pk").distinct()
+    waiting = unlinked.join(buyers, "sale_pk")
+    found = with_surrogate(draft, waiting, channel.buyer_id, channel.buyers)
+    links = materialize(found.select("sale_pk", F.col(surrogate).alias("_link")).dropna())
+
+    def linked(facts: DataFrame) -> DataFrame:
+        joined = facts.join(links, "sale_pk", "left")
+        return joined.withColumn(surrogate, F.coalesce(surrogate, "_link")).drop("_link")
+
+    draft.revise(channel.fact, links.select("sale_pk"), linked)
     return publish_checked(draft, members_kept=True)

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_key, instant
@@ -44,19 +44,10 @@ def with_member(release: Release, facts: DataFrame, dimension: Table, *columns:
     return facts.join(members, dimension.member_key, "left")
 
 
-def as_facts(lines: DataFrame, *others: Column | str) -> DataFrame:
-    """Lines joined to their headers, under the facts' column names and followed by ``others``."""
-    return lines.select(
-        F.col("order_id").alias("sale_pk"),
-        date_key("order_date").alias("date_key"),
-        F.col("order_qty").alias("quantity"),
-        "unit_price",
-        "subtotal",
-        F.col("taxamt").alias("tax"),
-        "freight",
-        F.col("totaldue").alias("total"),
-        *others,
-    )
+def with_fact_names(rows: DataFrame) -> DataFrame:
+    """Rename the columns of headers and lines to those of the facts, and add ``date_key``."""
+    names = {"order_id": "sale_pk", "order_qty": "quantity", "taxamt": "tax", "totaldue": "total"}
+    return rows.withColumnsRenamed(names).withColumn("date_key", date_key("order_date"))
 
 
 def fact_rows(release: Release, channel: Channel, batch: Batch, run_ts: datetime) -> DataFrame:
@@ -70,12 +61,8 @@ def fact_rows(release: Release, channel: Channel, batch: Batch, run_ts: datetime
         "order_id", "product_id", "order_qty", "unit_price"
     )
     lines = with_surrogate(release, lines, "product_id", DIM_PRODUCT)
-    return as_facts(
-        lines.join(orders, "order_id"),
-        channel.buyers.surrogate,
-        DIM_PRODUCT.surrogate,
-        instant(run_ts).alias("load_ts"),
-    )
+    rows = with_fact_names(lines.join(orders, "order_id")).withColumn("load_ts", instant(run_ts))
+    return rows.select(*(name for name in channel.fact.schema.names if name != "sale_sk"))
 
 
 def load_fact(draft: Draft, channel: Channel, batch: Batch, run_ts: datetime) -> int:
@@ -139,9 +126,10 @@ def fact_changes(old: Release, new: Release) -> DataFrame:
     return net_changes(lines(old, new), lines(new, old))
 
 
-def order_grain(facts: DataFrame) -> DataFrame:
-    """The rows of :func:`all_facts` folded to one per order, whose amounts are safe to add up."""
-    return facts.groupBy("channel", "sale_pk", "date_key").agg(
+def sales_orders(release: Release) -> DataFrame:
+    """Both facts folded to one row per channel and order, whose amounts are safe to add up."""
+    orders = all_facts(release).groupBy("channel", "sale_pk", "date_key")
+    return orders.agg(
         F.count("*").alias("line_count"),
         sum_count("quantity").alias("quantity"),
         sum_money(F.col("quantity") * F.col("unit_price")).alias("line_amount"),

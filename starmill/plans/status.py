@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmill.mart.model import MART_TABLES, Table
 from starmill.mart.store import Release
 from starmill.operators.combine import union_all
+from starmill.plans.facts import sales_lines, sales_orders
 
 
 def row_count(release: Release, table: Table) -> Column:
@@ -16,9 +17,11 @@ def row_count(release: Release, table: Table) -> Column:
 
 
 def create_views(release: Release) -> None:
-    """Make each table of the release a temporary view of the session, for use in Spark SQL."""
+    """Make the release's tables, ``sales_lines`` and ``sales_orders`` views for Spark SQL."""
     for table in MART_TABLES:
         release.read(table).drop(*table.bookkeeping).createOrReplaceTempView(table.name)
+    sales_lines(release).createOrReplaceTempView("sales_lines")
+    sales_orders(release).createOrReplaceTempView("sales_orders")
 
 
 def inventory(release: Release) -> DataFrame:

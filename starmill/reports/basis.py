@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.money import line_amount, sum_money
+from starmill.functions.money import line_amount, sum_count, sum_money
 from starmill.mart.model import INTERNET
 from starmill.plans import extracts
 from starmill.plans.facts import by_channel
@@ -30,7 +30,7 @@ def each_period(day: str, *lengths: str) -> Column:
 
 
 def line_totals(source: Source) -> DataFrame:
-    """Per order with lines: ``line_count``, ``revenue`` before and ``line_sum`` after discount.
+    """Per order: ``line_count``, ``quantity``, ``revenue`` before and ``line_sum`` after discount.
 
     Joining these instead of the lines shuffles one row per order, however large the order is.
     """
@@ -39,6 +39,7 @@ def line_totals(source: Source) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.count("*").alias("line_count"),
+            sum_count("order_qty").alias("quantity"),
             sum_money(line_amount()).alias("revenue"),
             sum_money("line_total").alias("line_sum"),
         )

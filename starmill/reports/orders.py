@@ -5,14 +5,15 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.mart.model import DIM_CUSTOMER, INTERNET
 from starmill.operators.allocation import allocate
 from starmill.operators.history import build_history, join_as_of
 from starmill.plans import extracts
 from starmill.plans.dimensions import CUSTOMER_ATTRIBUTES, landed_sightings
-from starmill.plans.facts import as_facts, order_grain
-from starmill.reports.basis import channel_lines
+from starmill.plans.facts import ORDER_AMOUNTS, by_channel, with_fact_names
+from starmill.reports.basis import line_totals
 from starmill.sources.tables import HISTORY_START, ParquetSource
 
 
@@ -20,8 +21,10 @@ def fact_order_grain(
     spark: SparkSession, data_dir: str, since: datetime = HISTORY_START
 ) -> DataFrame:
     """The facts with one row per channel and order, so that order amounts count only once."""
-    lines = channel_lines(ParquetSource(spark, data_dir).dated(since))
-    return order_grain(as_facts(lines, "channel"))
+    source = ParquetSource(spark, data_dir).dated(since)
+    orders = by_channel(extracts.order_headers(source).join(line_totals(source), "order_id"))
+    totals = ("line_count", "quantity", F.col("revenue").alias("line_amount"))
+    return with_fact_names(orders).select("channel", "sale_pk", "date_key", *totals, *ORDER_AMOUNTS)
 
 
 def fact_amount_allocation(

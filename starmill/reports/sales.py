@@ -28,25 +28,32 @@ def sales_rollup(spark: SparkSession, data_dir: str, since: datetime = HISTORY_S
     """
     source = ParquetSource(spark, data_dir).dated(since)
     categories = extracts.product_catalog(source).select("product_id", "category")
-    per_order = (
+    # The window sees one row per category, and marks one of them to stand for the whole order.
+    is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    monthly = (
         extracts.source_lines(source)
         .join(categories, "product_id", "left")
-        .withColumn("category", or_unknown("category"))
-        .groupingSets([("order_id", "category"), ("order_id",)], "order_id", "category")
+        .groupBy("order_id", or_unknown("category").alias("category"))
         .agg(F.count("*").alias("line_count"), sum_money(line_amount()).alias("revenue"))
-        .withColumn("orders", F.lit(1))
+        .withColumn("is_first", is_first)
+        .join(by_channel(extracts.order_headers(source)), "order_id")
+        .groupBy("channel", month_start("order_date").alias("month"), "category")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.count("*").alias("orders"),
+            F.count_if("is_first").alias("whole_orders"),
+            F.sum("revenue").alias("revenue"),
+        )
     )
     # An order lies in one month, so even the distinct orders add up to longer periods.
-    sums = [F.sum(name).alias(name) for name in ("line_count", "orders", "revenue")]
+    by_category = F.col("by_category")
     return (
-        per_order.join(by_channel(extracts.order_headers(source)), "order_id")
-        .groupBy("channel", month_start("order_date").alias("month"), "category")
-        .agg(*sums)
-        .withColumn("period", each_period("month", "year", "quarter", "month"))
-        .withColumn("by_category", F.isnotnull("category"))
-        .fillna({"category": "(all)"})
+        monthly.withColumn("period", each_period("month", "year", "quarter", "month"))
+        .withColumn("by_category", F.explode(F.lit([True, False])))
+        .withColumn("category", F.when(by_category, F.col("category")).otherwise("(all)"))
+        .withColumn("orders", F.when(by_category, F.col("orders")).otherwise(F.col("whole_orders")))
         .groupBy("channel", "period", "by_category", "category")
-        .agg(*sums)
+        .agg(*(F.sum(name).alias(name) for name in ("line_count", "orders", "revenue")))
     )
 
 

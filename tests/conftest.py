@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
     )
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": java_options,
             "spark.checkpoint.dir": str(folder / "shared"),

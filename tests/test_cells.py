@@ -163,6 +163,7 @@ def test_free_form_dates(spark, day_first, dotted):
     texts = frame(spark, "cell string", [(cell,) for cell in expected])
     parsed = with_free_form_time(texts, "time", F.col("cell"), day_first)
     assert dict(rows_of(parsed)) == {cell: time and at(time) for cell, time in expected.items()}
+    assert rows_of(parsed.repartition(2).where("year(time) < 2000"), "cell") == [("25.12.99",)]
 
 
 def test_normalize_accepts_typed_columns_and_skips_absent_ones(spark):

@@ -24,6 +24,8 @@ def test_load_query_check_and_restore(spark, mart, tables, tmp_path, capsys):
     query = "SELECT year, sum(quantity) FROM fact_internet_sales NATURAL JOIN dim_date GROUP BY 1"
     main(["sql", mart.root, query, "--out", str(tmp_path / "answer")])
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(2011, 2), (2012, 3)]
+    totals = spark.sql("SELECT channel, sum(total), sum(line_count) FROM sales_orders GROUP BY 1")
+    assert rows_of(totals) == [("internet", 4, 3), ("reseller", 5, 2)]
 
     damaged = mart.draft()
     damaged.overwrite(DIM_PRODUCT, damaged.read(DIM_PRODUCT).limit(0))

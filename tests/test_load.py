@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from starmill import LoadOptions, ParquetSource, load_mart
 from starmill.functions.dates import utc
@@ -23,8 +25,9 @@ from starmill.mart.store import Mart
 from starmill.plans import corrections, handover
 from starmill.plans.dimensions import MergeCounts
 from starmill.plans.facts import fact_changes
+from starmill.plans.summaries import MONTHLY_PRODUCT_SALES, refresh_product_summary
 from tests.helpers import at, rows_of, write_tables
-from tests.shop import SHOP, SHOP_SALES, members, order, sales
+from tests.shop import SHOP, SHOP_SALES, line, members, order, sales
 
 MONDAY, TUESDAY, START = at("2012-03-05"), at("2012-03-06"), at("2010-01-01")
 LATE_ORDER = order(6, "2012-02-20", True, 10, arrived="2012-03-05")
@@ -125,6 +128,30 @@ def test_a_failure_at_any_step_changes_only_the_control_row(shop, mart, loaded):
         ]
 
 
+def test_rows_and_counts_are_exact_when_staging_tasks_fail_once(spark, shop, loaded):
+    def lost_at_first(value):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+        return value
+
+    source, flaky = shop(), F.udf(lost_at_first, "bigint")
+    source = source.with_tables(
+        order_headers=source.table("order_headers").withColumn("customer_id", flaky("customer_id")),
+        order_details=source.table("order_details").withColumn("product_id", flaky("product_id")),
+    )
+    retried = load_mart(source, Mart.temporary(spark), MONDAY)
+    assert sales(retried.release) == SHOP_SALES
+    assert (retried.extracted, retried.loaded) == (loaded.extracted, loaded.loaded)
+
+
+def test_a_summary_batch_that_comes_twice_counts_once(shop, mart):
+    late = shop(order_headers=[order(6, "2011-05-09", True, 10)], order_details=[line(7, 6, 100)])
+    for number, source in ((1, shop()), (2, late), (2, late)):
+        release = refresh_product_summary(source.dated(START), mart, number)
+    may = release.read(MONTHLY_PRODUCT_SALES).where("month < '2012-01-01'")
+    assert rows_of(may) == [(date(2011, 5, 1), 100, 3, 2, 3, 15, 2)]
+
+
 def test_backfill_adds_and_removes_orders_within_its_period_only(shop, mart, loaded):
     period = date(2012, 2, 1), date(2012, 3, 2)
     release = corrections.backfill_period(shop(order_headers=[LATE_ORDER]), mart, *period, TUESDAY)
