@@ -23,6 +23,7 @@ from starmill.session import build_session
 from starmill.sources.database import Database, DatabaseSource
 from starmill.sources.layouts import LAYOUTS
 from starmill.sources.tables import HISTORY_START, ParquetSource, Source
+from starmill.streaming.orders import start_fact_feed
 
 _ROWS_SHOWN = 50
 _STAR_TABLES = {table.name: table for table in STAR}
@@ -32,6 +33,13 @@ def _mart(args: Namespace) -> Mart:
     return Mart(build_session(), args.mart)
 
 
+def _existing_mart(args: Namespace) -> Mart:
+    mart = _mart(args)
+    if not mart.latest().number:
+        raise FileNotFoundError(f"There is no mart at {mart.root}")
+    return mart
+
+
 def _source(args: Namespace) -> Source:
     spark, layout = build_session(), LAYOUTS[args.layout]
     if args.database:
@@ -64,12 +72,22 @@ def _load(args: Namespace) -> None:
 
 def _backfill(args: Namespace) -> None:
     """Load the facts of one period again."""
-    corrections.backfill_period(_source(args), _mart(args), args.start, args.end, args.run_time)
+    mart = _existing_mart(args)
+    corrections.backfill_period(_source(args), mart, args.start, args.end, args.run_time)
+
+
+def _feed(args: Namespace) -> None:
+    """Load the order headers that arrive as Parquet files in an inbox folder."""
+    feed = start_fact_feed(args.inbox, _source(args), _mart(args), interval=args.interval)
+    feed.awaitTermination()
 
 
 def _extract(args: Namespace) -> None:
-    """Write the six extracts as CSV, without loading them."""
-    handover.write_extracts(_source(args), args.folder, args.cutoff)
+    """Write the six extracts, or one of your own, as CSV without loading anything."""
+    if args.query:
+        handover.write_own_extract(_source(args), args.query, args.folder, args.cutoff)
+    else:
+        handover.write_extracts(_source(args), args.folder, args.cutoff)
 
 
 def _load_csv(args: Namespace) -> None:
@@ -84,7 +102,7 @@ def _load_landed(args: Namespace) -> None:
 
 def _status(args: Namespace) -> None:
     """Show the latest release: its control rows and table sizes."""
-    release = _mart(args).latest()
+    release = _existing_mart(args).latest()
     print("Release", release.number)
     _deliver(release.read(CONTROL_LOADS))
     _deliver(status.inventory(release))
@@ -92,21 +110,21 @@ def _status(args: Namespace) -> None:
 
 def _check(args: Namespace) -> int:
     """Check all keys of the latest release; the exit status is 1 if one is broken."""
-    report = materialize(constraint_report(_mart(args).latest()))
+    report = materialize(constraint_report(_existing_mart(args).latest()))
     _deliver(report.orderBy("table_name", "key_column", "rule"))
     return 0 if report.where("NOT passed").isEmpty() else 1
 
 
 def _sql(args: Namespace) -> None:
     """Run Spark SQL on the tables of the latest release."""
-    mart = _mart(args)
+    mart = _existing_mart(args)
     status.create_views(mart.latest())
     _deliver(mart.spark.sql(args.query), args.out)
 
 
 def _mirror(args: Namespace) -> None:
     """Bring a database's copy of the mart up to the latest release."""
-    mirror.mirror_to_database(_mart(args), Database.from_file(args.database), args.schema)
+    mirror.mirror_to_database(_existing_mart(args), Database.from_file(args.database), args.schema)
 
 
 def _adopt(args: Namespace) -> None:
@@ -116,18 +134,18 @@ def _adopt(args: Namespace) -> None:
 
 def _restore(args: Namespace) -> None:
     """Publish an earlier release again."""
-    print("Release", upkeep.restore(_mart(args), args.release).number)
+    print("Release", upkeep.restore(_existing_mart(args), args.release).number)
 
 
 def _compact(args: Namespace) -> None:
     """Rewrite a table into fewer, larger files."""
-    release = upkeep.compact(_mart(args), _STAR_TABLES[args.table], args.partitions)
+    release = upkeep.compact(_existing_mart(args), _STAR_TABLES[args.table], args.partitions)
     print("Release", release.number)
 
 
 def _unused(args: Namespace) -> None:
     """List the data folders that the last releases don't need."""
-    for folder in upkeep.unused_folders(_mart(args), args.keep):
+    for folder in upkeep.unused_folders(_existing_mart(args), args.keep):
         print(folder)
 
 
@@ -198,8 +216,13 @@ def build_parser() -> ArgumentParser:
     backfill.add_argument("start", type=date.fromisoformat, help="the first day")
     backfill.add_argument("end", type=date.fromisoformat, help="the day after the last")
 
+    feed = add("feed", _feed, _add_mart, _add_source)
+    feed.add_argument("inbox", help="the folder in which order headers arrive")
+    feed.add_argument("--interval", help="keep running and look this often, such as '5 minutes'")
+
     extract = add("extract", _extract, _add_folder, _add_source)
     extract.add_argument("--cutoff", type=utc, default=HISTORY_START, help="the first order date")
+    extract.add_argument("--query", help="Spark SQL with tables in {braces}; may use :cutoff")
 
     add("load-csv", _load_csv, _add_mart, _add_folder, _add_run_time)
     add("load-landed", _load_landed, _add_mart, _add_folder, _add_run_time)
@@ -226,10 +249,14 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = build_parser().parse_args(arguments)
+    parser = build_parser()
+    args = parser.parse_args(arguments)
     handlers = [logging.StreamHandler()]
     if args.log_file:
         handlers.append(logging.FileHandler(args.log_file, encoding="utf-8"))
     logging.basicConfig(format="{asctime} {levelname} {message}", style="{", handlers=handlers)
     logging.getLogger("starmill").setLevel(logging.INFO)
-    return args.handler(args) or 0
+    try:
+        return args.handler(args) or 0
+    except FileNotFoundError as error:
+        parser.error(str(error))

@@ -26,6 +26,11 @@ def strip_ascii(text: Column | str) -> Column:
     return F.btrim(text, F.lit(ASCII_WHITE_SPACE))
 
 
+def strip_unicode(text: Column | str) -> Column:
+    """``text`` without outer white space of any kind."""
+    return F.btrim(text, F.lit(UNICODE_WHITE_SPACE))
+
+
 def lower_ascii(text: Column | str) -> Column:
     """``text`` with A to Z in lower case and every other letter as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -43,4 +48,4 @@ def empty_as_null(text: Column | str) -> Column:
 
 def full_name(first: Column | str, last: Column | str) -> Column:
     """Both names joined by a space and stripped of outer white space; empty, but never null."""
-    return F.btrim(F.concat_ws(" ", first, last), F.lit(UNICODE_WHITE_SPACE))
+    return strip_unicode(F.concat_ws(" ", first, last))

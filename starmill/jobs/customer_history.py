@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import instant
+from starmill.functions.text import lower_ascii, strip_unicode
 from starmill.jobs.timeline import FINAL_RUN, MIDDLE_RUN, split_at
 from starmill.mart.constraints import publish_checked
 from starmill.mart.model import DIM_CUSTOMER
@@ -56,7 +57,7 @@ def dim_customer_refresh(
     """The customers as last landed, with a fresh source extract merged in at ``run_ts``."""
     source = ParquetSource(spark, data_dir).dated(cutoff)
     landed = newest(source.table("landed_customers"), "customer_id")
-    fresh = extracts.customers(source, extracts.source_orders(source), one_row_each=True)
+    fresh = extracts.customer_profiles(source, extracts.source_orders(source))
     return _history_after(
         spark,
         customer_sightings(landed, F.col("run_ts")),
@@ -106,6 +107,39 @@ def customer_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_change_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What makes the customer history grow: the changes of each attribute in each landed run.
+
+    ``filled`` and ``cleared`` changes start or end with no value, ``cosmetic`` ones differ only
+    in ASCII case or outer white space, and ``reverted`` ones are undone by the next sighting.
+    """
+    in_time = Window.partitionBy(DIM_CUSTOMER.key).orderBy("start_date")
+    values = fingerprint(CUSTOMER_ATTRIBUTES)
+    before, after = F.lag(values).over(in_time), F.lead(values).over(in_time)
+    sides = {"old": before, "new": values, "next": after}
+
+    def transition(name: str) -> Column:
+        own_values = (F.col(side)[name].alias(side) for side in sides)
+        return F.struct(F.lit(name).alias("attribute"), *own_values)
+
+    old, new = F.col("old"), F.col("new")
+    is_cosmetic = lower_ascii(strip_unicode(old)) == lower_ascii(strip_unicode(new))
+    return (
+        landed_sightings(_landed_customers(spark, data_dir))
+        .withColumns(sides)
+        .select("start_date", F.inline(F.array(*map(transition, CUSTOMER_ATTRIBUTES))))
+        .where(old != new)
+        .groupBy(F.col("start_date").alias("run_ts"), "attribute")
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_if(old == "").alias("filled"),
+            F.count_if(new == "").alias("cleared"),
+            F.count_if(is_cosmetic).alias("cosmetic"),
+            F.count_if(F.col("next") == old).alias("reverted"),
+        )
+    )
+
+
 def scd2_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the history load: how many customer versions each landed run closes and inserts."""
     landed = _landed_customers(spark, data_dir)

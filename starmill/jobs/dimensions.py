@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from starmill.jobs.timeline import FIRST_RUN, MIDDLE_RUN, split_at
 from starmill.mart.model import DIM_DATE, DIM_PRODUCT, DIM_RESELLER, DIM_SALESPERSON, Table
 from starmill.mart.store import Mart, Release
+from starmill.operators.history import build_history
 from starmill.operators.merge import compare
 from starmill.parallel import run_together
 from starmill.plans import dimensions, extracts
 from starmill.plans.rebuild import RECORD_FEEDS, merge_landed_records
 from starmill.plans.staging import quarantine
+from starmill.sources.landed import first_per_run
+from starmill.sources.records import usable_records
 from starmill.sources.tables import HISTORY_START, ParquetSource
 
 # The product columns that an extract overwrites, with their short names in a change feed.
@@ -100,6 +103,15 @@ def dim_product_partial_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select("new.*", action.alias("action"))
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past list prices that the product dimension overwrites, each with its period."""
+    records = usable_records(ParquetSource(spark, data_dir).table("landed_records"), "products")
+    prices = first_per_run(records, "product_id").selectExpr(
+        "product_id AS product_pk", "list_price", "run_ts AS start_date"
+    )
+    return build_history(prices, DIM_PRODUCT.key, ["list_price"])
+
+
 def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension after two overlapping batches of orders; shared days appear once."""
     source, mart = ParquetSource(spark, data_dir), Mart.temporary(spark)

@@ -35,8 +35,8 @@ from starmill.plans.facts import all_facts, sales_lines
 from starmill.plans.handover import load_extracts, write_extracts
 from starmill.plans.load import LoadOptions, LoadReport, load_mart
 from starmill.plans.rebuild import load_landed
-from starmill.plans.staging import new_extract_folder
 from starmill.plans.status import inventory, row_count
+from starmill.scratch import scratch_folder
 from starmill.sources.csv_files import is_header_only
 from starmill.sources.schemas import EXTRACTS
 from starmill.sources.tables import HISTORY_START, ParquetSource
@@ -70,7 +70,7 @@ def mart_load_from_csv(
 ) -> DataFrame:
     """Hand the six extracts over as CSV, build the mart from those files and return its lines."""
     mart = Mart(spark, target) if target else Mart.temporary(spark)
-    folder = new_extract_folder(mart)
+    folder = scratch_folder(spark)
     write_extracts(ParquetSource(spark, data_dir), folder, cutoff)
     return sales_lines(load_extracts(folder, mart, run_ts).release).drop("date_key")
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from starmill import files
 from starmill.mart.model import Table
 from starmill.operators.combine import union_all
+from starmill.operators.ordering import with_unique_numbers
 from starmill.scratch import measure, scratch_folder
 from starmill.session import configure
 
@@ -237,9 +238,10 @@ class Draft(Release):
         counts = self.append(table, revision(self.scan_files(table, affected)))
         superseded = self.stored(table).superseded + affected
         self._record(table, superseded=superseded)
-        for folder, count in Counter(map(posixpath.dirname, superseded)).items():
+        lost = Counter(map(posixpath.dirname, superseded))
+        for folder in set(map(posixpath.dirname, affected)):
             pattern = self.mart.path("tables", table.name, folder, "*.parquet")
-            if count == files.count_matches(self.mart.spark, pattern):
+            if lost[folder] == files.count_matches(self.mart.spark, pattern):
                 self._retire_folders(table, [folder])
         return counts
 
@@ -266,10 +268,9 @@ def _write_parquet(
     if table.surrogate:
         # Keys are drawn in the task that writes them, and are only ever read back from its files.
         # A retried task replaces its whole output, so they stay unique. There may be gaps.
-        key = F.monotonically_increasing_id() + (stored.last_key + 1)
-        if table.surrogate in rows.columns:
-            key = F.coalesce(table.surrogate, key)
-        rows = rows.withColumn(table.surrogate, key)
+        kept = F.col(table.surrogate) if table.surrogate in rows.columns else F.lit(None)
+        rows = with_unique_numbers(rows, "_new_key", after=stored.last_key)
+        rows = rows.withColumn(table.surrogate, F.coalesce(kept, "_new_key"))
         metrics["new_keys"] = F.count_if(F.col(table.surrogate) > stored.last_key)
         metrics["last_key"] = F.max(table.surrogate)
     rows, seen = measure(rows, **metrics)
@@ -303,6 +304,8 @@ class Mart:
         """A published state. Number 0 is the empty one that every mart starts from."""
         if number == 0:
             return Release(self)
+        if not files.exists(self.spark, self.release_path(number)):
+            raise FileNotFoundError(f"{self.root} has no release {number}")
         content = json.loads(files.read_text(self.spark, self.release_path(number)))
         tables = {name: StoredTable(**stored) for name, stored in content["tables"].items()}
         return Release(self, number, tables, content["batches"])

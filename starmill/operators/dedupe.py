@@ -33,3 +33,8 @@ def keep_first(
         )
         .select(*keys, "_first.*", *totals)
     )
+
+
+def keep_least(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, the row that sorts first by its other columns, whatever order the rows come in."""
+    return keep_first(rows, [key], nulls_last(*(name for name in rows.columns if name != key)))

@@ -18,6 +18,27 @@ from starmill.scratch import materialize
 
 # monotonically_increasing_id() holds a row's position within its partition in this many bits.
 _POSITION_BITS = 33
+_BLOCK_BITS = 12
+
+
+def _position() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
+
+
+def with_unique_numbers(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Add the column ``name`` with distinct numbers above ``after``, with gaps but in one pass.
+
+    Each task draws blocks of numbers, and Cantor's pairing of task and block keeps them apart.
+    Spark's own ids would spend 2**33 numbers per task, which frequent large loads would use up.
+    """
+    task, position = F.col("_task"), F.col("_position")
+    diagonal = task + F.shiftright(position, _BLOCK_BITS)
+    block = F.shiftright(diagonal * (diagonal + 1), 1) + task
+    return (
+        rows.withColumns({"_task": F.spark_partition_id(), "_position": _position()})
+        .withColumn(name, block * 2**_BLOCK_BITS + position % 2**_BLOCK_BITS + (after + 1))
+        .drop("_task", "_position")
+    )
 
 
 def number_rows(
@@ -27,10 +48,8 @@ def number_rows(
 
     Only the size of each range is fetched: one number per shuffle partition.
     """
-    position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
-    ranged = materialize(
-        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_position": position})
-    )
+    places = {"_range": F.spark_partition_id(), "_position": _position()}
+    ranged = materialize(rows.orderBy(*order).withColumns(places))
     sizes = dict(ranged.groupBy("_range").count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = F.lit(list(accumulate(in_order, initial=after + 1)))

@@ -15,8 +15,7 @@ from starmill.mart.store import Mart, Release
 from starmill.parallel import run_together
 from starmill.plans import extracts
 from starmill.plans.facts import fact_rows, with_surrogate
-from starmill.plans.load import WHOLE_MART, LoadOptions, load_orders, merge_dimensions
-from starmill.plans.staging import stage_batch
+from starmill.plans.load import WHOLE_MART, LoadOptions, load_orders, prepare_batch
 from starmill.scratch import materialize, scratch_scope
 from starmill.sources.tables import Source
 
@@ -56,9 +55,7 @@ def backfill_period(
 
     draft = mart.draft()
     source = source.reopened().dated(datetime.combine(start, time()), datetime.combine(end, time()))
-    orders, lines = extracts.order_headers(source), extracts.source_lines(source)
-    batch = stage_batch(draft, orders, lines, options.zero_fill)
-    merge_dimensions(draft, source, batch, run_ts, options.dimensions)
+    batch, _ = prepare_batch(draft, source, extracts.order_headers(source), run_ts, options)
 
     def refill(channel: Channel) -> None:
         draft.replace_where(channel.fact, fact_rows(draft, channel, batch, run_ts), in_period)

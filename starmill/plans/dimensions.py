@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import calendar_columns
+from starmill.functions.dates import calendar_columns, instant
 from starmill.functions.text import empty_as_null, full_name
 from starmill.mart.model import (
     DIM_CUSTOMER,
@@ -136,3 +137,18 @@ def merge_dates(draft: Draft, orders: DataFrame) -> MergeCounts:
         inserted=F.count_if("is_new"),
     )
     return _reported(DIM_DATE, MergeCounts(written["inserted"]))
+
+
+def merge_extract(
+    draft: Draft, dimension: Table, extract: DataFrame, run_ts: datetime
+) -> MergeCounts:
+    """Merge a run's extract into a dimension: one row per member, or for dates the orders."""
+    if dimension is DIM_CUSTOMER:
+        return merge_customers(draft, customer_sightings(extract, instant(run_ts)))
+    merges = {
+        DIM_PRODUCT: merge_products,
+        DIM_RESELLER: merge_resellers,
+        DIM_SALESPERSON: merge_salespersons,
+        DIM_DATE: merge_dates,
+    }
+    return merges[dimension](draft, extract)

@@ -11,12 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.combine import join_summary
-from starmill.operators.dedupe import keep_first, nulls_last
+from starmill.operators.combine import join_summary, union_all
+from starmill.operators.dedupe import nulls_last
 from starmill.operators.normalize import normalize
 from starmill.parallel import run_together
 from starmill.sources.csv_files import write_csv
-from starmill.sources.schemas import EXTRACTS, HEADERS, ITEMS
+from starmill.sources.schemas import CUSTOMERS, EXTRACTS, HEADERS, ITEMS
 from starmill.sources.tables import Source
 
 NAME = ("first_name", "last_name")
@@ -95,28 +95,50 @@ def order_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(orders.select("order_id", "order_date"), "order_id")
 
 
-def customers(source: Source, orders: DataFrame, one_row_each: bool = False) -> DataFrame:
-    """The accounts behind ``orders``, with every distinct pairing of their e-mails and places.
+def _emails(source: Source) -> DataFrame:
+    return source.table("person_emails").selectExpr("person_id", "email_address AS email")
 
-    With ``one_row_each`` only the least e-mail and the least place are kept, nulls last. They are
-    picked before they are paired, so a person with many of both costs no more than their rows.
-    """
-    emails = source.table("person_emails").selectExpr("person_id", "email_address AS email")
-    places = (
-        source.table("person_addresses")
-        .join(code_names(source, "state_id", "state", "country"), "state_id", "left")
-        .select("person_id", *PLACE)
+
+def _places(source: Source) -> DataFrame:
+    states = code_names(source, "state_id", "state", "country")
+    addresses = source.table("person_addresses")
+    return addresses.join(states, "state_id", "left").select("person_id", *PLACE)
+
+
+def _buyers(source: Source, orders: DataFrame, people: DataFrame) -> DataFrame:
+    accounts = _mentioned(source.table("customer_accounts"), orders, "customer_id")
+    return join_summary(accounts, people, "person_id", "left").select(*CUSTOMERS.names)
+
+
+def customers(source: Source, orders: DataFrame) -> DataFrame:
+    """The accounts behind ``orders``, with every distinct pairing of their e-mails and places."""
+    people = (
+        source.table("persons")
+        .join(_emails(source).distinct(), "person_id", "left")
+        .join(_places(source).distinct(), "person_id", "left")
     )
-    if one_row_each:
-        emails = emails.groupBy("person_id").agg(F.min("email").alias("email"))
-        places = keep_first(places, ["person_id"], nulls_last(*PLACE))
-    else:
-        emails, places = emails.distinct(), places.distinct()
+    return _buyers(source, orders, people)
+
+
+def customer_profiles(source: Source, orders: DataFrame) -> DataFrame:
+    """Each customer's least row of :func:`customers`, nulls last.
+
+    The least e-mail and the least place are picked without pairing them, so a person with many
+    of both costs no more than their rows.
+    """
+    names = source.table("persons").select("person_id", F.struct(*NAME).alias("name"))
     people = (
-        source.table("persons").join(emails, "person_id", "left").join(places, "person_id", "left")
+        union_all([names, _emails(source), _places(source)])
+        .groupBy("person_id")
+        .agg(
+            F.min("name").alias("name"),
+            F.min("email").alias("email"),
+            F.min_by(F.struct(*PLACE), nulls_last(*PLACE)).alias("place"),
+        )
+        .where(F.isnotnull("name"))
+        .select("person_id", "name.*", "email", "place.*")
     )
-    accounts = _mentioned(source.table("customer_accounts"), orders, "customer_id")
-    return join_summary(accounts, people, "person_id", "left").select(*EXTRACTS["customers"].names)
+    return _buyers(source, orders, people)
 
 
 def products(source: Source, items: DataFrame) -> DataFrame:

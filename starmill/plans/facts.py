@@ -55,7 +55,7 @@ def fact_rows(release: Release, channel: Channel, batch: Batch, run_ts: datetime
 
     Buyers are looked up once per order, before the orders are multiplied by their lines.
     """
-    orders = batch.orders.where(channel.condition)
+    orders = batch.orders.rows.where(channel.condition)
     orders = with_surrogate(release, orders, channel.buyer_id, channel.buyers)
     lines = batch.items.where(channel.condition).select(
         "order_id", "product_id", "order_qty", "unit_price"
@@ -71,9 +71,9 @@ def load_fact(draft: Draft, channel: Channel, batch: Batch, run_ts: datetime) ->
     Fact rows have no line key, so the unit of replacement is the whole order. That also covers
     an order that moved to another day, lost lines or left the channel.
     """
-    orders = batch.orders.select(F.col("order_id").alias("sale_pk"))
+    orders = batch.orders.rows.select(F.col("order_id").alias("sale_pk"))
     rows = fact_rows(draft, channel, batch, run_ts)
-    written = draft.replace(channel.fact, rows, orders, batch.order_ids)
+    written = draft.replace(channel.fact, rows, orders, batch.orders.ids)
     log.info("%s: inserted %d rows", channel.fact.name, written["new_keys"])
     return written["new_keys"]
 

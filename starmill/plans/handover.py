@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import partial
+from string import Formatter
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from starmill.functions.dates import instant
+from starmill.functions.dates import utc
 from starmill.mart import control
 from starmill.mart.model import (
     DIM_CUSTOMER,
@@ -21,13 +23,15 @@ from starmill.mart.model import (
     MART_TABLES,
 )
 from starmill.mart.store import Mart
-from starmill.operators.dedupe import keep_first, nulls_last
+from starmill.operators.dedupe import keep_least
+from starmill.operators.normalize import normalize
 from starmill.parallel import run_together
-from starmill.plans import dimensions, extracts
+from starmill.plans import extracts
+from starmill.plans.dimensions import merge_extract
 from starmill.plans.load import LoadReport, finish_run, load_facts
-from starmill.plans.staging import stage_batch
+from starmill.plans.staging import stage_items, stage_orders
 from starmill.scratch import materialize, scratch_scope
-from starmill.sources.csv_files import read_csv
+from starmill.sources.csv_files import read_csv, write_csv
 from starmill.sources.schemas import EXTRACTS
 from starmill.sources.tables import Source
 
@@ -35,12 +39,27 @@ from starmill.sources.tables import Source
 @scratch_scope()
 def write_extracts(source: Source, folder: str, cutoff: datetime) -> dict[str, int]:
     """Export the orders dated from ``cutoff`` and all they mention; returns the row counts."""
-    source = source.dated(cutoff)
+    source = source.reopened().dated(cutoff)
     orders = materialize(extracts.order_headers(source))
     items = extracts.order_items(extracts.source_lines(source), orders)
     return extracts.export_all(source, orders, materialize(items), folder)
 
 
+@scratch_scope()
+def write_own_extract(
+    source: Source, query: str, folder: str, cutoff: datetime, types: StructType | None = None
+) -> int:
+    """Export the result of a Spark SQL query in the hand-over format; returns its row count.
+
+    The query names input tables in braces, as in ``FROM {order_headers}``, and may use the
+    parameter ``:cutoff``. The columns named in ``types`` are normalised to those types first.
+    """
+    source = source.reopened()
+    tables = {name: source.table(name) for _, name, _, _ in Formatter().parse(query) if name}
+    rows = source.spark.sql(query, {"cutoff": utc(cutoff)}, **tables)
+    return write_csv(normalize(rows, types or StructType()), folder)
+
+
 def load_extracts(
     folder: str, mart: Mart, run_ts: datetime, process: str = control.SALES_PROCESS
 ) -> LoadReport:
@@ -49,26 +68,22 @@ def load_extracts(
     def extract(name: str) -> DataFrame:
         return read_csv(mart.spark, f"{folder}/{name}", EXTRACTS[name])
 
-    def members(name: str) -> DataFrame:
-        key, *values = EXTRACTS[name].names
-        return keep_first(extract(name), [key], nulls_last(*values))
-
     mart.create_missing(MART_TABLES)
     with control.recording_failure(mart, process):
         draft = mart.draft()
-        batch = stage_batch(draft, extract("headers"), extract("items"))
-        sightings = dimensions.customer_sightings(members("customers"), instant(run_ts))
+        batch = stage_items(draft, stage_orders(draft, extract("headers")), extract("items"))
+        members = {
+            DIM_CUSTOMER: keep_least(extract("customers"), "customer_id"),
+            DIM_PRODUCT: extract("products"),
+            DIM_RESELLER: keep_least(extract("resellers"), "store_id"),
+            DIM_SALESPERSON: extract("salespersons"),
+            DIM_DATE: batch.orders.rows,
+        }
         merges = {
-            DIM_CUSTOMER: (dimensions.merge_customers, sightings),
-            DIM_PRODUCT: (dimensions.merge_products, members("products")),
-            DIM_RESELLER: (dimensions.merge_resellers, members("resellers")),
-            DIM_SALESPERSON: (dimensions.merge_salespersons, members("salespersons")),
-            DIM_DATE: (dimensions.merge_dates, batch.orders),
+            table.name: partial(merge_extract, draft, table, rows, run_ts)
+            for table, rows in members.items()
         }
-        merged = run_together(
-            mart.spark,
-            {table.name: partial(merge, draft, rows) for table, (merge, rows) in merges.items()},
-        )
+        merged = run_together(mart.spark, merges)
         loaded = load_facts(draft, batch, run_ts)
         release = finish_run(draft, process, batch, batch.counts, loaded)
     return LoadReport(release, batch.counts, merged, loaded, folder)

@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmill.functions.dates import instant
 from starmill.mart import control
 from starmill.mart.constraints import enforce
 from starmill.mart.model import (
@@ -26,12 +25,12 @@ from starmill.mart.model import (
     Table,
 )
 from starmill.mart.store import Draft, Mart, Release
-from starmill.operators.dedupe import keep_first, nulls_last
+from starmill.operators.dedupe import keep_least
 from starmill.parallel import run_together
-from starmill.plans import dimensions, extracts
-from starmill.plans.dimensions import MergeCounts
+from starmill.plans import extracts
+from starmill.plans.dimensions import MergeCounts, merge_extract
 from starmill.plans.facts import load_fact
-from starmill.plans.staging import Batch, new_extract_folder, stage_batch
+from starmill.plans.staging import Batch, new_extract_folder, stage_items, stage_orders
 from starmill.scratch import scratch_scope
 from starmill.sources.tables import Source
 
@@ -47,7 +46,8 @@ class LoadOptions:
         lookback: How far before the watermark to start, to catch orders that arrived late.
         export_csv: Whether to write the six extracts as CSV. If not, only the staged headers and
             lines count as extracted.
-        zero_fill: Whether to stage missing ids as 0; see :func:`.staging.stage_batch`.
+        zero_fill: Whether to stage missing ids as 0. Every order then has a store and counts as a
+            reseller sale, so this is only for comparing with marts that were loaded that way.
         dimensions: The dimensions to refresh. Keys are looked up in the others as they stand.
         channels: The channels whose facts to load.
     """
@@ -76,44 +76,40 @@ class LoadReport:
     extract_folder: str | None = None
 
 
-def merge_dimensions(
-    draft: Draft, source: Source, batch: Batch, run_ts: datetime, tables: Iterable[Table]
-) -> dict[str, MergeCounts]:
-    """Bring the given dimensions up to date with everything that the batch mentions."""
-    if not batch.counts["headers"]:
-        return {table.name: MergeCounts(0) for table in tables}
-
-    def customers() -> MergeCounts:
-        extract = extracts.customers(source, batch.orders, one_row_each=True)
-        sightings = dimensions.customer_sightings(extract, instant(run_ts))
-        return dimensions.merge_customers(draft, sightings)
-
-    def products() -> MergeCounts:
-        return dimensions.merge_products(draft, extracts.products(source, batch.items))
-
-    def resellers() -> MergeCounts:
-        extract = extracts.resellers(source, batch.orders)
-        stores = keep_first(extract, ["store_id"], nulls_last("territory"))
-        return dimensions.merge_resellers(draft, stores)
-
-    def salespersons() -> MergeCounts:
-        return dimensions.merge_salespersons(draft, extracts.salespersons(source, batch.orders))
+def prepare_batch(
+    draft: Draft, source: Source, headers: DataFrame, run_ts: datetime, options: LoadOptions
+) -> tuple[Batch, dict[str, MergeCounts]]:
+    """Stage ``headers`` and their source lines, and merge all they mention into the dimensions.
 
-    merges = {
-        DIM_CUSTOMER: customers,
-        DIM_PRODUCT: products,
-        DIM_RESELLER: resellers,
-        DIM_SALESPERSON: salespersons,
-        DIM_DATE: partial(dimensions.merge_dates, draft, batch.orders),
+    Only products have to wait for the lines; the other dimensions are merged meanwhile.
+    """
+    staged = stage_orders(draft, headers, options.zero_fill)
+    orders, merged = staged.rows, {table.name: MergeCounts(0) for table in options.dimensions}
+
+    def refresh(dimension: Table, extract: Callable[[], DataFrame]) -> None:
+        if staged.count and dimension in options.dimensions:
+            merged[dimension.name] = merge_extract(draft, dimension, extract(), run_ts)
+
+    def lines_then_products() -> Batch:
+        batch = stage_items(draft, staged, extracts.source_lines(source), options.zero_fill)
+        refresh(DIM_PRODUCT, lambda: extracts.products(source, batch.items))
+        return batch
+
+    members = {
+        DIM_CUSTOMER: lambda: extracts.customer_profiles(source, orders),
+        DIM_RESELLER: lambda: keep_least(extracts.resellers(source, orders), "store_id"),
+        DIM_SALESPERSON: lambda: extracts.salespersons(source, orders),
+        DIM_DATE: lambda: orders,
     }
-    return run_together(source.spark, {table.name: merges[table] for table in tables})
+    steps = {table.name: partial(refresh, table, extract) for table, extract in members.items()}
+    return run_together(source.spark, {**steps, "batch": lines_then_products})["batch"], merged
 
 
 def load_facts(
     draft: Draft, batch: Batch, run_ts: datetime, channels: Iterable[Channel] = CHANNELS
 ) -> dict[str, int]:
     """Replace the batch's orders in each channel's fact; returns the rows inserted by table."""
-    if not batch.counts["headers"]:
+    if not batch.orders.count:
         return {each.fact.name: 0 for each in channels}
     return run_together(
         draft.mart.spark,
@@ -125,8 +121,7 @@ def load_orders(
     draft: Draft, source: Source, headers: DataFrame, run_ts: datetime, options: LoadOptions
 ) -> dict[str, int]:
     """Take ``headers`` and their source lines through staging, the dimensions and the facts."""
-    batch = stage_batch(draft, headers, extracts.source_lines(source), options.zero_fill)
-    merge_dimensions(draft, source, batch, run_ts, options.dimensions)
+    batch, _ = prepare_batch(draft, source, headers, run_ts, options)
     return load_facts(draft, batch, run_ts, options.channels)
 
 
@@ -134,12 +129,12 @@ def finish_run(
     draft: Draft, process: str, batch: Batch, extracted: dict[str, int], loaded: dict[str, int]
 ) -> Release:
     """Check the draft's keys and publish it together with its OK control row."""
-    totals = sum(extracted.values()), sum(loaded.values())
+    outcome = batch.orders.latest_date, sum(extracted.values()), sum(loaded.values())
     run_together(
         draft.mart.spark,
         {
             "check": partial(enforce, draft, members_kept=True),
-            "control": partial(control.record_success, draft, process, batch.latest_order, *totals),
+            "control": partial(control.record_success, draft, process, *outcome),
         },
     )
     release = draft.publish()
@@ -168,8 +163,8 @@ def load_mart(
 
     Args:
         run_ts: The time that stamps new fact rows and customer versions.
-        before_step: Called with ``staging``, ``dimensions``, ``facts`` and ``publishing`` as each
-            begins. It may raise to stop the run.
+        before_step: Called with ``dimensions``, ``facts`` and ``publishing`` as each begins. It
+            may raise to stop the run.
     """
     mart.create_missing(MART_TABLES)
     with control.recording_failure(mart, options.process):
@@ -177,24 +172,19 @@ def load_mart(
         since = cutoff or control.watermark(draft, options.process) - options.lookback
         source = source.reopened().dated(since)
 
-        before_step("staging")
-        orders, lines = extracts.order_headers(source), extracts.source_lines(source)
-        batch = stage_batch(draft, orders, lines, options.zero_fill)
-        folder = new_extract_folder(mart) if options.export_csv else None
-
-        def update_star() -> tuple[dict[str, MergeCounts], dict[str, int]]:
-            before_step("dimensions")
-            merged = merge_dimensions(draft, source, batch, run_ts, options.dimensions)
-            before_step("facts")
-            return merged, load_facts(draft, batch, run_ts, options.channels)
-
-        def export() -> dict[str, int]:
-            if folder is None:
-                return batch.counts
-            return extracts.export_all(source, batch.orders, batch.items, folder)
-
-        done = run_together(mart.spark, {"star": update_star, "export": export})
-        extracted, (merged, loaded) = done["export"], done["star"]
+        before_step("dimensions")
+        headers = extracts.order_headers(source)
+        batch, merged = prepare_batch(draft, source, headers, run_ts, options)
+
+        before_step("facts")
+        steps = {"facts": partial(load_facts, draft, batch, run_ts, options.channels)}
+        folder = new_extract_folder(draft) if options.export_csv else None
+        if folder:
+            steps["export"] = partial(
+                extracts.export_all, source, batch.orders.rows, batch.items, folder
+            )
+        done = run_together(mart.spark, steps)
+        extracted, loaded = done.get("export", batch.counts), done["facts"]
 
         before_step("publishing")
         release = finish_run(draft, options.process, batch, extracted, loaded)

@@ -22,7 +22,7 @@ from starmill.parallel import run_together
 from starmill.plans import dimensions
 from starmill.plans.dimensions import MergeCounts
 from starmill.plans.load import LoadReport, finish_run, load_facts
-from starmill.plans.staging import quarantine, stage_batch
+from starmill.plans.staging import Batch, quarantine, stage_items, stage_orders
 from starmill.scratch import scratch_scope
 from starmill.sources.landed import newest, newest_headers, newest_items
 from starmill.sources.records import usable_records
@@ -62,7 +62,11 @@ def load_landed(
     with control.recording_failure(mart, process):
         draft, landed = mart.draft(), landed.reopened()
         records = landed.table("landed_records")
-        headers = newest_headers(landed.table("landed_headers"))
+
+        def stage() -> Batch:
+            orders = stage_orders(draft, newest_headers(landed.table("landed_headers")))
+            return stage_items(draft, orders, newest_items(records))
+
         sightings = dimensions.landed_sightings(landed.table("landed_customers"))
         merges = {
             DIM_CUSTOMER.name: partial(dimensions.merge_customers, draft, sightings),
@@ -74,13 +78,13 @@ def load_landed(
         done = run_together(
             mart.spark,
             {
-                "batch": lambda: stage_batch(draft, headers, newest_items(records)),
+                "batch": stage,
                 "merged": partial(run_together, mart.spark, merges),
                 "quarantine": partial(quarantine, draft, records),
             },
         )
         batch, merged = done["batch"], done["merged"]
-        merged[DIM_DATE.name] = dimensions.merge_dates(draft, batch.orders)
+        merged[DIM_DATE.name] = dimensions.merge_dates(draft, batch.orders.rows)
         loaded = load_facts(draft, batch, run_ts)
         release = finish_run(draft, process, batch, batch.counts, loaded)
     return LoadReport(release, batch.counts, merged, loaded)

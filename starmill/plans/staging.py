@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.datatypes import BIGINT, TEXT, TIME, schema_of
 from starmill.functions.dates import utc
 from starmill.mart.model import STG_SALES_ORDER_ITEMS, STG_SALES_ORDERS, Table
-from starmill.mart.store import Draft, Mart, Span
+from starmill.mart.store import Draft, Span
 from starmill.operators.normalize import zero_fill
 from starmill.parallel import run_together
 from starmill.sources.csv_files import read_csv, write_csv
@@ -32,51 +32,66 @@ QUARANTINE = Table(
 _ID_COLUMNS = [field.name for field in (*HEADERS, *ITEMS) if field.dataType == BIGINT]
 
 
+@dataclass(frozen=True)
+class StagedOrders:
+    """The staged orders of one run, with the figures taken while writing them."""
+
+    rows: DataFrame
+    count: int
+    ids: Span
+    latest_date: datetime | None
+
+
 @dataclass(frozen=True)
 class Batch:
-    """The staged orders and lines of one run, with the figures taken while writing them."""
+    """The staged orders of one run together with their staged lines."""
 
-    orders: DataFrame
+    orders: StagedOrders
     items: DataFrame
-    counts: dict[str, int]
-    order_ids: Span
-    latest_order: datetime | None
-
+    item_count: int
 
-def stage_batch(draft: Draft, orders: DataFrame, lines: DataFrame, fill_ids: bool = False) -> Batch:
-    """Replace the staging tables by ``orders`` and those of ``lines`` that belong to them.
+    @property
+    def counts(self) -> dict[str, int]:
+        """The row counts by extract name."""
+        return {"headers": self.orders.count, "items": self.item_count}
 
-    Lines are read only within the span of the batch's order ids. Where ids ascend over time, a
-    small batch thereby skips nearly all of the largest source table.
 
-    ``fill_ids`` stages a missing id as 0. Every order then has a store and counts as a reseller
-    sale, so this is only for comparing with marts that were loaded that way.
-    """
-    filled = _ID_COLUMNS if fill_ids else ()
-    headers = draft.overwrite(
+def stage_orders(draft: Draft, headers: DataFrame, fill_ids: bool = False) -> StagedOrders:
+    """Replace the staged orders by ``headers``. ``fill_ids`` stages a missing id as 0."""
+    written = draft.overwrite(
         STG_SALES_ORDERS,
-        zero_fill(orders, filled),
+        zero_fill(headers, _ID_COLUMNS) if fill_ids else headers,
         low=F.min("order_id"),
         high=F.max("order_id"),
         latest=F.max("order_date").cast(TEXT),
     )
-    orders, span = draft.read(STG_SALES_ORDERS), (headers["low"], headers["high"])
-    items = lines.where(F.col("order_id").between(*span)).join(
-        orders.select("order_id", *STG_SALES_ORDER_ITEMS.bookkeeping), "order_id"
+    return StagedOrders(
+        rows=draft.read(STG_SALES_ORDERS),
+        count=written["rows"],
+        ids=(written["low"], written["high"]),
+        latest_date=written["latest"] and utc(written["latest"]),
     )
-    item_count = draft.overwrite(STG_SALES_ORDER_ITEMS, zero_fill(items, filled))["rows"]
-    return Batch(
-        orders=orders,
-        items=draft.read(STG_SALES_ORDER_ITEMS),
-        counts={"headers": headers["rows"], "items": item_count},
-        order_ids=span,
-        latest_order=headers["latest"] and utc(headers["latest"]),
+
+
+def stage_items(
+    draft: Draft, orders: StagedOrders, lines: DataFrame, fill_ids: bool = False
+) -> Batch:
+    """Replace the staged lines by those of ``lines`` that belong to ``orders``.
+
+    Lines are read only within the span of the orders' ids. Where ids ascend over time, a small
+    batch thereby skips nearly all of the largest source table.
+    """
+    headers = orders.rows.select("order_id", *STG_SALES_ORDER_ITEMS.bookkeeping)
+    items = lines.where(F.col("order_id").between(*orders.ids)).join(headers, "order_id")
+    written = draft.overwrite(
+        STG_SALES_ORDER_ITEMS, zero_fill(items, _ID_COLUMNS) if fill_ids else items
     )
+    return Batch(orders, draft.read(STG_SALES_ORDER_ITEMS), written["rows"])
 
 
-def new_extract_folder(mart: Mart) -> str:
-    """A folder under the mart for the CSV files of one run."""
-    return mart.path("extracts", uuid4().hex)
+def new_extract_folder(draft: Draft) -> str:
+    """A folder under the mart for the CSV files of one run, named after its release."""
+    return draft.mart.path("extracts", f"{draft.number:010d}-{uuid4().hex[:8]}")
 
 
 def quarantine(draft: Draft, landed_records: DataFrame) -> None:
@@ -87,7 +102,7 @@ def quarantine(draft: Draft, landed_records: DataFrame) -> None:
 
 def stage_landed_headers(draft: Draft, landed_headers: DataFrame) -> None:
     """Normalise raw headers, hand them over as CSV and stage them, replacing their runs."""
-    folder = new_extract_folder(draft.mart)
+    folder = new_extract_folder(draft)
     schema = STG_LANDED_HEADERS.schema
     write_csv(typed_headers(landed_headers).select(*schema.names), folder)
     draft.overwrite_partitions(STG_LANDED_HEADERS, read_csv(draft.mart.spark, folder, schema))

@@ -14,10 +14,13 @@ from starmill.functions.money import sum_count, sum_money
 from starmill.jobs.timeline import FINAL_RUN
 from starmill.mart.model import CHANNELS, INTERNET, RESELLER
 from starmill.mart.store import Mart, Release
+from starmill.operators.merge import compare
 from starmill.plans import extracts
 from starmill.plans.facts import all_facts, by_channel
 from starmill.plans.load import FACTS_ONLY, load_mart
 from starmill.reports.basis import line_totals
+from starmill.sources.landed import newest_headers
+from starmill.sources.schemas import HEADERS
 from starmill.sources.tables import HISTORY_START, ParquetSource, Source
 
 ONE_CENT = Decimal("0.01")
@@ -56,6 +59,31 @@ def reconcile_order_amounts(
     )
 
 
+def reconcile_landed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders that a rebuild from landed extracts would load differently from the source.
+
+    An order's newest landed header is ``unlisted`` in the source, or ``differs`` from it in the
+    ``differing_columns``.
+    """
+    source = ParquetSource(spark, data_dir)
+    key, *values = HEADERS.names
+    landed = newest_headers(source.table("landed_headers"))
+    is_listed = F.isnotnull("old")
+    differing = (
+        F.when(is_listed & ~F.col("old")[name].eqNullSafe(F.col("new")[name]), name)
+        for name in values
+    )
+    return (
+        compare(extracts.order_headers(source), landed, key, values)
+        .where(F.col("change").isin("inserted", "updated"))
+        .select(
+            key,
+            F.when(is_listed, "differs").otherwise("unlisted").alias("status"),
+            F.concat_ws(",", *differing).alias("differing_columns"),
+        )
+    )
+
+
 def monthly_balance(source: Source, release: Release) -> DataFrame:
     """Per month, the source's lines beside the rows stored in each fact.
 

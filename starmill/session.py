@@ -14,10 +14,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, which reading many text cells at once would make.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streaming state grows with the number of products, so it belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 # These can only be chosen when a session starts. A load is many short queries, so it pays to keep

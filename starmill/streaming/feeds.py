@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.mart.store import Draft, Mart
-from starmill.scratch import materialize, scratch_scope
+from starmill.scratch import scratch_scope
 from starmill.sources.schemas import INPUT_TABLES
 
 # A backlog is worked off in batches of at most this size, each published by itself.
@@ -30,27 +30,22 @@ def start_feed(
     rows: DataFrame,
     write: Callable[[Draft, DataFrame, int], object],
     interval: str | None = None,
-    aggregated: bool = False,
 ) -> StreamingQuery:
     """Call ``write`` with a draft, each batch of ``rows`` and its number, and publish the draft.
 
     The checkpoint lies inside the mart, and each release records the last batch it includes, so a
-    restart loses and doubles nothing. If ``rows`` is ``aggregated``, Spark keeps its state and a
-    batch holds the groups that changed.
+    restart loses and doubles nothing. A feed's state lies in mart tables too. Rows may be late by
+    any margin, so Spark's state store could never evict anything, and using it would turn off the
+    adaptive execution that splits hot keys.
     """
 
     @scratch_scope()
     def deliver(batch: DataFrame, number: int) -> None:
-        if aggregated:
-            # The state advances only if the batch is computed, even when the mart already has it.
-            # Going on in the mart's session restores adaptive execution, which state turns off.
-            batch = materialize(batch, mart.spark)
         mart.apply_once(name, number, lambda draft: write(draft, batch, number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(deliver)
-        .outputMode("update" if aggregated else "append")
         .option("checkpointLocation", mart.path("checkpoints", name))
         .trigger(**trigger)
         .start()

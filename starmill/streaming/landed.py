@@ -17,9 +17,15 @@ from starmill.plans.dimensions import CUSTOMER_ATTRIBUTES, landed_sightings, mer
 from starmill.scratch import materialize
 from starmill.sources.landed import first_per_run, newest
 from starmill.sources.records import usable_records
-from starmill.sources.schemas import HEADERS, LANDED_TABLES, LANDING
+from starmill.sources.schemas import HEADERS, LANDED_TABLES, LANDING, RECORD_FILES
 from starmill.streaming.feeds import read_inbox, start_feed
 
+NEWEST_PRODUCTS = Table(
+    "newest_product_records",
+    schema_of(LANDING, RECORD_FILES["products"], batch=BIGINT),
+    key="product_id",
+)
+
 # A late row can do away with a version, so this history is kept apart from the one that facts
 # point to.
 CUSTOMER_HISTORY = replace(DIM_CUSTOMER, name="dim_customer_history")
@@ -31,18 +37,19 @@ STG_LATEST_HEADERS = Table(
 HEADER_ROWS_SEEN = Table("header_rows_seen", schema_of(row_id=BIGINT), key="row_id")
 
 
+def _merge_newest_products(draft: Draft, records: DataFrame, number: int) -> None:
+    rivals = draft.read(NEWEST_PRODUCTS).unionByName(records.withColumn("batch", F.lit(number)))
+    draft.overwrite(NEWEST_PRODUCTS, newest(rivals, NEWEST_PRODUCTS.key))
+    merge_products(draft, draft.read(NEWEST_PRODUCTS).where(F.col("batch") == number))
+
+
 def start_product_feed(inbox: str, mart: Mart, interval: str | None = None) -> StreamingQuery:
     """Upsert the product dimension from arriving CSV records.
 
-    The stream's state holds each product's newest record, so a late one never overwrites it.
+    Each product's newest record is kept beside the dimension, so a late one never overwrites it.
     """
     records = usable_records(read_inbox(mart.spark, "landed_records", inbox), "products")
-
-    def merge(draft: Draft, products: DataFrame, _: int) -> None:
-        merge_products(draft, products)
-
-    products = newest(records, "product_id")
-    return start_feed(mart, DIM_PRODUCT.name, products, merge, interval, aggregated=True)
+    return start_feed(mart, DIM_PRODUCT.name, records, _merge_newest_products, interval)
 
 
 def _revise_history(draft: Draft, landed: DataFrame, _: int) -> None:

@@ -5,7 +5,7 @@ import pytest
 from starmill.catalog import all_jobs
 from starmill.cli import main
 from starmill.mart.model import DIM_PRODUCT
-from tests.helpers import rows_of, write_tables
+from tests.helpers import rows_of, write_table, write_tables
 from tests.shop import SHOP, SHOP_SALES, sales
 
 
@@ -48,7 +48,20 @@ def test_jobs_are_listed_and_run_by_name(spark, tables, capsys):
     assert "Bell" in capsys.readouterr().out
 
 
-def test_a_load_needs_exactly_one_source(capsys):
-    with pytest.raises(SystemExit):
-        main(["load", "somewhere"])
-    assert "--tables --database is required" in capsys.readouterr().err
+def test_feed_then_compact(mart, tables, tmp_path, capsys):
+    write_table(tmp_path / "inbox" / "1.parquet", "order_headers", SHOP["order_headers"])
+    main(["feed", mart.root, str(tmp_path / "inbox"), "--tables", tables])
+    main(["compact", mart.root, "fact_reseller_sales", "--partitions", "2012"])
+    assert sales(mart.latest()) == SHOP_SALES
+    main(["unused", mart.root, "--keep", "1"])
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert "fact_reseller_sales" in folder
+
+
+@pytest.mark.parametrize(
+    "command, complaint", [("load", "--tables --database is required"), ("check", "no mart at")]
+)
+def test_mistakes_end_with_a_message(mart, capsys, command, complaint):
+    with pytest.raises(SystemExit, match="2"):
+        main([command, mart.root])
+    assert complaint in capsys.readouterr().err

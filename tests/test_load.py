@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starmill import LoadOptions, ParquetSource, load_mart
+from starmill.datatypes import FLAG, TIME, schema_of
 from starmill.functions.dates import utc
 from starmill.mart import control
 from starmill.mart.model import (
@@ -113,7 +114,7 @@ def test_a_run_without_orders_writes_neither_dimensions_nor_facts(shop, mart, lo
 
 def test_a_failure_at_any_step_changes_only_the_control_row(shop, mart, loaded):
     source = shop(order_headers=[order(6, "2012-03-05", True, 10)])
-    for failing in ("staging", "dimensions", "facts", "publishing"):
+    for failing in ("dimensions", "facts", "publishing"):
 
         def fail(step, failing=failing):
             if step == failing:
@@ -158,6 +159,23 @@ def test_backfill_adds_and_removes_orders_within_its_period_only(shop, mart, loa
     assert sales(release) == sorted([LATE_SALE, *(sale for sale in SHOP_SALES if sale[1] != 2)])
 
 
+def test_an_extract_of_ones_own_binds_the_cutoff_and_is_normalised(shop, tmp_path):
+    query = """
+        SELECT order_date, customer_id - 10 AS is_trade, store_id
+        FROM {order_headers} JOIN {customer_accounts} USING (customer_id)
+        WHERE order_date >= :cutoff ORDER BY order_date
+    """
+    folder, types = tmp_path / "own", schema_of(order_date=TIME, is_trade=FLAG)
+    assert handover.write_own_extract(shop(), query, str(folder), at("2012-01-15"), types) == 3
+    (file,) = folder.glob("*.csv")
+    assert file.read_text().splitlines() == [
+        "order_date,is_trade,store_id",
+        "2012-01-15 00:00:00,f,\\N",
+        "2012-03-01 00:00:00,t,7",
+        "2012-03-02 08:30:00,t,7",
+    ]
+
+
 def test_a_load_in_two_halves_gives_the_same_mart(spark, shop, loaded, tmp_path):
     folder = str(tmp_path / "extracts")
     assert handover.write_extracts(shop(), folder, START) == loaded.extracted

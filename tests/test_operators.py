@@ -18,7 +18,7 @@ from starmill.operators.dedupe import keep_first, nulls_last
 from starmill.operators.itemsets import frequent_sets
 from starmill.operators.keys import KeyColumn, profile_keys, screen_keys
 from starmill.operators.merge import count_differences, insert_missing, net_changes, upsert
-from starmill.operators.ordering import number_rows, with_standings
+from starmill.operators.ordering import number_rows, with_standings, with_unique_numbers
 from starmill.operators.similarity import one_edit_pairs
 from tests.helpers import at, frame, in_order, rows_of, settings
 
@@ -162,6 +162,14 @@ def test_number_rows_is_gapless_across_tasks(spark, rng):
     assert rows_of(numbered) == expected
 
 
+def test_unique_numbers_stay_small_with_uneven_tasks(spark):
+    rows = spark.range(0, 50_000, numPartitions=2).union(spark.range(0, 300, numPartitions=40))
+    numbers = [number for (number,) in rows_of(with_unique_numbers(rows, "n", after=100), "n")]
+    assert len(set(numbers)) == 50_300
+    assert numbers[0] == 101
+    assert numbers[-1] < 2**22
+
+
 def test_standings_span_tasks(spark, rng):
     tied = Counter((skewed(rng, 6), rng.randrange(200)) for _ in range(900))
 
