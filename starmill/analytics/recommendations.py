@@ -62,10 +62,12 @@ def _related_products(purchases: DataFrame, customers: DataFrame, products: Data
 
 def _best_sellers(customers: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """For each customer, enough of the most popular products that ``count`` of them are new."""
+    last = F.least(F.col("owned") + count, F.lit(products.count()))
+    # Every rank has its product. The outer join only keeps the exploded side from being broadcast.
     return (
         customers.withColumn("first", F.explode(F.sequence(F.lit(1), "blocks")))
-        .withColumn("rank", F.explode(F.sequence("first", F.col("owned") + count, "blocks")))
-        .join(products, "rank")
+        .withColumn("rank", F.explode(F.sequence("first", last, "blocks")))
+        .join(products, "rank", "left")
         .selectExpr("customer_id", "product_id AS candidate", "popularity AS score")
     )
 

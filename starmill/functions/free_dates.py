@@ -21,8 +21,10 @@ FIRST_SHORT_YEAR = 1969
 _CLOCK = (
     r"(?:\A|(?<=[\s,])|(?<=\d)t)(\d\d?)(?=:|\s?[ap]\.?m\b)"
     r"(?::(\d\d)(?::(\d\d)(?:[.,]\d++)?)?)?(?!\d)(?:\s?([ap])\.?m\b\.?)?"
-    r"(?:\s?(?:z|utc|gmt)\b)?(?:\s?[+-]\d\d(?::?\d\d)?\b)?"
+    r"(?:\s?(?:z|utc|gmt|bst|[wce]es?t|[ecmp][sd]t)\b)?(?:\s?[+-]\d\d(?::?\d\d)?\b)?"
 )
+# A date and a clock time without any separators, and the same with a clock that can be found.
+_COMPACT = (r"\b(\d{8})[t ]?(\d\d)(\d\d)(\d\d)(?!\d)", "$1 $2:$3:$4")
 # Weekdays, ordinal endings and linking words say nothing about the date.
 _FILLER = (
     r"\b(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?|the|of|at|on)\b"
@@ -86,8 +88,8 @@ def with_free_form_time(
     """Add the column ``name``: ``cell`` read as a time in a human spelling, or null.
 
     Understands English month names and their abbreviations, weekdays, ordinals, the usual
-    separators, two-digit years, ``YYYYMMDD`` and twelve-hour clocks. ``03.04.12`` is read month
-    first unless ``day_first`` is set; a number that can't be a month is the day either way.
+    separators, two-digit years, ``YYYYMMDD[HHMMSS]`` and twelve-hour clocks. ``03.04.12`` is read
+    month first unless ``day_first`` is set; a number that can't be a month is the day either way.
     The result never depends on today's date, so a clock time alone is null.
 
     This works on a frame because each step's result is used many times by the next one.
@@ -95,7 +97,7 @@ def with_free_form_time(
     text, parts, date = F.col("_text"), F.col("_parts"), F.col("_date")
     time = F.try_make_timestamp(_year(date[0]), _month(date[1]), date[2].cast(INT), *_clock(text))
     steps = {
-        "_text": lower_ascii(cell),
+        "_text": F.regexp_replace(lower_ascii(cell), *_COMPACT),
         "_parts": _date_parts(text),
         "_date": _year_month_day(parts, day_first),
         name: plausible_time(time),

@@ -3,7 +3,8 @@ WITH neighbours AS (
     FROM customer_sightings
 ), transitions AS (
     SELECT run_ts, unnest(['customer_name', 'email', 'city', 'state', 'country']) AS attribute,
-           unnest(tracked_before) AS earlier, unnest(tracked) AS seen, unnest(tracked_after) AS later
+           unnest(tracked_before) AS earlier, unnest(tracked) AS seen,
+           unnest(tracked_after) AS later
     FROM neighbours
 ), changes AS (
     SELECT *, [translate(regexp_replace(text, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'),

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import posixpath
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable
@@ -31,6 +32,8 @@ from starmill.operators.ordering import with_unique_numbers
 from starmill.scratch import measure, scratch_folder
 from starmill.session import configure
 
+log = logging.getLogger(__name__)
+
 _PARTITION = "part"
 
 # The lowest and the highest of some values; both null if there are none.
@@ -230,6 +233,7 @@ class Draft(Release):
             files.create_text(self.mart.spark, self.mart.release_path(self.number), text)
         except FileExistsError as error:
             raise StaleDraftError(f"Release {self.number} is already published") from error
+        log.info("%s: published release %d", self.mart.root, self.number)
         return Release(self.mart, self.number, dict(self.tables), dict(self.batches))
 
     def _rewrite(

@@ -16,6 +16,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle both sides. Spark takes exploded rows for as few as before."""
+    return rows.hint("merge")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:
@@ -28,6 +33,16 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def left_join_many(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """A left join in which one key may hold a large share of ``details``, not just of ``rows``.
+
+    Adaptive execution splits only the left side of an outer join, but either side of an inner one.
+    """
+    rows = rows.hint("rebalance")
+    unmatched = join_summary(rows, details.select(key).distinct(), key, "left_anti")
+    return union_all([rows.join(details, key), unmatched])
+
+
 def block_count(group_size: Column) -> Column:
     """The ``blocks`` that :func:`join_in_blocks` should cut a group of this size into."""
     return F.ceil(group_size / _ROWS_PER_BLOCK).cast("int")
@@ -44,4 +59,4 @@ def join_in_blocks(left: DataFrame, right: DataFrame, keys: list[str], left_id:
     blocks, on = F.col("blocks"), [*keys, "blocks", "_block"]
     cut = left.withColumn("_block", F.pmod(F.hash(left_id), blocks))
     copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return cut.repartition(tasks, *on).join(copied, on).drop("_block")
+    return cut.repartition(tasks, *on).join(never_broadcast(copied), on).drop("_block")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.scratch import materialize, materialize_measured
@@ -23,16 +23,11 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Lead each node two steps toward the front of a random order of the nodes."""
-
-    def rank(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
-
-    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    best = neighbours.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("best"))
-    leader = F.when(rank("best") < rank("node"), F.col("best")).otherwise(F.col("node"))
-    leaders = materialize(best.select("node", leader.alias("leader")))
-    return materialize(_relabel(leaders, "leader", leaders))
+    """Each node's leader: of the nodes within two steps, the first in a random order."""
+    first = F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("leader")
+    nearby = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
+    within_one_step = materialize(nearby.groupBy("node").agg(first))
+    return materialize(_relabel(nearby, "near", within_one_step).groupBy("node").agg(first))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
         return F.when(size < float("inf"), size >= 1)
     if isinstance(target, T.TimestampType):
         return whole_seconds(value.try_cast(target))
-    return value.try_cast(target)
+    return value if source == target else value.try_cast(target)
 
 
 def normalize(rows: DataFrame, schema: T.StructType) -> DataFrame:

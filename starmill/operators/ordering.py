@@ -52,7 +52,7 @@ def number_rows(
     ranged = materialize(rows.orderBy(*order).withColumns(places))
     sizes = dict(ranged.groupBy("_range").count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = F.lit(list(accumulate(in_order, initial=after + 1)))
+    starts = F.expr(f"array({', '.join(map(str, accumulate(in_order, initial=after + 1)))})")
     number = starts[F.col("_range")] + F.col("_position")
     return ranged.withColumn(name, number).drop("_range", "_position")
 

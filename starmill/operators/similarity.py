@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.combine import block_count, join_in_blocks, union_all
+from starmill.operators.combine import block_count, join_in_blocks, never_broadcast, union_all
 from starmill.scratch import materialize
 
 
@@ -23,7 +23,7 @@ def _patterns(spellings: DataFrame, within: Sequence[str], text: str, width: int
 def _links(spellings: DataFrame, within: Sequence[str], text: str) -> DataFrame:
     """Each two spellings that share a pattern, once, and each repeated one with itself."""
     covered = _patterns(spellings, within, text, width=1)
-    others = covered.selectExpr("pattern", "spelling AS other_spelling")
+    others = never_broadcast(covered.selectExpr("pattern", "spelling AS other_spelling"))
     substituted = covered.join(others, "pattern").where("spelling < other_spelling")
     shortened = _patterns(spellings, within, text, width=0).join(others, "pattern")
     repeated = spellings.where("copies > 1").withColumn("other_spelling", F.col("spelling"))

@@ -15,7 +15,7 @@ from starmill.mart.store import Mart, Release
 from starmill.parallel import run_together
 from starmill.plans import extracts
 from starmill.plans.facts import fact_rows, with_surrogate
-from starmill.plans.load import WHOLE_MART, LoadOptions, load_orders, prepare_batch
+from starmill.plans.load import WHOLE_MART, LoadOptions, load_facts, prepare_batch
 from starmill.scratch import materialize, scratch_scope
 from starmill.sources.tables import Source
 
@@ -33,7 +33,8 @@ def apply_revisions(
     the facts altogether.
     """
     draft = mart.draft()
-    load_orders(draft, source, headers, run_ts, options)
+    batch, _ = prepare_batch(draft, source, headers, run_ts, options)
+    load_facts(draft, batch, run_ts, options.channels)
     return publish_checked(draft, members_kept=True)
 
 

@@ -11,10 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.combine import join_summary, union_all
+from starmill.operators.combine import join_summary, left_join_many, union_all
 from starmill.operators.dedupe import nulls_last
+from starmill.operators.keys import largest_group
 from starmill.operators.normalize import normalize
 from starmill.parallel import run_together
+from starmill.scratch import materialize
 from starmill.sources.csv_files import write_csv
 from starmill.sources.schemas import CUSTOMERS, EXTRACTS, HEADERS, ITEMS
 from starmill.sources.tables import Source
@@ -22,6 +24,9 @@ from starmill.sources.tables import Source
 NAME = ("first_name", "last_name")
 PLACE = ("city", "state", "country")
 
+# A person with more e-mails and addresses than this calls for slower joins that can be split.
+DETAILS_PER_TASK = 200_000
+
 # The ids break ties, so that a busy day or a huge order spreads over several files.
 _EXPORT_ORDER = {
     "headers": ("order_date", "order_id"),
@@ -105,19 +110,22 @@ def _places(source: Source) -> DataFrame:
     return addresses.join(states, "state_id", "left").select("person_id", *PLACE)
 
 
-def _buyers(source: Source, orders: DataFrame, people: DataFrame) -> DataFrame:
-    accounts = _mentioned(source.table("customer_accounts"), orders, "customer_id")
-    return join_summary(accounts, people, "person_id", "left").select(*CUSTOMERS.names)
+def _accounts(source: Source, orders: DataFrame) -> DataFrame:
+    return _mentioned(source.table("customer_accounts"), orders, "customer_id")
 
 
 def customers(source: Source, orders: DataFrame) -> DataFrame:
     """The accounts behind ``orders``, with every distinct pairing of their e-mails and places."""
-    people = (
-        source.table("persons")
-        .join(_emails(source).distinct(), "person_id", "left")
-        .join(_places(source).distinct(), "person_id", "left")
-    )
-    return _buyers(source, orders, people)
+    key, accounts, persons = "person_id", _accounts(source, orders), source.table("persons")
+    emails, places = _emails(source).distinct(), _places(source).distinct()
+    details = union_all(map(source.table, ("person_emails", "person_addresses")))
+    if largest_group(details, key) > DETAILS_PER_TASK:
+        people = materialize(left_join_many(left_join_many(persons, emails, key), places, key))
+        rows = left_join_many(accounts, people, key)
+    else:
+        people = persons.join(emails, key, "left").join(places, key, "left")
+        rows = join_summary(accounts, people, key, "left")
+    return rows.select(*CUSTOMERS.names)
 
 
 def customer_profiles(source: Source, orders: DataFrame) -> DataFrame:
@@ -138,7 +146,8 @@ def customer_profiles(source: Source, orders: DataFrame) -> DataFrame:
         .where(F.isnotnull("name"))
         .select("person_id", "name.*", "email", "place.*")
     )
-    return _buyers(source, orders, people)
+    buyers = join_summary(_accounts(source, orders), people, "person_id", "left")
+    return buyers.select(*CUSTOMERS.names)
 
 
 def products(source: Source, items: DataFrame) -> DataFrame:

@@ -85,5 +85,5 @@ def load_extracts(
         }
         merged = run_together(mart.spark, merges)
         loaded = load_facts(draft, batch, run_ts)
-        release = finish_run(draft, process, batch, batch.counts, loaded)
-    return LoadReport(release, batch.counts, merged, loaded, folder)
+        finish_run(draft, process, batch, batch.counts, loaded)
+        return LoadReport(draft.publish(), batch.counts, merged, loaded, folder)

@@ -117,18 +117,10 @@ def load_facts(
     )
 
 
-def load_orders(
-    draft: Draft, source: Source, headers: DataFrame, run_ts: datetime, options: LoadOptions
-) -> dict[str, int]:
-    """Take ``headers`` and their source lines through staging, the dimensions and the facts."""
-    batch, _ = prepare_batch(draft, source, headers, run_ts, options)
-    return load_facts(draft, batch, run_ts, options.channels)
-
-
 def finish_run(
     draft: Draft, process: str, batch: Batch, extracted: dict[str, int], loaded: dict[str, int]
-) -> Release:
-    """Check the draft's keys and publish it together with its OK control row."""
+) -> None:
+    """Make the draft ready to publish: check its keys and give it an OK control row."""
     outcome = batch.orders.latest_date, sum(extracted.values()), sum(loaded.values())
     run_together(
         draft.mart.spark,
@@ -137,9 +129,7 @@ def finish_run(
             "control": partial(control.record_success, draft, process, *outcome),
         },
     )
-    release = draft.publish()
-    log.info("%s: extracted %s, loaded %s, release %d", process, extracted, loaded, release.number)
-    return release
+    log.info("%s: extracted %s, loaded %s", process, extracted, loaded)
 
 
 def _log_step(step: str) -> None:
@@ -187,5 +177,5 @@ def load_mart(
         extracted, loaded = done.get("export", batch.counts), done["facts"]
 
         before_step("publishing")
-        release = finish_run(draft, options.process, batch, extracted, loaded)
-    return LoadReport(release, extracted, merged, loaded, folder)
+        finish_run(draft, options.process, batch, extracted, loaded)
+        return LoadReport(draft.publish(), extracted, merged, loaded, folder)

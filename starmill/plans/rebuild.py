@@ -86,5 +86,5 @@ def load_landed(
         batch, merged = done["batch"], done["merged"]
         merged[DIM_DATE.name] = dimensions.merge_dates(draft, batch.orders.rows)
         loaded = load_facts(draft, batch, run_ts)
-        release = finish_run(draft, process, batch, batch.counts, loaded)
-    return LoadReport(release, batch.counts, merged, loaded)
+        finish_run(draft, process, batch, batch.counts, loaded)
+        return LoadReport(draft.publish(), batch.counts, merged, loaded)

@@ -1,7 +1,8 @@
 WITH pairs AS (
     SELECT l.order_id, o.sales_order_id IS NOT NULL AS is_listed,
            concat_ws(',',
-               if(l.order_date IS DISTINCT FROM date_trunc('second', o.order_date), 'order_date', NULL),
+               if(l.order_date IS DISTINCT FROM date_trunc('second', o.order_date),
+                  'order_date', NULL),
                if(l.online_order IS DISTINCT FROM o.online_order_flag, 'online_order', NULL),
                if(l.customer_id IS DISTINCT FROM o.customer_id, 'customer_id', NULL),
                if(nullif(l.store_id, 0) IS DISTINCT FROM o.store_id, 'store_id', NULL),

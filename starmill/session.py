@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     # Split the partitions of a hot join key even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Unlike the default encoding, this one has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, which reading many text cells at once would make.
@@ -28,10 +29,25 @@ STARTUP_SETTINGS = {
 }
 
 
+def _task_sizes(spark: SparkSession) -> dict[str, str]:
+    """The size of the pieces that hot keys, and with them the files of a fact, are split into.
+
+    A hot key's rows compress so well that Spark's defaults leave tens of millions of them to one
+    task. The number of shuffle partitions tells how much data the session is meant for: a small
+    one gets small pieces to keep its cores busy, a large one large pieces to keep files few.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = f"{min(max(partitions // 16, 8), 256)}m"
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+    }
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session. The time zone becomes UTC, which all stored times are in."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in PREFERRED_SETTINGS.items():
+    for name, value in (PREFERRED_SETTINGS | _task_sizes(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

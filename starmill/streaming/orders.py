@@ -11,18 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 from starmill.datatypes import BIGINT, DATE, INT, MONEY_TOTAL, TEXT, schema_of
 from starmill.functions.dates import date_key
 from starmill.functions.money import sum_count, sum_money
-from starmill.mart.constraints import enforce
-from starmill.mart.model import Table
+from starmill.mart.control import recording_failure
+from starmill.mart.model import MART_TABLES, Table
 from starmill.mart.store import Draft, Mart
 from starmill.operators.combine import union_all
 from starmill.plans import extracts
 from starmill.plans.facts import by_channel
-from starmill.plans.load import WHOLE_MART, LoadOptions, load_orders
+from starmill.plans.load import WHOLE_MART, LoadOptions, finish_run, load_facts, prepare_batch
 from starmill.plans.summaries import add_to_summary
 from starmill.scratch import materialize
 from starmill.sources.tables import HISTORY_START, Source
 from starmill.streaming.feeds import read_inbox, start_feed
 
+FACT_FEED = "sales_feed"
+
 DAILY_SALES = Table(
     "daily_sales",
     schema_of(
@@ -59,17 +61,21 @@ def start_fact_feed(
 ) -> StreamingQuery:
     """Load arriving order headers into the dimensions and then into both facts.
 
-    Lines, customers and products come from ``source``, as they stand when a batch is loaded.
+    Lines, customers and products come from ``source``, as they stand when a batch is loaded. The
+    control row ``FACT_FEED`` tells how the last batch went.
     """
 
-    def load(draft: Draft, headers: DataFrame, _: int) -> None:
-        current = source.reopened().with_tables(order_headers=headers).dated(cutoff)
-        now = datetime.now(timezone.utc)
-        load_orders(draft, current, extracts.order_headers(current), now, options)
-        enforce(draft, members_kept=True)
-
-    headers = read_inbox(mart.spark, "order_headers", inbox)
-    return start_feed(mart, "sales_facts", headers, load, interval)
+    def load(draft: Draft, arrived: DataFrame, _: int) -> None:
+        with recording_failure(mart, FACT_FEED):
+            current = source.reopened().with_tables(order_headers=arrived).dated(cutoff)
+            headers, now = extracts.order_headers(current), datetime.now(timezone.utc)
+            batch, _ = prepare_batch(draft, current, headers, now, options)
+            loaded = load_facts(draft, batch, now, options.channels)
+            finish_run(draft, FACT_FEED, batch, batch.counts, loaded)
+
+    mart.create_missing(MART_TABLES)
+    orders = read_inbox(mart.spark, "order_headers", inbox)
+    return start_feed(mart, FACT_FEED, orders, load, interval)
 
 
 def start_daily_sales_feed(

@@ -1,8 +1,8 @@
 """Small input tables full of odd rows. All names, addresses and broken records are made up.
 
 They keep only the promises that the real tables make: ids that are never null and never repeated.
-Everything else may be null, dangling, extreme or awkward, and a third of most references go to
-one hot key.
+Everything else may be null, dangling, extreme or awkward, and a third of most foreign keys
+point to one hot id.
 """
 
 import random

@@ -14,8 +14,9 @@ from starmill.functions import cells
 from starmill.functions.dates import calendar_columns
 from starmill.functions.free_dates import with_free_form_time
 from starmill.functions.text import full_name
+from starmill.jobs.cleaning import normalize_free_form_dates
 from starmill.operators.normalize import as_text, normalize, zero_fill
-from tests.helpers import at, frame, rows_of
+from tests.helpers import at, frame, rows_of, write_tables
 
 # Made-up cells that no reader may understand, or fail on.
 JUNK = (
@@ -166,6 +167,28 @@ def test_free_form_dates(spark, day_first, dotted):
     assert rows_of(parsed.repartition(2).where("year(time) < 2000"), "cell") == [("25.12.99",)]
 
 
+def test_landed_dates_come_back_from_any_spelling(spark, tmp_path):
+    rng = random.Random(4)
+    spellings = {
+        "%Y-%m-%d %H:%M": "standard",
+        "%d %b %Y %H:%M": "free_form",
+        "%A, %B %d, %Y at %I:%M %p": "free_form",
+        "%m.%d.%y %H:%M:%S": "free_form",
+        "%Y%m%dT%H:%M": "free_form",
+        "%Y%m%dT%H%M%S": "free_form",
+        "%Y%m%d%H%M%S": "free_form",
+        "%I:%M%p %d-%b-%y": "free_form",
+        "%a, %d %b %Y %H:%M:%S +0200": "free_form",
+        "%a %b %d %H:%M:%S CET %Y": "free_form",
+    }
+    times = [at("1970-01-01") + timedelta(minutes=rng.randrange(50_000_000)) for _ in range(50)]
+    cases = [(f"{time:{form}}", time, way) for form, way in spellings.items() for time in times]
+    cases += [(None, None, "missing"), (" \\N", None, "missing"), ("soon", None, "unreadable")]
+    rows = [{"row_id": row_id, "order_date": case[0]} for row_id, case in enumerate(cases)]
+    dates = normalize_free_form_dates(spark, write_tables(tmp_path, landed_headers=rows * 2))
+    assert [row[2:] for row in rows_of(dates.where("column_name = 'order_date'"))] == cases
+
+
 def test_normalize_accepts_typed_columns_and_skips_absent_ones(spark):
     rows = frame(
         spark,

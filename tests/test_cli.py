@@ -54,7 +54,8 @@ def test_feed_then_compact(mart, tables, tmp_path, capsys):
     main(["compact", mart.root, "fact_reseller_sales", "--partitions", "2012"])
     assert sales(mart.latest()) == SHOP_SALES
     main(["unused", mart.root, "--keep", "1"])
-    (folder,) = capsys.readouterr().out.splitlines()
+    published, folder = capsys.readouterr().out.splitlines()
+    assert published == f"Release {mart.latest().number}"
     assert "fact_reseller_sales" in folder
 
 

@@ -46,6 +46,26 @@ def test_the_forecast_beats_the_mean_of_the_past(spark, folders):
     assert error <= 0.8 * sum((mean[key[0]] - actual[key]) ** 2 for key in forecast)
 
 
+def test_the_forecast_learns_a_weekly_rhythm_despite_odd_rows(spark, tmp_path):
+    days = [at("2010-01-01") + timedelta(number) for number in range(1369)]
+    placed = [*(day for day in days for _ in range(4 if day.weekday() == 5 else 1)), None]
+    data_dir = write_tables(
+        tmp_path,
+        order_headers=list(enumerate(placed)),
+        order_details=[
+            (4 * order + number, order, product)
+            for order in range(len(placed))
+            for number, product in enumerate((1, 1, 404, None))
+        ],
+        products=[(1, None, None, 20)],
+        code_lists=[(20, "subcategory", None, 30)],
+    )
+    forecast = rows_of(demand_forecast(spark, data_dir))
+    assert len(forecast) == 92
+    for category, day, orders in forecast:
+        assert (category, orders) == (30, pytest.approx(4 if day.weekday() == 5 else 1, rel=0.1))
+
+
 def test_repeat_purchases_are_ranked_well_and_calibrated(spark, folders):
     scored = repeat_purchase_model(spark, folders["large"]).toArrow().to_pandas()
     returned, others = scored.ordered_again.sum(), (~scored.ordered_again).sum()
@@ -55,8 +75,9 @@ def test_repeat_purchases_are_ranked_well_and_calibrated(spark, folders):
     assert scored.probability.mean() == pytest.approx(scored.ordered_again.mean(), abs=0.1)
 
 
-def test_segments_are_tight_and_all_used(spark, folders):
-    rows = np.array(rows_of(customer_segments(spark, folders["large"])), dtype=float)
+@pytest.mark.parametrize("tables", ["large", "odd"])
+def test_segments_are_tight_and_all_used(spark, folders, tables):
+    rows = np.array(rows_of(customer_segments(spark, folders[tables])), dtype=float)
     points, segment = np.log1p(rows[:, 1:4].clip(0)), rows[:, 4].astype(int)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segment) == set(range(5))

@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.operators.combine import join_summary
+from starmill.analytics.identity import customer_near_duplicates
+from starmill.operators.combine import join_summary, left_join_many
 from starmill.operators.dedupe import keep_first
 from starmill.plans import extracts
 from starmill.reports.products import top_products
+from starmill.session import configure
 from starmill.sources.tables import HISTORY_START, ParquetSource
-from tests.helpers import plan_of, settings
+from tests.helpers import plan_of, rows_of, settings
 
 # Makes a few thousand rows count as a large table.
 AS_IF_LARGE = {
@@ -43,6 +45,20 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, hot_rows):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, hot_rows):
+    with settings(spark, AS_IF_LARGE):
+        joined = left_join_many(spark.range(30_000).toDF("key"), hot_rows, "key")
+        assert len(joined.collect()) == 30_000 + 9_999
+    assert "skew=true" in plan_of(joined)
+
+
+def test_both_plans_of_the_customer_extract_agree(spark, folders, monkeypatch):
+    source = ParquetSource(spark, folders["odd"]).dated(HISTORY_START)
+    plain = rows_of(extracts.customers(source, extracts.source_orders(source)))
+    monkeypatch.setattr(extracts, "DETAILS_PER_TASK", 1)
+    assert rows_of(extracts.customers(source, extracts.source_orders(source))) == plain
+
+
 def test_a_hot_key_is_reduced_before_the_shuffle(hot_rows):
     _, before_shuffle = plan_of(keep_first(hot_rows, ["key"], "value")).split("Exchange")
     assert "partial_min_by" in before_shuffle
@@ -52,6 +68,22 @@ def test_top_lists_are_cut_before_the_shuffle(spark, folders):
     assert re.search("WindowGroupLimit .* Partial", plan_of(top_products(spark, folders["sample"])))
 
 
+def test_exploded_name_patterns_are_never_broadcast(spark, folders):
+    plan = plan_of(customer_near_duplicates(spark, folders["odd"]))
+    assert re.findall(r"(\w+Join) \[pattern#", plan) == ["SortMergeJoin"] * 2
+
+
+def test_tuning_follows_the_size_of_the_session_and_yields_to_the_caller(spark):
+    size, factor = "advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionFactor"
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", "20000")
+    large.conf.set(f"spark.sql.adaptive.{factor}", "7")
+    configure(large)
+    assert spark.conf.get(f"spark.sql.adaptive.{size}") == "8m"
+    assert large.conf.get(f"spark.sql.adaptive.{size}") == "256m"
+    assert large.conf.get(f"spark.sql.adaptive.{factor}") == "7"
+
+
 def test_nothing_is_broadcast_regardless_of_its_size(spark, folders):
     source = ParquetSource(spark, folders["sample"]).dated(HISTORY_START)
     with settings(spark, AS_IF_LARGE):

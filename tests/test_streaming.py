@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmill import Mart, ParquetSource
-from starmill.mart.model import DIM_PRODUCT
+from starmill.mart.model import CONTROL_LOADS, DIM_PRODUCT
 from starmill.streaming import landed, orders
 from tests.helpers import at, rows_of, write_table, write_tables
 from tests.shop import SHOP, SHOP_SALES, line, order, sales
@@ -43,6 +43,8 @@ def test_fact_feed_loads_each_order_once(source, deliver):
     deliver(feed, order_headers=headers[2:])
     release = deliver(feed, order_headers=headers[:3])
     assert sales(release) == SHOP_SALES
+    status = rows_of(release.read(CONTROL_LOADS), "process_name", "last_message")
+    assert status == [(orders.FACT_FEED, "Loaded 5 rows")]
     assert deliver(feed, order_headers=[]).number == release.number
 
 
