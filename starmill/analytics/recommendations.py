@@ -48,12 +48,13 @@ def _related_products(purchases: DataFrame, customers: DataFrame, products: Data
         purchases.join(customers, "customer_id")
         .withColumn("next", F.collect_list("product_id").over(in_time.rowsBetween(1, _REACH)))
         .selectExpr("product_id AS one", "explode(next) AS other")
-        .selectExpr("stack(2, one, other, other, one) AS (product_id, candidate)")
+        .selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
     )
     return (
-        neighbours.groupBy("product_id", "candidate")
+        neighbours.groupBy("low", "high")
         .count()
         .where(F.col("count") >= _MIN_BUYERS)
+        .selectExpr("stack(2, low, high, high, low) AS (product_id, candidate)", "count")
         .join(products, "product_id")
         .selectExpr("product_id", "candidate", f"count / (buyers + {_PRIOR_BUYERS}) AS score")
         .where(F.col("score") >= _MIN_SHARE)

@@ -124,12 +124,14 @@ def _sql(args: Namespace) -> None:
 
 def _mirror(args: Namespace) -> None:
     """Bring a database's copy of the mart up to the latest release."""
-    mirror.mirror_to_database(_existing_mart(args), Database.from_file(args.database), args.schema)
+    database = Database.from_file(args.database)
+    mirror.mirror_to_database(_existing_mart(args), database, args.schema, args.holds)
 
 
 def _adopt(args: Namespace) -> None:
     """Fill an empty mart from one in a database, keeping its keys and history."""
-    mirror.adopt_from_database(_mart(args), Database.from_file(args.database), args.schema)
+    database = Database.from_file(args.database)
+    print("Release", mirror.adopt_from_database(_mart(args), database, args.schema).number)
 
 
 def _restore(args: Namespace) -> None:
@@ -229,7 +231,9 @@ def build_parser() -> ArgumentParser:
     add("status", _status, _add_mart)
     add("check", _check, _add_mart)
     add("sql", _sql, _add_mart, _add_out).add_argument("query")
-    add("mirror", _mirror, _add_mart, _add_target)
+    add("mirror", _mirror, _add_mart, _add_target).add_argument(
+        "--holds", type=int, metavar="RELEASE", help="after adopt, the release that it printed"
+    )
     add("adopt", _adopt, _add_mart, _add_target)
     add("restore", _restore, _add_mart).add_argument("release", type=int)
 

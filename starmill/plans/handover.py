@@ -51,8 +51,8 @@ def write_own_extract(
 ) -> int:
     """Export the result of a Spark SQL query in the hand-over format; returns its row count.
 
-    The query names input tables in braces, as in ``FROM {order_headers}``, and may use the
-    parameter ``:cutoff``. The columns named in ``types`` are normalised to those types first.
+    The query names input tables in braces, as in ``FROM {order_headers}``, doubles any other
+    braces, and may use the parameter ``:cutoff``. The columns in ``types`` are normalised first.
     """
     source = source.reopened()
     tables = {name: source.table(name) for _, name, _, _ in Formatter().parse(query) if name}

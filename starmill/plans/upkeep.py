@@ -25,7 +25,8 @@ def restore(mart: Mart, number: int) -> Release:
 def compact(mart: Mart, table: Table, partitions: Iterable[object] | None = None) -> Release:
     """Rewrite the table, or some partition values, that many small runs left in many files."""
     draft, partitions = mart.draft(), None if partitions is None else list(partitions)
-    draft.overwrite(table, draft.read(table, partitions).hint("rebalance"), partitions)
+    rows = draft.read(table, partitions)
+    draft.overwrite(table, rows if table.cluster else rows.hint("rebalance"), partitions)
     return draft.publish()
 
 
