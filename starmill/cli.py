@@ -90,6 +90,11 @@ def _extract(args: Namespace) -> None:
         handover.write_extracts(_source(args), args.folder, args.cutoff)
 
 
+def _copy_source(args: Namespace) -> None:
+    """Copy the source into flat Parquet tables, to run the ready-made jobs on."""
+    handover.copy_source(_source(args), args.folder)
+
+
 def _load_csv(args: Namespace) -> None:
     """Load a folder of CSV extracts."""
     handover.load_extracts(args.folder, _mart(args), args.run_time)
@@ -139,6 +144,11 @@ def _restore(args: Namespace) -> None:
     print("Release", upkeep.restore(_existing_mart(args), args.release).number)
 
 
+def _clear_watermark(args: Namespace) -> None:
+    """Forget the watermark, so that the next load takes all orders and sets it anew."""
+    control.clear_watermark(_existing_mart(args))
+
+
 def _compact(args: Namespace) -> None:
     """Rewrite a table into fewer, larger files."""
     release = upkeep.compact(_existing_mart(args), _STAR_TABLES[args.table], args.partitions)
@@ -179,7 +189,7 @@ def _add_run_time(command: ArgumentParser) -> None:
 
 
 def _add_folder(command: ArgumentParser) -> None:
-    command.add_argument("folder", help="the folder of the extracts")
+    command.add_argument("folder", help="where the files are written or read")
 
 
 def _add_target(command: ArgumentParser) -> None:
@@ -226,6 +236,7 @@ def build_parser() -> ArgumentParser:
     extract.add_argument("--cutoff", type=utc, default=HISTORY_START, help="the first order date")
     extract.add_argument("--query", help="Spark SQL with tables in {braces}; may use :cutoff")
 
+    add("copy-source", _copy_source, _add_folder, _add_source)
     add("load-csv", _load_csv, _add_mart, _add_folder, _add_run_time)
     add("load-landed", _load_landed, _add_mart, _add_folder, _add_run_time)
     add("status", _status, _add_mart)
@@ -235,6 +246,7 @@ def build_parser() -> ArgumentParser:
         "--holds", type=int, metavar="RELEASE", help="after adopt, the release that it printed"
     )
     add("adopt", _adopt, _add_mart, _add_target)
+    add("clear-watermark", _clear_watermark, _add_mart)
     add("restore", _restore, _add_mart).add_argument("release", type=int)
 
     compact = add("compact", _compact, _add_mart)

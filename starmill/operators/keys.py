@@ -1,4 +1,4 @@
-"""Measure null, repeated and dangling values in key columns.
+"""Measure null, repeated and dangling values in integer key columns.
 
 Children and parents meet in one aggregation instead of a join per key, so any number of keys
 takes one scan of each frame and two shuffles, and a hot value is counted where it is read.
@@ -39,10 +39,10 @@ def _tagged_values(keys: Sequence[KeyColumn]) -> DataFrame:
             (key.parent, key.parent_column, False),
         ):
             if frame is not None:
-                tagged = f"struct({index} AS index, `{column}` AS value, {is_child} AS is_child)"
-                reads.setdefault(frame, []).append(tagged)
+                reads.setdefault(frame, []).append(f"{index}, bigint(`{column}`), {is_child}")
     return union_all(
-        frame.selectExpr(f"inline(array({', '.join(values)}))") for frame, values in reads.items()
+        frame.selectExpr(f"stack({len(values)}, {', '.join(values)}) AS (index, value, is_child)")
+        for frame, values in reads.items()
     )
 
 
@@ -64,7 +64,7 @@ def _per_key(keys: Sequence[KeyColumn], groups: DataFrame, **totals: Column) ->
 
 
 def profile_keys(keys: Sequence[KeyColumn]) -> DataFrame:
-    """One row per key. The columns must have compatible types.
+    """One row of counts per key.
 
     ``row_count`` counts all rows, ``null_rows`` those without a value, ``surplus_rows`` those
     beyond the first of each value, ``orphan_rows`` those whose value the parent lacks, and
@@ -89,7 +89,7 @@ def profile_keys(keys: Sequence[KeyColumn]) -> DataFrame:
 
 
 def screen_keys(keys: Sequence[KeyColumn]) -> DataFrame:
-    """Just ``null_rows``, ``surplus_rows`` and ``orphan_keys`` of integer keys, equally exact.
+    """Just ``null_rows``, ``surplus_rows`` and ``orphan_keys``, equally exact but cheaper.
 
     Each 64 neighbouring values share one bit mask. Generated keys come in long unbroken runs, so
     this aggregates and shuffles up to 64 times fewer groups than :func:`profile_keys`.

@@ -1,4 +1,4 @@
-"""The load in two halves, for a source and a mart that no single cluster reaches.
+"""Hand the source over as files, for when no single cluster reaches both it and the mart.
 
 One side writes the six extracts as CSV; the other loads the mart from those files alone.
 """
@@ -32,7 +32,7 @@ from starmill.plans.load import LoadReport, finish_run, load_facts
 from starmill.plans.staging import stage_items, stage_orders
 from starmill.scratch import materialize, scratch_scope
 from starmill.sources.csv_files import read_csv, write_csv
-from starmill.sources.schemas import EXTRACTS
+from starmill.sources.schemas import EXTRACTS, ORDER_ENTRY_TABLES
 from starmill.sources.tables import Source
 
 
@@ -60,6 +60,14 @@ def write_own_extract(
     return write_csv(normalize(rows, types or StructType()), folder)
 
 
+@scratch_scope()
+def copy_source(source: Source, folder: str) -> None:
+    """Write the order-entry tables as flat Parquet tables, which the ready-made jobs read."""
+    source = source.reopened()
+    for name in ORDER_ENTRY_TABLES:
+        source.table(name).write.parquet(f"{folder}/{name}.parquet")
+
+
 def load_extracts(
     folder: str, mart: Mart, run_ts: datetime, process: str = control.SALES_PROCESS
 ) -> LoadReport:

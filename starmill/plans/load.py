@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starmill.functions.dates import utc
 from starmill.mart import control
 from starmill.mart.constraints import enforce
 from starmill.mart.model import (
@@ -36,6 +37,9 @@ from starmill.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
+# An order dated this long after the run is probably a typing error.
+_POSTDATED = timedelta(days=31)
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -165,6 +169,8 @@ def load_mart(
         before_step("dimensions")
         headers = extracts.order_headers(source)
         batch, merged = prepare_batch(draft, source, headers, run_ts, options)
+        if (latest := batch.orders.latest_date) and latest > utc(run_ts) + _POSTDATED:
+            log.warning("An order is dated %s. Later runs will skip all orders before it.", latest)
 
         before_step("facts")
         steps = {"facts": partial(load_facts, draft, batch, run_ts, options.channels)}

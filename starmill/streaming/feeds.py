@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmill import files
 from starmill.mart.store import Draft, Mart
 from starmill.scratch import scratch_scope
 from starmill.sources.schemas import INPUT_TABLES
@@ -38,6 +39,10 @@ def start_feed(
     any margin, so Spark's state store could never evict anything, and using it would turn off the
     adaptive execution that splits hot keys.
     """
+    checkpoint = mart.path("checkpoints", name)
+    if name in mart.latest().batches and not files.exists(mart.spark, checkpoint):
+        # Batch numbers would start from 0 again, and new rows be skipped as already applied.
+        raise FileNotFoundError(f"The feed {name} has lost its checkpoint {checkpoint}")
 
     @scratch_scope()
     def deliver(batch: DataFrame, number: int) -> None:
@@ -46,7 +51,7 @@ def start_feed(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(deliver)
-        .option("checkpointLocation", mart.path("checkpoints", name))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

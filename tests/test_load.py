@@ -106,6 +106,13 @@ def test_an_order_that_changes_its_year_and_channel_leaves_no_stale_rows(shop, m
     assert sales(load_mart(moved, mart, TUESDAY).release) == sorted([*SHOP_SALES[2:], *new_rows])
 
 
+def test_a_postdated_order_is_warned_of_and_the_watermark_can_be_cleared(shop, mart, caplog):
+    load_mart(shop(order_headers=[order(1, "2031-05-01", True, 10)]), mart, MONDAY)
+    assert "An order is dated 2031-05-01" in caplog.text
+    control.clear_watermark(mart)
+    assert sales(load_mart(shop(), mart, TUESDAY).release) == SHOP_SALES
+
+
 def test_a_run_without_orders_writes_neither_dimensions_nor_facts(shop, mart, loaded):
     idle = load_mart(shop(), mart, TUESDAY, cutoff=TUESDAY).release
     assert all(idle.stored(table) == loaded.release.stored(table) for table in STAR)

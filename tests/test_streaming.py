@@ -68,6 +68,12 @@ def test_totals_are_exact_after_a_crash(source, deliver, monkeypatch, published)
     ]
 
 
+def test_a_feed_refuses_to_go_on_without_its_checkpoint(mart, deliver):
+    mart.apply_once(DIM_PRODUCT.name, 3, lambda draft: None)
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        deliver(landed.start_product_feed, landed_records=[])
+
+
 def test_either_half_of_an_order_may_come_first(spark, deliver):
     def matches(headers, lines):
         release = deliver(orders.start_order_match_feed, order_headers=headers, order_details=lines)
