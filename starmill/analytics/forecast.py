@@ -33,6 +33,13 @@ def daily_demand(source: Source) -> DataFrame:
     )
 
 
+def _without_spikes() -> Column:
+    """Demand, with a one-off such as a bulk import counted as an ordinary day."""
+    demand, category = F.col("demand"), Window.partitionBy("category_id")
+    good_day = F.percentile(F.when(demand > 0, demand), 0.99).over(category)
+    return F.when(demand > 2 * good_day, F.median(demand).over(category)).otherwise(demand)
+
+
 def _factor(expected: Column, season: Column) -> Column:
     """Demand over ``expected`` demand, on the category's past days in the same ``season``."""
     alike = Window.partitionBy("category_id", season)
@@ -76,6 +83,7 @@ def demand_forecast(
         union_all([demand, all_days])
         .groupBy("category_id", "day")
         .agg(F.sum("demand").alias("demand"))
+        .withColumn("demand", _without_spikes())
         .withColumns(
             {
                 "level": F.avg("demand").over(year_before),

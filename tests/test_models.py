@@ -46,9 +46,10 @@ def test_the_forecast_beats_the_mean_of_the_past(spark, folders):
     assert error <= 0.8 * sum((mean[key[0]] - actual[key]) ** 2 for key in forecast)
 
 
-def test_the_forecast_learns_a_weekly_rhythm_despite_odd_rows(spark, tmp_path):
+def test_the_forecast_learns_a_weekly_rhythm_despite_odd_rows_and_a_spike(spark, tmp_path):
     days = [at("2010-01-01") + timedelta(number) for number in range(1369)]
-    placed = [*(day for day in days for _ in range(4 if day.weekday() == 5 else 1)), None]
+    placed = [day for day in days for _ in range(4 if day.weekday() == 5 else 1)]
+    placed += [None, *[at("2012-11-20")] * 1000]
     data_dir = write_tables(
         tmp_path,
         order_headers=list(enumerate(placed)),
