@@ -39,14 +39,12 @@ class MergeCounts:
     overwritten: int = 0
     closed: int = 0
 
-    @property
-    def affected(self) -> int:
-        """All rows that the merge touched."""
-        return self.inserted + self.overwritten + self.closed
+    def __str__(self) -> str:
+        return f"inserted {self.inserted}, overwrote {self.overwritten}, closed {self.closed} rows"
 
 
 def _reported(table: Table, counts: MergeCounts) -> MergeCounts:
-    log.info("%s: merged %d rows, %s", table.name, counts.affected, counts)
+    log.info("%s: %s", table.name, counts)
     return counts
 
 
