@@ -93,11 +93,13 @@ def _frequencies(texts: DataFrame, widths: list[int], screen: Broadcast) -> Data
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *_, hashes in _sightings(batch["text"], widths, screen.value):
-                yield pa.record_batch({"shingle": hashes})
+            seen = [hashes for *_, hashes in _sightings(batch["text"], widths, screen.value)]
+            if seen:
+                shingles, counts = np.unique(np.concatenate(seen), return_counts=True)
+                yield pa.record_batch({"shingle": shingles, "count": counts})
 
-    found = texts.select("text").mapInArrow(find, "shingle long")
-    return found.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    found = texts.select("text").mapInArrow(find, "shingle long, count long")
+    return found.groupBy("shingle").agg(F.sum("count").alias("frequency"))
 
 
 def _prefixes(windows: DataFrame, frequencies: DataFrame, containment: float) -> DataFrame:
@@ -176,10 +178,10 @@ def _intervals(positions: Column) -> Column:
 
 def _hits(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
     """What the occurrences cover in each text, and the items that they come from."""
+    words_hit = F.expr("transform(collect_set((start, stop)), s -> sequence(s.start, s.stop - 1))")
     covered = (
-        occurrences.selectExpr("key", "explode(sequence(start, stop - 1)) AS position")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("position")).alias("positions"))
+        occurrences.groupBy("key")
+        .agg(F.sort_array(F.array_distinct(F.flatten(words_hit))).alias("positions"))
         .select("key", F.size("positions").cast("long"), _intervals(F.col("positions")))
         .toDF("key", "n_hit", "hits")
     )
@@ -231,7 +233,7 @@ def find_contamination(
     frequencies = store(_frequencies(texts, widths, _screen(listed, figures["rows"], screen_bits)))
     prefixes = store(_prefixes(windows, frequencies, containment))
     probes = _probes(texts, widths, _screen(prefixes, figures["rows"], screen_bits), window)
-    hits = store(_hits(store(_occurrences(probes, prefixes).distinct()), windows))
+    hits = store(_hits(store(_occurrences(probes, prefixes)), windows))
 
     length = spare_name()
     counted = docs.withColumn(length, word_count(text, ALPHANUMERIC_LOWER))
