@@ -43,7 +43,7 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Calibrated weights per view, how to combine them, and the pseudo-labels that each view got."""
+    """Calibrated weights per view, how to combine them, and each view's count of pseudo-labels."""
 
     views: dict[str, np.ndarray]
     combination: np.ndarray

@@ -1,7 +1,7 @@
 WITH usable AS (
     SELECT * FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector FROM usable
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM usable
 ), scored AS (
     SELECT query.vec_id AS query_id, other.vec_id,
         list_inner_product(query.vector, other.vector)::BIGINT AS score
