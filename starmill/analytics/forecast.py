@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import instant, utc
@@ -15,8 +16,10 @@ from starmill.sources.tables import HISTORY_START, ParquetSource, Source
 
 FORECAST_START = utc("2013-10-01")
 
-# Every factor starts as 1 with the weight of this many orders, so thin history barely moves it.
-_PRIOR_ORDERS = 5
+# Growth is measured as if each day had this many more orders, so thin history barely moves it.
+_PRIOR_ORDERS = 0.1
+# A day of the year counts half when it departs from its month by this many standard deviations.
+_NOTABLE = 3
 
 
 def daily_demand(source: Source) -> DataFrame:
@@ -33,22 +36,39 @@ def daily_demand(source: Source) -> DataFrame:
     )
 
 
-def _without_spikes() -> Column:
-    """Demand, with a one-off such as a bulk import counted as an ordinary day."""
-    demand, category = F.col("demand"), Window.partitionBy("category_id")
-    good_day = F.percentile(F.when(demand > 0, demand), 0.99).over(category)
-    return F.when(demand > 2 * good_day, F.median(demand).over(category)).otherwise(demand)
-
-
-def _factor(expected: Column, season: Column) -> Column:
-    """Demand over ``expected`` demand, on the category's past days in the same ``season``."""
-    alike = Window.partitionBy("category_id", season)
-    known = F.isnotnull("demand") & expected.isNotNull()
-
-    def total(values: Column) -> Column:
-        return F.sum(F.when(known, values).otherwise(0)).over(alike) + _PRIOR_ORDERS
-
-    return total(F.col("demand")) / total(expected)
+def _within(*groups: Column | str) -> WindowSpec:
+    return Window.partitionBy("category_id", *groups)
+
+
+def _with_forecast(series: DataFrame) -> DataFrame:
+    """Add ``forecast`` to a gapless daily ``demand``, whose ``year`` and ``week`` count from 0."""
+    day, one = F.col("day"), F.lit(1.0)
+    weekly, level, rhythm = F.col("weekly"), F.col("level"), F.col("rhythm")
+    typical_week = F.nullif(F.median(weekly).over(_within("year")), F.lit(0))
+    year_before = _within().orderBy("year").rangeBetween(-1, -1)
+    growth = (level + _PRIOR_ORDERS) / (F.max(level).over(year_before) + _PRIOR_ORDERS)
+
+    def effect(summary: Callable, ratio: Column, *season: Column) -> Column:
+        return F.coalesce(summary(ratio).over(_within(*season)), one)
+
+    last_level = F.max(F.when(F.col("year") == -1, level)).over(_within())
+    of_month = effect(F.median, F.try_divide(weekly, level), F.month(day))
+    of_day = effect(F.median, F.try_divide("demand", level * rhythm), F.month(day), F.day(day))
+    surprise = F.col("surprise")
+    trust = surprise**2 / (surprise**2 + _NOTABLE**2 * (F.col("ordinary") + 1))
+    steps = {
+        "weekly": F.avg("demand").over(_within("week")),
+        "level": F.coalesce(typical_week, F.avg("demand").over(_within("year"))),
+        "growth": F.when(F.count("demand").over(year_before) >= 365, growth),
+        "rhythm": effect(F.avg, F.try_divide("demand", weekly), F.weekday(day)),
+        "base": last_level * effect(F.median, F.col("growth")) * rhythm,
+        "ordinary": F.col("base") * of_month,
+        "surprise": F.col("base") * of_day - F.col("ordinary"),
+        "forecast": F.col("ordinary") + trust * surprise,
+    }
+    for name, value in steps.items():
+        series = series.withColumn(name, value)
+    return series
 
 
 def demand_forecast(
@@ -60,10 +80,10 @@ def demand_forecast(
 ) -> DataFrame:
     """Each category's expected orders for ``days`` days from ``start``, at most a year's worth.
 
-    The forecast is the mean of the last twelve months times two factors, learned only from the
-    days before ``start``: how the calendar month compared with the twelve months before the same
-    date in earlier years, which covers both season and growth, and how the weekday compares with
-    the average day. The model works on one row per category and day, whatever the sales volume.
+    The forecast is last year's typical week, grown as in earlier years, times the effects of the
+    weekday, the month and the day of the year, all learned from every day before ``start``. The
+    last two are medians over the earlier years, so a one-off fades and a yearly peak stays. The
+    model works on one row per category and day, whatever the sales volume.
     """
     if not 1 <= days <= 365:
         raise ValueError("days must lie between 1 and 365")
@@ -76,24 +96,11 @@ def demand_forecast(
         .withColumn("day", F.explode(calendar))
         .withColumn("demand", F.when(day < first_day, 0))
     )
-    category = Window.partitionBy("category_id")
-    years_from_start = F.floor(F.months_between(day, first_day) / 12)
-    year_before = category.orderBy(years_from_start).rangeBetween(-1, -1)
     series = (
         union_all([demand, all_days])
         .groupBy("category_id", "day")
         .agg(F.sum("demand").alias("demand"))
-        .withColumn("demand", _without_spikes())
-        .withColumns(
-            {
-                "level": F.avg("demand").over(year_before),
-                "level_days": F.count("demand").over(year_before),
-                "mean": F.avg("demand").over(category),
-            }
-        )
+        .withColumn("year", F.floor(F.months_between(day, first_day) / 12))
+        .withColumn("week", F.floor(F.datediff(day, first_day) / 7))
     )
-    whole_year_level = F.when(F.col("level_days") >= 365, F.col("level"))
-    month_factor = _factor(whole_year_level, F.month(day))
-    weekday_factor = _factor(F.col("mean"), F.weekday(day))
-    forecast = F.col("level") * month_factor * weekday_factor
-    return series.select("category_id", day, forecast.alias("forecast")).where(day >= first_day)
+    return _with_forecast(series).where(day >= first_day).select("category_id", day, "forecast")

@@ -1,4 +1,4 @@
-"""Recommend products from what other customers bought shortly before or after the same ones."""
+"""Recommend products from groups that are learned on the graph of customers and purchases."""
 
 from __future__ import annotations
 
@@ -17,59 +17,64 @@ from starmill.sources.tables import HISTORY_START, ParquetSource, Source
 
 RECOMMENDATION_DAY = utc("2013-07-01")
 
-# Two purchases of a customer are neighbours if they are at most this many places apart.
-_REACH = 10
-# One product leads to another if at least this many of its buyers, and this share of them, had
-# the two as neighbours. As shares add up to 2 * _REACH at most, few products can qualify.
-_MIN_BUYERS, _MIN_SHARE = 2, 0.1
-# Added to a product's buyers, so that a share of very few of them counts for less.
-_PRIOR_BUYERS = 2
+# How often customers and products take turns in choosing their groups.
+GROUPING_ROUNDS = 4
+# Added to a group's purchases, so that a share of very few of them counts for less.
+_PRIOR_PURCHASES = 5
 
 
-def _first_purchases(source: Source) -> DataFrame:
-    """When each internet customer first bought each listed product."""
+def _purchases(source: Source) -> DataFrame:
+    """Each listed product that each internet customer has bought."""
     lines = extracts.source_lines(source).join(internet_orders(source), "order_id")
-    return (
-        lines.groupBy("customer_id", "product_id")
-        .agg(F.min("order_date").alias("bought"))
-        .join(source.table("products"), "product_id", "left_semi")
-    )
+    pairs = lines.select("customer_id", "product_id").distinct()
+    return pairs.join(source.table("products"), "product_id", "left_semi")
 
 
-def _related_products(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product, every ``candidate`` that it leads to, scored by the share of its buyers.
+def _favoured_groups(purchases: DataFrame, grouped: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give each of ``nodes`` the ``group`` that its purchases meet most often beyond chance.
 
-    Every purchase takes part, and pairs only with its neighbours, so the work is linear. A very
-    long history, such as a guest account's, is dealt into several shorter ones.
+    One side is customers and the other products, with their id first, their ``size`` in purchases
+    and their ``share`` of all. Taking turns raises the modularity of the graph (Barber, 2007).
     """
-    strand = F.pmod(F.hash("product_id"), F.col("blocks"))
-    in_time = Window.partitionBy("customer_id", strand).orderBy("bought", "product_id")
-    neighbours = (
-        purchases.join(customers, "customer_id")
-        .withColumn("next", F.collect_list("product_id").over(in_time.rowsBetween(1, _REACH)))
-        .selectExpr("product_id AS one", "explode(next) AS other")
-        .selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
-    )
-    return (
-        neighbours.groupBy("low", "high")
-        .count()
-        .where(F.col("count") >= _MIN_BUYERS)
-        .selectExpr("stack(2, low, high, high, low) AS (product_id, candidate)", "count")
-        .join(products, "product_id")
-        .selectExpr("product_id", "candidate", f"count / (buyers + {_PRIOR_BUYERS}) AS score")
-        .where(F.col("score") >= _MIN_SHARE)
+    node, other = nodes.columns[0], grouped.columns[0]
+    excess = F.col("count") / F.col("size") - F.col("volume") * F.col("share") / F.col("size")
+    volumes = grouped.groupBy("group").agg(F.sum("size").alias("volume"))
+    votes = purchases.join(grouped.select(other, "group"), other).groupBy(node, "group").count()
+    return materialize(
+        join_summary(votes, volumes, "group")
+        .join(nodes, node)
+        .groupBy(node, "size", "share")
+        .agg(F.max_by("group", F.struct(excess, "group")).alias("group"))
     )
 
 
-def _best_sellers(customers: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """For each customer, enough of the most popular products that ``count`` of them are new."""
-    last = F.least(F.col("owned") + count, F.lit(products.count()))
-    # Every rank has its product. The outer join only keeps the exploded side from being broadcast.
+def _product_groups(
+    purchases: DataFrame, customers: DataFrame, products: DataFrame, rounds: int
+) -> DataFrame:
+    """``products`` with a ``group`` of those that the same customers buy.
+
+    Each customer starts in the group of one of their products, drawn so that similar customers
+    often draw the same. Every round reads each purchase twice, and no two are ever paired.
+    """
+    chance = (F.pmod(F.xxhash64("product_id"), F.lit(2**30)) + 0.5) / 2**30
+    draw = F.struct(-F.log(chance) / F.sqrt("size"), "product_id")
+    seeds = purchases.join(products, "product_id").groupBy("customer_id")
+    buyers = customers.join(seeds.agg(F.min_by("product_id", draw).alias("group")), "customer_id")
+    grouped = _favoured_groups(purchases, materialize(buyers), products)
+    for _ in range(rounds - 1):
+        buyers = _favoured_groups(purchases, grouped, customers)
+        grouped = _favoured_groups(purchases, buyers, products)
+    return grouped
+
+
+def _leaders(wishes: DataFrame, ranking: DataFrame) -> DataFrame:
+    """For each wish, the products from its ``first`` to its ``last`` place in ``ranking``."""
+    step = block_count(F.col("last") - F.col("first") + 1)
+    # Every place has its product. The outer join only keeps the exploded side from being broadcast.
     return (
-        customers.withColumn("first", F.explode(F.sequence(F.lit(1), "blocks")))
-        .withColumn("rank", F.explode(F.sequence("first", last, "blocks")))
-        .join(products, "rank", "left")
-        .selectExpr("customer_id", "product_id AS candidate", "popularity AS score")
+        wishes.withColumn("start", F.explode(F.sequence("first", F.col("first") + step - 1)))
+        .withColumn("place", F.explode(F.sequence("start", "last", step)))
+        .join(ranking.select("place", "product_id", "size", "share"), "place", "left")
     )
 
 
@@ -79,38 +84,46 @@ def product_recommendations(
     since: datetime = HISTORY_START,
     as_of: datetime = RECOMMENDATION_DAY,
     count: int = 10,
+    rounds: int = GROUPING_ROUNDS,
 ) -> DataFrame:
     """For each internet customer, the ``count`` best products that they haven't bought yet.
 
-    A product scores for each of the customer's purchases that it is related to, and a little for
-    being popular. Best sellers fill up the list, so it is short only if nothing else is left.
-    Purchases from ``as_of`` on have no effect.
+    A product scores its share of its group for each of the customer's purchases in that group,
+    and a little for being popular. Both rise with its buyers, so the best lie exactly among the
+    leaders of the customer's groups and of the whole shop, and the work is linear in the
+    purchases. The list is short only if nothing else is left. Purchases from ``as_of`` on have no
+    effect.
     """
     source = ParquetSource(spark, data_dir).dated(since, as_of)
-    purchases, seen = materialize_measured(_first_purchases(source))
-    customers = materialize(
-        purchases.groupBy("customer_id")
-        .agg(F.count("*").alias("owned"))
-        .withColumn("blocks", block_count(F.col("owned")))
+    purchases, seen = materialize_measured(_purchases(source))
+    sizes = F.count("*").alias("size"), (F.count("*") / seen["rows"]).alias("share")
+    customers = materialize(purchases.groupBy("customer_id").agg(*sizes))
+    products, listed = materialize_measured(purchases.groupBy("product_id").agg(*sizes))
+    grouped = _product_groups(purchases, customers, products, rounds)
+    overall = number_rows(products, [F.desc("size"), "product_id"], "place")
+    by_group = number_rows(grouped, ["group", F.desc("size"), "product_id"], "place")
+
+    groups = by_group.groupBy("group").agg(
+        F.min("place").alias("first"), F.max("place").alias("end"), F.sum("size").alias("volume")
+    )
+    tastes = purchases.join(grouped, "product_id").groupBy("customer_id", "group").count()
+    from_groups = join_summary(tastes, groups, "group").selectExpr(
+        "customer_id",
+        "first",
+        f"least(first + count + {count} - 1, end) AS last",
+        f"count / (volume + {_PRIOR_PURCHASES}) AS liking",
+    )
+    from_shop = customers.selectExpr(
+        "customer_id", "1L AS first", f"least(size + {count}, {listed['rows']}) AS last", "0 liking"
     )
-    products = number_rows(
-        purchases.groupBy("product_id").agg(F.count("*").alias("buyers")),
-        order=[F.desc("buyers"), "product_id"],
-        name="rank",
-    ).withColumn("popularity", F.col("buyers") / seen["rows"])
-
-    model = _related_products(purchases, customers, products)
-    related = join_summary(purchases, model, "product_id")
-    owned = purchases.selectExpr("customer_id", "product_id AS candidate", "true AS is_owned")
-    # Whole numbers add up the same in any order, which keeps the ranking repeatable.
-    points = F.floor(F.col("score") * 1e9)
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "candidate")
+    owned = purchases.withColumn("is_owned", F.lit(True))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        union_all([related, _best_sellers(customers, products, count), owned])
-        .groupBy("customer_id", "candidate")
-        .agg(F.sum(points).alias("score"), F.max("is_owned").alias("is_owned"))
+        union_all([_leaders(from_groups, by_group), _leaders(from_shop, overall), owned])
+        .groupBy("customer_id", "product_id")
+        .agg(F.expr("max(liking * size + share) AS score"), F.max("is_owned").alias("is_owned"))
         .where(F.isnull("is_owned"))
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
-        .selectExpr("customer_id", "position", "candidate AS product_id")
+        .select("customer_id", "position", "product_id")
     )

@@ -67,6 +67,30 @@ def test_the_forecast_learns_a_weekly_rhythm_despite_odd_rows_and_a_spike(spark,
         assert (category, orders) == (30, pytest.approx(4 if day.weekday() == 5 else 1, rel=0.1))
 
 
+def test_the_forecast_keeps_a_peak_that_comes_every_year(spark, tmp_path):
+    def orders_on(day):
+        return 500 if day.month == 11 and 27 <= day.day <= 29 else 10
+
+    days = [at("2010-01-01") + timedelta(number) for number in range(1369)]
+    placed = [day for day in days for _ in range(orders_on(day))]
+    data_dir = write_tables(
+        tmp_path,
+        order_headers=list(enumerate(placed)),
+        order_details=[(order, order, 1) for order in range(len(placed))],
+        products=[(1, None, None, 20)],
+        code_lists=[(20, "subcategory", None, 30)],
+    )
+    forecast = rows_of(demand_forecast(spark, data_dir), "day", "forecast")
+    assert len(forecast) == 92
+    assert forecast == [(day, pytest.approx(orders_on(day), rel=0.1)) for day, _ in forecast]
+
+
+def test_the_block_size_changes_no_recommendation(spark, folders, monkeypatch):
+    usual = rows_of(product_recommendations(spark, folders["odd"]))
+    monkeypatch.setattr("starmill.operators.combine._ROWS_PER_BLOCK", 2)
+    assert rows_of(product_recommendations(spark, folders["odd"])) == usual
+
+
 def test_repeat_purchases_are_ranked_well_and_calibrated(spark, folders):
     scored = repeat_purchase_model(spark, folders["large"]).toArrow().to_pandas()
     returned, others = scored.ordered_again.sum(), (~scored.ordered_again).sum()
