@@ -8,14 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.operators.combine import block_count, join_in_blocks
+from starmill.operators.combine import block_count, join_in_blocks, union_all
 from starmill.scratch import materialize, materialize_measured
 
-_MASK_BITS = 63
-
 
 @dataclass(frozen=True)
 class FrequentSets:
@@ -25,26 +23,33 @@ class FrequentSets:
     by_size: dict[int, DataFrame]
 
 
-def _set_aside_bit(sizes: DataFrame, min_baskets: int) -> Column:
-    """A bit of its own for each of the ``min_baskets - 1`` largest baskets, 0 for the others."""
-    largest = sizes.orderBy(F.desc("count"), "basket").take(min(min_baskets - 1, _MASK_BITS))
-    bits = (F.when(F.col("basket") == row.basket, 1 << bit) for bit, row in enumerate(largest))
-    return F.coalesce(*bits, F.lit(0)).cast("bigint")
-
-
-def _extend(occurrences: DataFrame) -> DataFrame:
-    """From the sets ``prefix + [item]`` in each basket to the candidates one item larger."""
-    partners = occurrences.withColumnsRenamed({"item": "next_item", "mask": "next_mask"})
-    return (
-        join_in_blocks(occurrences, partners, ["basket", "prefix"], "item")
-        .where("item < next_item")
-        .selectExpr(
-            "basket",
-            "blocks",
-            "concat(prefix, array(item)) AS prefix",
-            "next_item AS item",
-            "mask & next_mask AS mask",
-        )
+def _larger_occurrences(occurrences: DataFrame, min_baskets: int) -> DataFrame:
+    """From the sets ``prefix + [item]`` in each basket to the candidates one item larger.
+
+    Each set leaves up to ``min_baskets - 1`` of its largest baskets out of the pairing. That loses
+    no frequent set: in the smallest basket that holds it, both its halves have too many larger
+    ones to leave it out. The candidates are then looked up in the baskets that were left out.
+    """
+    own_set, place = ["prefix", "item"], ["basket", "prefix", "item"]
+    largest_first = Window.partitionBy(*own_set).orderBy(F.desc("blocks"), "basket")
+    ranked = occurrences.where("blocks > 1").withColumn("rank", F.row_number().over(largest_first))
+    aside = materialize(ranked.where(F.col("rank") < min_baskets).drop("rank"))
+    paired = materialize(occurrences.join(aside, place, "left_anti"))
+
+    def as_partner(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("item", "next_item")
+
+    pairs = join_in_blocks(paired, as_partner(paired), ["basket", "prefix"], "item")
+    pairs = materialize(pairs.where("item < next_item"))
+    candidates = pairs.select(*own_set, "next_item").distinct()
+    first_aside = candidates.join(aside, own_set).join(
+        as_partner(occurrences), ["basket", "prefix", "next_item"], "left_semi"
+    )
+    second_aside = candidates.join(as_partner(aside), ["prefix", "next_item"]).join(
+        paired, place, "left_semi"
+    )
+    return union_all([pairs, first_aside, second_aside]).selectExpr(
+        "basket", "blocks", "concat(prefix, array(item)) AS prefix", "next_item AS item"
     )
 
 
@@ -53,39 +58,28 @@ def frequent_sets(
 ) -> FrequentSets:
     """All sets of up to ``max_size`` items (two at least) found in ``min_baskets`` baskets.
 
-    The ``min_baskets - 1`` largest baskets are never expanded: they are too few to make a set
-    frequent, so every frequent set also turns up in another basket. Instead each item carries a
-    bit mask of those that hold it, which completes the counts exactly. A basket with a large
-    share of all rows therefore costs no more than reading it.
+    An item is paired within a large basket only if ``min_baskets - 1`` baskets at least as large
+    hold it too. So any number of huge baskets with little in common cost no more than reading them.
     """
     contents = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
     sizes, figures = materialize_measured(contents.groupBy("basket").count())
-    bit = _set_aside_bit(sizes, min_baskets)
-    singles = materialize(
-        contents.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-    by_size = {1: singles.select(F.array("item").alias("items"), "baskets")}
-
     wide = sizes.select("basket", block_count(F.col("count")).alias("blocks")).where("blocks > 1")
-    occurrences = (
-        contents.where(bit == 0)
-        .join(singles.drop("baskets"), "item")
-        .join(wide, "basket", "left")
+    candidates = (
+        contents.join(wide, "basket", "left")
         .fillna({"blocks": 1})
         .withColumn("prefix", F.slice(F.array("item"), 1, 0))
     )
+    by_size = {}
     while True:
-        candidates = _extend(materialize(occurrences))
         frequent, found = materialize_measured(
             candidates.groupBy("prefix", "item")
-            .agg((F.count("*") + F.bit_count(F.max("mask"))).alias("baskets"))
+            .agg(F.count("*").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
         )
         size = len(by_size) + 1
         by_size[size] = frequent.selectExpr("concat(prefix, array(item)) AS items", "baskets")
         # A set one item larger would need all of its size + 1 subsets to be frequent.
-        if size == max_size or found["rows"] <= size:
+        if size > 1 and (size == max_size or found["rows"] <= size):
             return FrequentSets(figures["rows"], by_size)
-        occurrences = candidates.join(frequent, ["prefix", "item"], "left_semi")
+        occurrences = materialize(candidates.join(frequent, ["prefix", "item"], "left_semi"))
+        candidates = _larger_occurrences(occurrences, min_baskets)
