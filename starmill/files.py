@@ -31,12 +31,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a pattern with a wildcard."""
-    system, location = locate(spark, pattern)
-    return len(system.globStatus(location))
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = locate(spark, path)

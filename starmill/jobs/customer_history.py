@@ -54,7 +54,10 @@ def dim_customer_refresh(
     cutoff: datetime = HISTORY_START,
     run_ts: datetime = FINAL_RUN,
 ) -> DataFrame:
-    """The customers as last landed, with a fresh source extract merged in at ``run_ts``."""
+    """The customers as last landed, with a fresh source extract merged in at ``run_ts``.
+
+    A customer who was landed after ``run_ts`` keeps that newer version; the merge logs how many.
+    """
     source = ParquetSource(spark, data_dir).dated(cutoff)
     landed = newest(source.table("landed_customers"), "customer_id")
     fresh = extracts.customer_profiles(source, extracts.source_orders(source))

@@ -18,25 +18,37 @@ class ConstraintViolation(RuntimeError):
 
 
 def _key_columns(release: Release, scope: dict[Table, list[str]]) -> list[KeyColumn]:
-    """The keys of the tables in ``scope``, each over the rows in the given folders."""
+    """The keys of the tables in ``scope``, each over the rows in the given folders.
+
+    A dimension's rows in other folders take part only where they share a value with those.
+    """
 
     @cache
     def scan(table: Table, *folders: str) -> DataFrame:
         return release.scan(table, folders)
 
+    def rivals(table: Table, column: str, used: DataFrame) -> DataFrame:
+        inside = scope.get(table, [])
+        outside = sorted(set(release.folders(table)) - set(inside))
+        if table in FACTS or not outside:
+            return scan(table, *inside)
+        sharing = scan(table, *outside).join(used.select(column).distinct(), column, "left_semi")
+        return scan(table, *inside).unionByName(sharing)
+
     keys = []
     for table, folders in scope.items():
         rows, rules = scan(table, *folders), []
         if table.surrogate:
-            rules.append(("unique", rows, table.surrogate, None))
+            rules.append(("unique", rivals(table, table.surrogate, rows), table.surrogate, None))
         if table.key:
-            members = rows.where("is_current") if table.keeps_history else rows
+            members = rivals(table, table.key, rows)
+            members = members.where("is_current") if table.keeps_history else members
             rules.append(("unique", members, table.key, None))
         for column in table.required:
             filled = rows.select(F.when(F.isnotnull(column), 0).alias(column))
             rules.append(("not_null", filled, column, None))
         for parent in table.parents:
-            members = scan(parent, *release.folders(parent))
+            members = rivals(parent, parent.member_key, rows)
             rules.append(("foreign_key", rows, parent.member_key, members))
         for rule, checked, column, members in rules:
             labels = {"table_name": table.name, "key_column": column, "rule": rule}
@@ -76,16 +88,12 @@ def enforce(draft: Draft, members_kept: bool = False) -> None:
     """Raise :class:`ConstraintViolation` unless the draft meets all rules.
 
     A caller that removed no dimension member and copied no fact row says so with
-    ``members_kept``. Then published facts can't have become invalid, and only the changed
-    dimensions and the newly written fact folders are read.
+    ``members_kept``. Then published facts can't have become invalid, and only the newly
+    written rows and the members that they name are checked.
     """
     scope = {table: draft.folders(table) for table in STAR if draft.folders(table)}
     if members_kept:
-        scope = {
-            table: draft.written(table) if table in FACTS else folders
-            for table, folders in scope.items()
-            if draft.written(table)
-        }
+        scope = {table: draft.written(table) for table in scope if draft.written(table)}
     if not scope:
         return
     screened = screen_keys(_key_columns(draft, scope))

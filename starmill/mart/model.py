@@ -21,6 +21,7 @@ class Table:
         parents: The dimensions that the table refers to, each through its ``member_key``.
         partition: A SQL expression whose values get a folder each, to be replaced separately.
         cluster: A SQL expression whose rows are kept together in as few files as their size allows.
+        ranged_by: An integer column whose span is recorded per folder, so searches can skip some.
         bookkeeping: Columns that serve the load only and aren't part of the business model.
     """
 
@@ -32,6 +33,7 @@ class Table:
     parents: tuple[Table, ...] = ()
     partition: str | None = None
     cluster: str | None = None
+    ranged_by: str | None = None
     bookkeeping: tuple[str, ...] = ()
 
     @property
@@ -157,6 +159,7 @@ def _sales_fact(name: str, buyers: Table) -> Table:
         parents=(DIM_DATE, buyers, DIM_PRODUCT),
         partition="date_key div 10000",
         cluster="date_key div 100",
+        ranged_by="sale_pk",
     )
 
 

@@ -16,7 +16,6 @@ import dataclasses
 import json
 import logging
 import posixpath
-from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field
 from typing import Any
@@ -53,12 +52,14 @@ class StoredTable:
         folders: The folders that hold its rows.
         superseded: Files in those folders that no longer count, because they were written anew.
         last_key: The highest surrogate key ever given.
+        spans: The span of the table's ``ranged_by`` column in each folder where it is known.
     """
 
     columns: dict[str, str]
     folders: list[str] = field(default_factory=list)
     superseded: list[str] = field(default_factory=list)
     last_key: int = 0
+    spans: dict[str, list[int]] = field(default_factory=dict)
 
 
 def _file_of_row(table: Table) -> str:
@@ -66,11 +67,6 @@ def _file_of_row(table: Table) -> str:
     return f"substring_index(_metadata.file_path, '/', {-3 if table.partition else -2})"
 
 
-def _in_files(table: Table, names: Iterable[str]) -> Column:
-    """A filter that Spark applies before it opens any file."""
-    return F.expr(f"{_file_of_row(table)} IN ({', '.join(map(repr, names))})")
-
-
 def _file_names(located: DataFrame) -> list[str]:
     return [row.file for row in located.select("file").distinct().collect()]
 
@@ -100,23 +96,69 @@ class Release:
         wanted = {f"{_PARTITION}={value}".lower() for value in partitions}
         return [folder for folder in folders if posixpath.basename(folder) in wanted]
 
+    def _open(self, table: Table, names: Collection[str]) -> DataFrame:
+        """The rows in the given folders and files of ``table``."""
+        spark, columns = self.mart.spark, self.stored(table).columns
+        if not names:
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+            return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        paths = (self.mart.path("tables", table.name, name) for name in sorted(names))
+        return spark.read.schema(schema).parquet(*paths)
+
+    def _files_in(self, table: Table, folder: str) -> set[str]:
+        names = files.list_names(self.mart.spark, self.mart.path("tables", table.name, folder))
+        return {f"{folder}/{name}" for name in names}
+
     def scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         """The rows in the given folders of ``table``."""
-        spark, stored = self.mart.spark, self.stored(table)
-        if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in stored.columns.items())
-            return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in stored.columns.items())
-        paths = (self.mart.path("tables", table.name, folder) for folder in folders)
-        rows = spark.read.schema(schema).parquet(*paths)
-        if stored.superseded:
-            rows = rows.where(~_in_files(table, stored.superseded))
-        return rows
+        superseded, names = set(self.stored(table).superseded), set(folders)
+        for folder in names & set(map(posixpath.dirname, superseded)):
+            names.remove(folder)
+            names |= self._files_in(table, folder) - superseded
+        return self._open(table, names)
 
     def scan_files(self, table: Table, names: Collection[str]) -> DataFrame:
-        """The rows in the given files of ``table``."""
-        rows = self.scan(table, sorted({posixpath.dirname(name) for name in names}))
-        return rows.where(_in_files(table, names)) if names else rows
+        """The rows in the given files of ``table``. A folder stands in for all its files."""
+        names = set(names)
+        for folder in set(map(posixpath.dirname, names)):
+            if (held := self._files_in(table, folder)) <= names:
+                names -= held
+                names.add(folder)
+        return self._open(table, names)
+
+    def _located(
+        self, table: Table, keys: DataFrame, span: Span | None, partitions: Iterable[object] | None
+    ) -> DataFrame | None:
+        """The rows of :meth:`matching` with their ``file``; None if no folder can hold any."""
+        (key,), folders = keys.columns, self.folders(table, partitions)
+        if not folders:
+            return None
+        low, high = span or keys.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return None
+        spans = self.stored(table).spans if key == table.ranged_by else {}
+        apart = {name for name, (first, last) in spans.items() if last < low or first > high}
+        if not (near := set(folders) - apart):
+            return None
+        rows = self.scan(table, near).where(F.col(key).between(low, high))
+        return rows.withColumn("file", F.expr(_file_of_row(table))).join(keys, key, "left_semi")
+
+    def matching(
+        self,
+        table: Table,
+        keys: DataFrame,
+        span: Span | None = None,
+        partitions: Iterable[object] | None = None,
+    ) -> DataFrame:
+        """The rows that hold a value of the one-column frame ``keys``.
+
+        Only folders and row groups within the ``span`` of the keys are read, which is measured
+        here unless the caller knows it. If the keys are stored and small, Spark broadcasts them,
+        and no other row of the table is shuffled.
+        """
+        rows = self._located(table, keys, span, partitions)
+        return self.scan(table, []) if rows is None else rows.select(*self.stored(table).columns)
 
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of the whole table, or of some of its partition values."""
@@ -151,15 +193,30 @@ class Draft(Release):
         """Add ``rows`` to the table."""
         stored, write_id = self.stored(table), uuid4().hex
         path = self.mart.path("tables", table.name, write_id)
+        if table.ranged_by:
+            metrics |= {"span_low": F.min(table.ranged_by), "span_high": F.max(table.ranged_by)}
         counts = _write_parquet(table, stored, rows, path, **metrics)
         if table.partition:
             added = [f"{write_id}/{name}" for name in files.list_names(self.mart.spark, path)]
         else:
             added = [write_id] if counts["rows"] else []
         last_key = max(stored.last_key, counts.pop("last_key", None) or 0)
-        self._record(table, folders=stored.folders + added, last_key=last_key)
+        span = counts.pop("span_low", None), counts.pop("span_high", None)
+        spans = stored.spans | self._folder_spans(table, added, span)
+        self._record(table, folders=stored.folders + added, last_key=last_key, spans=spans)
         return counts
 
+    def _folder_spans(self, table: Table, folders: list[str], whole: Span) -> dict[str, list[int]]:
+        """The span of each folder of one write, given that of them all."""
+        if whole[0] is None:
+            return {}
+        if len(folders) == 1:
+            return {folders[0]: list(whole)}
+        folder = F.expr(f"substring_index({_file_of_row(table)}, '/', 2)")
+        keyed = self.scan(table, folders).where(F.isnotnull(table.ranged_by))
+        spans = keyed.groupBy(folder).agg(F.min(table.ranged_by), F.max(table.ranged_by))
+        return {name: span for name, *span in spans.collect()}
+
     def overwrite(
         self,
         table: Table,
@@ -173,44 +230,35 @@ class Draft(Release):
         self._retire_folders(table, outdated)
         return counts
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame) -> dict[str, Any]:
-        """Put ``rows`` in place of the partitions that they fall into; the others stay."""
-        before = set(self.folders(table))
-        counts = self.append(table, rows)
-        filled = {posixpath.basename(name) for name in set(self.folders(table)) - before}
-        self._retire_folders(table, [name for name in before if posixpath.basename(name) in filled])
-        return counts
-
     def revise(
         self,
         table: Table,
         keys: DataFrame,
         revision: Callable[[DataFrame], DataFrame],
         span: Span | None = None,
+        partitions: Iterable[object] | None = None,
     ) -> dict[str, Any]:
-        """Write anew just the files that hold a value of the one-column frame ``keys``.
+        """Write anew just the files that hold rows :meth:`matching` the one-column frame ``keys``.
 
         ``revision`` is given all rows of those files and returns the rows that take their place.
-        Only the key column is searched, within the ``span`` of the keys, which is measured here
-        unless the caller knows it.
         """
-        (key,) = keys.columns
-        affected = []
-        if self.folders(table):
-            in_span = F.col(key).between(*(span or keys.agg(F.min(key), F.max(key)).first()))
-            located = self.read(table).where(in_span).selectExpr(key, f"{_file_of_row(table)} file")
-            affected = _file_names(located.join(keys, key, "left_semi"))
-        return self._rewrite(table, affected, revision)
+        located = self._located(table, keys, span, partitions)
+        return self._rewrite(table, [] if located is None else _file_names(located), revision)
 
     def replace(
-        self, table: Table, rows: DataFrame, keys: DataFrame, span: Span | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        keys: DataFrame,
+        span: Span | None = None,
+        partitions: Iterable[object] | None = None,
     ) -> dict[str, Any]:
         """Put ``rows`` in place of the stored rows that match ``keys``; see :meth:`revise`."""
 
         def revision(old: DataFrame) -> DataFrame:
             return union_all([old.join(keys, keys.columns, "left_anti"), rows])
 
-        return self.revise(table, keys, revision, span)
+        return self.revise(table, keys, revision, span, partitions)
 
     def replace_where(self, table: Table, rows: DataFrame, condition: Column) -> dict[str, Any]:
         """Like :meth:`replace`, for the stored rows that meet ``condition``."""
@@ -242,10 +290,9 @@ class Draft(Release):
         counts = self.append(table, revision(self.scan_files(table, affected)))
         superseded = self.stored(table).superseded + affected
         self._record(table, superseded=superseded)
-        lost = Counter(map(posixpath.dirname, superseded))
+        lost = set(superseded)
         for folder in set(map(posixpath.dirname, affected)):
-            pattern = self.mart.path("tables", table.name, folder, "*.parquet")
-            if lost[folder] == files.count_matches(self.mart.spark, pattern):
+            if self._files_in(table, folder) <= lost:
                 self._retire_folders(table, [folder])
         return counts
 
@@ -254,7 +301,8 @@ class Draft(Release):
         stored = self.stored(table)
         kept = set(stored.folders) - set(folders)
         superseded = [file for file in stored.superseded if posixpath.dirname(file) in kept]
-        self._record(table, folders=sorted(kept), superseded=superseded)
+        spans = {folder: span for folder, span in stored.spans.items() if folder in kept}
+        self._record(table, folders=sorted(kept), superseded=superseded, spans=spans)
 
     def _record(self, table: Table, **changes: object) -> None:
         self.tables[table.name] = dataclasses.replace(self.stored(table), **changes)

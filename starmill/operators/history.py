@@ -47,13 +47,18 @@ def build_history(sightings: DataFrame, key: str, attributes: Sequence[str]) ->
 
 
 def extend_history(
-    current: DataFrame, sightings: DataFrame, key: str, attributes: Sequence[str]
+    current: DataFrame,
+    sightings: DataFrame,
+    key: str,
+    attributes: Sequence[str],
+    skipped: str | None = None,
 ) -> DataFrame:
     """Apply any number of extracts to the current versions, in one shuffle.
 
     Returns every row of ``current``, closed if it was superseded, and the new versions. Columns
     that only ``current`` has, such as a surrogate key, are null in those. Sightings older than a
-    key's current version are ignored, so applying the same extracts again changes nothing.
+    key's current version are ignored, so applying the same extracts again changes nothing. If
+    ``skipped`` names a column, it counts them on that version's row.
     """
     stored = F.col("_stored")
     timeline = union_all(
@@ -66,6 +71,8 @@ def extend_history(
     current_start = F.max(F.when(stored, F.col("start_date"))).over(whole_key)
     recent = F.coalesce(F.col("start_date") >= current_start, F.lit(True))
     differs = ~F.lag(values).over(in_time).eqNullSafe(values)
+    if skipped:
+        timeline = timeline.withColumn(skipped, F.when(stored, F.row_number().over(in_time) - 1))
     opening = timeline.withColumn("_opens", stored | (recent & differs)).where("_opens")
     return _close_periods(opening, key, *order).drop("_stored", "_opens")
 

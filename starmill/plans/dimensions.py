@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import calendar_columns, instant
+from starmill.functions.money import sum_count
 from starmill.functions.text import empty_as_null, full_name
 from starmill.mart.model import (
     DIM_CUSTOMER,
@@ -19,10 +20,11 @@ from starmill.mart.model import (
     DIM_SALESPERSON,
     Table,
 )
-from starmill.mart.store import Draft
+from starmill.mart.store import Draft, Span
 from starmill.operators.history import extend_history
 from starmill.operators.merge import insert_missing, upsert
 from starmill.plans.extracts import NAME, PLACE
+from starmill.scratch import materialize_measured
 from starmill.sources.landed import first_per_run
 
 log = logging.getLogger(__name__)
@@ -33,11 +35,12 @@ CUSTOMER_ATTRIBUTES = ("customer_name", "email", *PLACE)
 
 @dataclass(frozen=True)
 class MergeCounts:
-    """What a merge did: members ``inserted``, members ``overwritten``, versions ``closed``."""
+    """Members ``inserted`` and ``overwritten``, versions ``closed``, outdated rows ``skipped``."""
 
     inserted: int
     overwritten: int = 0
     closed: int = 0
+    skipped: int = 0
 
     def __str__(self) -> str:
         return f"inserted {self.inserted}, overwrote {self.overwritten}, closed {self.closed} rows"
@@ -48,17 +51,36 @@ def _reported(table: Table, counts: MergeCounts) -> MergeCounts:
     return counts
 
 
+def _stored_batch(rows: DataFrame, key: str) -> tuple[DataFrame, Span]:
+    """A batch whose size Spark knows, so that it can broadcast a small one, and its keys' span."""
+    stored, figures = materialize_measured(rows, low=F.min(key), high=F.max(key))
+    return stored, (figures["low"], figures["high"])
+
+
 def upsert_members(draft: Draft, dimension: Table, members: DataFrame) -> MergeCounts:
-    """Insert or overwrite ``members``, one row per key, in the columns that they have."""
-    columns = [name for name in members.columns if name != dimension.key]
-    change = F.col("change")
-    written = draft.overwrite(
-        dimension,
-        upsert(draft.read(dimension), members, dimension.key, columns),
+    """Insert or overwrite ``members``, one row per key, in the columns that they have.
+
+    New members are appended, and only the files that hold a changed one are written anew.
+    """
+    key, change = dimension.key, F.col("change")
+    columns = [name for name in members.columns if name != key]
+    if not draft.folders(dimension):
+        written = draft.append(dimension, upsert(draft.read(dimension), members, key, columns))
+        return _reported(dimension, MergeCounts(written["rows"]))
+
+    members, span = _stored_batch(members, key)
+    merged, counts = materialize_measured(
+        upsert(draft.matching(dimension, members.select(key), span), members, key, columns),
         inserted=F.count_if(change == "inserted"),
-        overwritten=F.count_if(change.isin("updated", "unchanged")),
+        updated=F.count_if(change == "updated"),
     )
-    return _reported(dimension, MergeCounts(written["inserted"], written["overwritten"]))
+    news = merged.where(change != "unchanged")
+    if counts["updated"]:
+        draft.replace(dimension, news, merged.where(change == "updated").select(key), span)
+    elif counts["inserted"]:
+        draft.append(dimension, news)
+    inserted = counts["inserted"]
+    return _reported(dimension, MergeCounts(inserted, overwritten=counts["rows"] - inserted))
 
 
 def product_members(extract: DataFrame, *others: Column | str) -> DataFrame:
@@ -114,27 +136,44 @@ def landed_sightings(landed_customers: DataFrame) -> DataFrame:
 
 
 def merge_customers(draft: Draft, sightings: DataFrame) -> MergeCounts:
-    """Close the versions that ``sightings`` change and open new ones; absent customers stay."""
-    current = draft.current_members(DIM_CUSTOMER)
-    written = draft.overwrite(
-        DIM_CUSTOMER,
-        extend_history(current, sightings, DIM_CUSTOMER.key, CUSTOMER_ATTRIBUTES),
-        partitions=[True],
-        closed=F.count_if(~F.col("is_current")),
+    """Close the versions that ``sightings`` change and open new ones; absent customers stay.
+
+    New versions are appended, and only the files that hold a newly closed one are written anew. A
+    sighting from before its customer's current version would make that end before it starts, so
+    it is skipped and counted.
+    """
+    table, key, is_closed = DIM_CUSTOMER, DIM_CUSTOMER.key, ~F.col("is_current")
+    if not draft.folders(table):
+        versions = extend_history(draft.read(table), sightings, key, CUSTOMER_ATTRIBUTES)
+        written = draft.append(table, versions, closed=F.count_if(is_closed))
+        return _reported(table, MergeCounts(written["new_keys"], closed=written["closed"]))
+
+    sightings, span = _stored_batch(sightings, key)
+    current = draft.matching(table, sightings.select(key), span, partitions=[True])
+    is_new = F.isnull(table.surrogate)
+    versions, counts = materialize_measured(
+        extend_history(current, sightings, key, CUSTOMER_ATTRIBUTES, skipped="skipped"),
+        inserted=F.count_if(is_new),
+        closed=F.count_if(is_closed),
+        superseded=F.count_if(is_closed & ~is_new),
+        skipped=sum_count("skipped"),
     )
-    return _reported(DIM_CUSTOMER, MergeCounts(written["new_keys"], closed=written["closed"]))
+    news, superseded = versions.where(is_new | is_closed), versions.where(is_closed & ~is_new)
+    if counts["superseded"]:
+        draft.replace(table, news, superseded.select(key), span, partitions=[True])
+    elif counts["inserted"]:
+        draft.append(table, news)
+    if counts["skipped"]:
+        log.warning("%s: skipped %d outdated rows", table.name, counts["skipped"])
+    return _reported(table, MergeCounts(counts["inserted"], 0, counts["closed"], counts["skipped"]))
 
 
 def merge_dates(draft: Draft, orders: DataFrame) -> MergeCounts:
-    """Add the days of ``orders`` that the date dimension doesn't have yet."""
+    """Append the days of ``orders`` that the date dimension doesn't have yet."""
     days = orders.select(F.to_date("order_date").alias("order_day")).dropna().distinct()
     members = days.select(*calendar_columns(F.col("order_day")))
-    written = draft.overwrite(
-        DIM_DATE,
-        insert_missing(draft.read(DIM_DATE), members, DIM_DATE.key),
-        inserted=F.count_if("is_new"),
-    )
-    return _reported(DIM_DATE, MergeCounts(written["inserted"]))
+    missing = insert_missing(draft.read(DIM_DATE), members, DIM_DATE.key).where("is_new")
+    return _reported(DIM_DATE, MergeCounts(draft.append(DIM_DATE, missing)["rows"]))
 
 
 def merge_extract(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from uuid import uuid4
 
@@ -29,7 +29,7 @@ QUARANTINE = Table(
     schema_of(row_id=BIGINT, run_ts=TIME, file_name=TEXT, csv_text=TEXT, reason=TEXT),
 )
 
-_ID_COLUMNS = [field.name for field in (*HEADERS, *ITEMS) if field.dataType == BIGINT]
+_ID_COLUMNS = [column.name for column in (*HEADERS, *ITEMS) if column.dataType == BIGINT]
 
 
 @dataclass(frozen=True)
@@ -44,11 +44,12 @@ class StagedOrders:
 
 @dataclass(frozen=True)
 class Batch:
-    """The staged orders of one run together with their staged lines."""
+    """The staged orders of one run with their staged lines, and any other stored extracts."""
 
     orders: StagedOrders
     items: DataFrame
     item_count: int
+    extracts: dict[str, DataFrame] = field(default_factory=dict)
 
     @property
     def counts(self) -> dict[str, int]:
@@ -100,12 +101,18 @@ def quarantine(draft: Draft, landed_records: DataFrame) -> None:
     draft.append(QUARANTINE, rejected_records(landed_records).join(known, "row_id", "left_anti"))
 
 
+def _runs(landed: DataFrame) -> list[int]:
+    """The partition value of every run in ``landed``, whether or not any of its rows is usable."""
+    return [run for (run,) in landed.selectExpr(_BY_RUN).distinct().collect()]
+
+
 def stage_landed_headers(draft: Draft, landed_headers: DataFrame) -> None:
     """Normalise raw headers, hand them over as CSV and stage them, replacing their runs."""
     folder = new_extract_folder(draft)
     schema = STG_LANDED_HEADERS.schema
     write_csv(typed_headers(landed_headers).select(*schema.names), folder)
-    draft.overwrite_partitions(STG_LANDED_HEADERS, read_csv(draft.mart.spark, folder, schema))
+    staged = read_csv(draft.mart.spark, folder, schema)
+    draft.overwrite(STG_LANDED_HEADERS, staged, _runs(landed_headers))
 
 
 def stage_landed_items(draft: Draft, landed_records: DataFrame) -> None:
@@ -115,7 +122,7 @@ def stage_landed_items(draft: Draft, landed_records: DataFrame) -> None:
     run_together(
         draft.mart.spark,
         {
-            "usable": lambda: draft.overwrite_partitions(STG_LANDED_ITEMS, items),
+            "usable": lambda: draft.overwrite(STG_LANDED_ITEMS, items, _runs(records)),
             "rejected": lambda: quarantine(draft, records),
         },
     )
