@@ -112,8 +112,3 @@ def screen_keys(keys: Sequence[KeyColumn]) -> DataFrame:
         surplus_rows=F.when(filled, rows - F.bit_count(own)),
         orphan_keys=F.bit_count(own.bitwiseAND(F.bitwise_not("listed"))),
     )
-
-
-def largest_group(rows: DataFrame, key: str) -> int:
-    """How many rows share the commonest value of ``key``."""
-    return rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0

@@ -11,9 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.combine import join_summary, left_join_many, union_all
+from starmill.operators.combine import (
+    block_count,
+    join_in_blocks,
+    join_summary,
+    left_join_many,
+    union_all,
+)
 from starmill.operators.dedupe import nulls_last
-from starmill.operators.keys import largest_group
 from starmill.operators.normalize import normalize
 from starmill.parallel import run_together
 from starmill.scratch import materialize
@@ -24,9 +29,6 @@ from starmill.sources.tables import Source
 NAME = ("first_name", "last_name")
 PLACE = ("city", "state", "country")
 
-# A person with more e-mails and addresses than this calls for slower joins that can be split.
-DETAILS_PER_TASK = 200_000
-
 # The ids break ties, so that a busy day or a huge order spreads over several files.
 _EXPORT_ORDER = {
     "headers": ("order_date", "order_id"),
@@ -114,18 +116,38 @@ def _accounts(source: Source, orders: DataFrame) -> DataFrame:
     return _mentioned(source.table("customer_accounts"), orders, "customer_id")
 
 
+def _paired_details(source: Source) -> DataFrame:
+    """Every listed person with each distinct pairing of their e-mails and places.
+
+    Whichever a person has more of is cut into blocks, so their pairs spread over many tasks.
+    """
+    key, details, is_email = "person_id", ("email", *PLACE), F.col("is_email")
+    kinds = {True: _emails(source), False: _places(source)}
+    rows = union_all(some.withColumn("is_email", F.lit(kind)) for kind, some in kinds.items())
+    rows = rows.select(key, "is_email", F.struct(*details).alias("detail")).distinct()
+    emails, places = F.count_if(is_email), F.count_if(~is_email)
+    people = (
+        union_all([source.table("persons").select(key, F.struct(*NAME).alias("name")), rows])
+        .groupBy(key)
+        .agg(
+            F.min("name").alias("name"),
+            (F.least(emails, places) > 0).alias("has_both"),
+            (emails > places).alias("cuts_emails"),
+            block_count(F.greatest(emails, places)).alias("blocks"),
+        )
+        .where(F.isnotnull("name"))
+    )
+    rows, is_cut = materialize(left_join_many(people, rows, key)), is_email == F.col("cuts_emails")
+    others = rows.where(~is_cut).select(key, "blocks", F.col("detail").alias("other"))
+    pairs = join_in_blocks(rows.where("has_both").where(is_cut), others, [key], "detail")
+    values = (F.coalesce(f"detail.{name}", f"other.{name}").alias(name) for name in details)
+    return union_all([pairs, rows.where("NOT has_both")]).select(key, "name.*", *values)
+
+
 def customers(source: Source, orders: DataFrame) -> DataFrame:
     """The accounts behind ``orders``, with every distinct pairing of their e-mails and places."""
-    key, accounts, persons = "person_id", _accounts(source, orders), source.table("persons")
-    emails, places = _emails(source).distinct(), _places(source).distinct()
-    details = union_all(map(source.table, ("person_emails", "person_addresses")))
-    if largest_group(details, key) > DETAILS_PER_TASK:
-        people = materialize(left_join_many(left_join_many(persons, emails, key), places, key))
-        rows = left_join_many(accounts, people, key)
-    else:
-        people = persons.join(emails, key, "left").join(places, key, "left")
-        rows = join_summary(accounts, people, key, "left")
-    return rows.select(*CUSTOMERS.names)
+    people = materialize(_paired_details(source))
+    return left_join_many(_accounts(source, orders), people, "person_id").select(*CUSTOMERS.names)
 
 
 def customer_profiles(source: Source, orders: DataFrame) -> DataFrame:
@@ -172,6 +194,9 @@ def sales_staff(source: Source) -> DataFrame:
     """All salespersons. Only those who are employees have a name on record."""
     names = (F.when(F.col("is_employee"), F.col(name)).alias(name) for name in NAME)
     staff = source.table("persons").where("is_sales_person")
+    if "sales_person" in source.layout:
+        # Where salespersons have a relation of their own, it may list some who aren't persons.
+        staff = source.table("sales_person").join(staff, "person_id", "left")
     return staff.select(F.col("person_id").alias("salesperson_id"), *names)
 
 
@@ -191,16 +216,23 @@ def export(name: str, extract: DataFrame, folder: str) -> int:
     return write_csv(extract.select(*EXTRACTS[name].names), f"{folder}/{name}")
 
 
-def export_all(source: Source, orders: DataFrame, items: DataFrame, folder: str) -> dict[str, int]:
-    """Write the six extracts of a batch side by side, and return their row counts by name."""
+def export_all(
+    source: Source, orders: DataFrame, items: DataFrame, folder: str, **ready: DataFrame
+) -> dict[str, int]:
+    """Write the six extracts of a batch side by side, and return their row counts by name.
+
+    Those that the caller has ``ready`` aren't computed again.
+    """
     extracts = {
-        "headers": orders,
-        "items": items,
-        "customers": customers(source, orders),
-        "products": products(source, items),
-        "resellers": resellers(source, orders),
-        "salespersons": salespersons(source, orders),
+        "headers": lambda: orders,
+        "items": lambda: items,
+        "customers": partial(customers, source, orders),
+        "products": partial(products, source, items),
+        "resellers": partial(resellers, source, orders),
+        "salespersons": partial(salespersons, source, orders),
     }
-    return run_together(
-        source.spark, {name: partial(export, name, rows, folder) for name, rows in extracts.items()}
-    )
+
+    def write(name: str) -> int:
+        return export(name, ready[name] if name in ready else extracts[name](), folder)
+
+    return run_together(source.spark, {name: partial(write, name) for name in extracts})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -32,7 +32,7 @@ from starmill.plans import extracts
 from starmill.plans.dimensions import MergeCounts, merge_extract
 from starmill.plans.facts import load_fact
 from starmill.plans.staging import Batch, new_extract_folder, stage_items, stage_orders
-from starmill.scratch import scratch_scope
+from starmill.scratch import materialize, scratch_scope
 from starmill.sources.tables import Source
 
 log = logging.getLogger(__name__)
@@ -89,6 +89,11 @@ def prepare_batch(
     """
     staged = stage_orders(draft, headers, options.zero_fill)
     orders, merged = staged.rows, {table.name: MergeCounts(0) for table in options.dimensions}
+    ready = {}
+
+    def shared(name: str, extract: DataFrame) -> DataFrame:
+        """Store an extract that the CSV export will need too."""
+        return ready.setdefault(name, materialize(extract)) if options.export_csv else extract
 
     def refresh(dimension: Table, extract: Callable[[], DataFrame]) -> None:
         if staged.count and dimension in options.dimensions:
@@ -96,17 +101,20 @@ def prepare_batch(
 
     def lines_then_products() -> Batch:
         batch = stage_items(draft, staged, extracts.source_lines(source), options.zero_fill)
-        refresh(DIM_PRODUCT, lambda: extracts.products(source, batch.items))
+        refresh(DIM_PRODUCT, lambda: shared("products", extracts.products(source, batch.items)))
         return batch
 
     members = {
         DIM_CUSTOMER: lambda: extracts.customer_profiles(source, orders),
-        DIM_RESELLER: lambda: keep_least(extracts.resellers(source, orders), "store_id"),
-        DIM_SALESPERSON: lambda: extracts.salespersons(source, orders),
+        DIM_RESELLER: lambda: keep_least(
+            shared("resellers", extracts.resellers(source, orders)), "store_id"
+        ),
+        DIM_SALESPERSON: lambda: shared("salespersons", extracts.salespersons(source, orders)),
         DIM_DATE: lambda: orders,
     }
     steps = {table.name: partial(refresh, table, extract) for table, extract in members.items()}
-    return run_together(source.spark, {**steps, "batch": lines_then_products})["batch"], merged
+    batch = run_together(source.spark, {**steps, "batch": lines_then_products})["batch"]
+    return replace(batch, extracts=ready), merged
 
 
 def load_facts(
@@ -176,9 +184,8 @@ def load_mart(
         steps = {"facts": partial(load_facts, draft, batch, run_ts, options.channels)}
         folder = new_extract_folder(draft) if options.export_csv else None
         if folder:
-            steps["export"] = partial(
-                extracts.export_all, source, batch.orders.rows, batch.items, folder
-            )
+            export = partial(extracts.export_all, **batch.extracts)
+            steps["export"] = partial(export, source, batch.orders.rows, batch.items, folder)
         done = run_together(mart.spark, steps)
         extracted, loaded = done.get("export", batch.counts), done["facts"]
 

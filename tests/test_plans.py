@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.analytics.identity import customer_near_duplicates
+from starmill.operators import itemsets
 from starmill.operators.combine import join_summary, left_join_many
 from starmill.operators.dedupe import keep_first
 from starmill.plans import extracts
 from starmill.reports.products import top_products
 from starmill.session import configure
 from starmill.sources.tables import HISTORY_START, ParquetSource
-from tests.helpers import plan_of, rows_of, settings
+from tests.helpers import plan_of, rows_of, settings, write_tables
+from tests.shop import SHOP
 
 # Makes a few thousand rows count as a large table.
 AS_IF_LARGE = {
@@ -52,11 +54,33 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, hot_rows):
     assert "skew=true" in plan_of(joined)
 
 
-def test_both_plans_of_the_customer_extract_agree(spark, folders, monkeypatch):
-    source = ParquetSource(spark, folders["odd"]).dated(HISTORY_START)
-    plain = rows_of(extracts.customers(source, extracts.source_orders(source)))
-    monkeypatch.setattr(extracts, "DETAILS_PER_TASK", 1)
-    assert rows_of(extracts.customers(source, extracts.source_orders(source))) == plain
+def test_one_persons_many_emails_and_places_are_paired_by_many_tasks(spark, tmp_path):
+    details = {
+        "person_emails": [(n, 1, f"{n}@example.com") for n in range(2000)],
+        "person_addresses": [(1, n, f"Town {n}", None) for n in range(300)],
+    }
+    source = ParquetSource(spark, write_tables(tmp_path, **SHOP | details))
+    rows = extracts.customers(source, extracts.source_orders(source))
+    assert rows.count() == 2000 * 300 + 1
+    written = [file for file in rows.inputFiles() if str(tmp_path) not in file]
+    per_task = spark.read.parquet(*written).groupBy(F.input_file_name()).count()
+    assert max(rows_of(per_task, "count")) < (2000 * 300 / 3,)
+
+
+def test_huge_baskets_with_little_in_common_make_few_pairs(spark, monkeypatch):
+    made, join = [], itemsets.join_in_blocks
+
+    def counted(*arguments):
+        made.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(itemsets, "join_in_blocks", counted)
+    huge = spark.range(40_000).selectExpr("id div 2000 AS basket", "id AS item")
+    alone = spark.range(160_000).selectExpr("id + 100", "id % 40000")
+    together = spark.range(8).selectExpr("id div 2 + 50", "id % 2")
+    found = itemsets.frequent_sets(huge.union(alone).union(together), "basket", "item", 5)
+    assert rows_of(found.by_size[2]) == [([0, 1], 5)]
+    assert sum(made) < 200_000
 
 
 def test_a_hot_key_is_reduced_before_the_shuffle(hot_rows):
