@@ -1,4 +1,8 @@
-"""Feeds of landed extracts, whose rows may come late, twice and in any order."""
+"""Feeds of landed extracts, whose rows may come late, twice and in any order.
+
+A batch narrows the stored state to its own keys before anything is shuffled, and writes anew only
+the files in which a row changes.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,7 @@ from starmill.datatypes import BIGINT, schema_of
 from starmill.mart.model import DIM_CUSTOMER, DIM_PRODUCT, Table
 from starmill.mart.store import Draft, Mart
 from starmill.operators.history import build_history
+from starmill.operators.merge import net_changes
 from starmill.operators.normalize import normalize
 from starmill.plans.dimensions import CUSTOMER_ATTRIBUTES, landed_sightings, merge_products
 from starmill.scratch import materialize
@@ -20,27 +25,37 @@ from starmill.sources.records import usable_records
 from starmill.sources.schemas import HEADERS, LANDED_TABLES, LANDING, RECORD_FILES
 from starmill.streaming.feeds import read_inbox, start_feed
 
-NEWEST_PRODUCTS = Table(
-    "newest_product_records",
-    schema_of(LANDING, RECORD_FILES["products"], batch=BIGINT),
-    key="product_id",
+
+def _keyed_state(table: Table, key: str) -> Table:
+    """``table`` with neighbouring keys in the same files, and the keys' span known per folder."""
+    return replace(table, cluster=f"{key} div 65536", ranged_by=key)
+
+
+NEWEST_PRODUCTS = _keyed_state(
+    Table("newest_product_records", schema_of(LANDING, RECORD_FILES["products"], batch=BIGINT)),
+    "product_id",
 )
 
 # A late row can do away with a version, so this history is kept apart from the one that facts
 # point to.
-CUSTOMER_HISTORY = replace(DIM_CUSTOMER, name="dim_customer_history")
-CUSTOMER_ROWS_SEEN = Table("customer_rows_seen", LANDED_TABLES["landed_customers"])
+CUSTOMER_HISTORY = _keyed_state(replace(DIM_CUSTOMER, name="dim_customer_history"), "customer_pk")
+CUSTOMER_ROWS_SEEN = _keyed_state(
+    Table("customer_rows_seen", LANDED_TABLES["landed_customers"]), "customer_id"
+)
 
-STG_LATEST_HEADERS = Table(
-    "stg_latest_headers", schema_of(LANDING, HEADERS, versions=BIGINT), key="order_id"
+STG_LATEST_HEADERS = _keyed_state(
+    Table("stg_latest_headers", schema_of(LANDING, HEADERS, versions=BIGINT)), "order_id"
 )
-HEADER_ROWS_SEEN = Table("header_rows_seen", schema_of(row_id=BIGINT), key="row_id")
+HEADER_ROWS_SEEN = _keyed_state(Table("header_rows_seen", schema_of(row_id=BIGINT)), "row_id")
 
 
 def _merge_newest_products(draft: Draft, records: DataFrame, number: int) -> None:
-    rivals = draft.read(NEWEST_PRODUCTS).unionByName(records.withColumn("batch", F.lit(number)))
-    draft.overwrite(NEWEST_PRODUCTS, newest(rivals, NEWEST_PRODUCTS.key))
-    merge_products(draft, draft.read(NEWEST_PRODUCTS).where(F.col("batch") == number))
+    key = NEWEST_PRODUCTS.ranged_by
+    arrived = materialize(newest(records, key).withColumn("batch", F.lit(number)))
+    rivals = draft.matching(NEWEST_PRODUCTS, arrived.select(key)).unionByName(arrived)
+    winners = materialize(newest(rivals, key).where(F.col("batch") == number))
+    draft.replace(NEWEST_PRODUCTS, winners, winners.select(key))
+    merge_products(draft, winners)
 
 
 def start_product_feed(inbox: str, mart: Mart, interval: str | None = None) -> StreamingQuery:
@@ -55,15 +70,14 @@ def start_product_feed(inbox: str, mart: Mart, interval: str | None = None) -> S
 def _revise_history(draft: Draft, landed: DataFrame, _: int) -> None:
     draft.append(CUSTOMER_ROWS_SEEN, first_per_run(landed, "customer_id"))
     arrived = draft.scan(CUSTOMER_ROWS_SEEN, draft.written(CUSTOMER_ROWS_SEEN))
-    affected = draft.read(CUSTOMER_ROWS_SEEN).join(arrived, "customer_id", "left_semi")
-    key = CUSTOMER_HISTORY.key
+    key, customers = CUSTOMER_HISTORY.key, arrived.select("customer_id")
+    affected = draft.matching(CUSTOMER_ROWS_SEEN, customers)
     versions = build_history(landed_sightings(affected), key, CUSTOMER_ATTRIBUTES)
-    known = draft.read(CUSTOMER_HISTORY).select(key, "start_date", CUSTOMER_HISTORY.surrogate)
-    draft.replace(
-        CUSTOMER_HISTORY,
-        versions.join(known, [key, "start_date"], "left"),
-        arrived.select(F.col("customer_id").alias(key)),
-    )
+    known = draft.matching(CUSTOMER_HISTORY, customers.toDF(key))
+    surrogates = known.select(key, "start_date", CUSTOMER_HISTORY.surrogate)
+    versions = materialize(versions.join(surrogates, [key, "start_date"], "left"))
+    changed = materialize(net_changes(known, versions).select(key).distinct())
+    draft.replace(CUSTOMER_HISTORY, versions.join(changed, key, "left_semi"), changed)
 
 
 def start_customer_feed(inbox: str, mart: Mart, interval: str | None = None) -> StreamingQuery:
@@ -77,15 +91,15 @@ def start_customer_feed(inbox: str, mart: Mart, interval: str | None = None) ->
 
 
 def _stage_latest(draft: Draft, landed: DataFrame, _: int) -> None:
-    keyed = landed.where(F.isnotnull("order_id"))
-    unseen = materialize(keyed.join(draft.read(HEADER_ROWS_SEEN), "row_id", "left_anti").distinct())
+    keyed = materialize(landed.where(F.isnotnull("order_id")).distinct())
+    seen = draft.matching(HEADER_ROWS_SEEN, keyed.select("row_id"))
+    unseen = materialize(keyed.join(seen, "row_id", "left_anti"))
     draft.append(HEADER_ROWS_SEEN, unseen)
     arrived = normalize(newest(unseen, "order_id", versions=F.count("*")), HEADERS)
-    draft.revise(
-        STG_LATEST_HEADERS,
-        unseen.select("order_id").distinct(),
-        lambda stored: newest(stored.unionByName(arrived), "order_id", versions=F.sum("versions")),
-    )
+    orders = unseen.select("order_id").distinct()
+    rivals = draft.matching(STG_LATEST_HEADERS, orders).unionByName(arrived)
+    latest = newest(rivals, "order_id", versions=F.sum("versions"))
+    draft.replace(STG_LATEST_HEADERS, latest, orders)
 
 
 def start_header_feed(inbox: str, mart: Mart, interval: str | None = None) -> StreamingQuery:

@@ -131,3 +131,19 @@ def test_a_repeated_header_counts_once_however_late(deliver):
     assert staged((1, SPRING, "1.5"), (1, SPRING, "1.5")) == [(SPRING, Decimal("1.5"), 1)]
     assert staged((3, AUTUMN, "unreadable")) == [(AUTUMN, None, 2)]
     assert staged((1, SPRING, "1.5"), (2, SUMMER, "7")) == [(AUTUMN, None, 3)]
+
+
+@pytest.mark.parametrize(
+    "start_feed, table, row",
+    [
+        (landed.start_product_feed, "landed_records", lambda n: ("products", f"{n},Bell,Parts,6")),
+        (landed.start_customer_feed, "landed_customers", lambda n: (n, "Ana")),
+        (landed.start_header_feed, "landed_headers", lambda n: (n, "2012-03-01")),
+    ],
+)
+def test_a_batch_leaves_the_state_of_other_keys_alone(deliver, start_feed, table, row):
+    before = deliver(start_feed, **{table: [(n, SPRING, *row(n)) for n in range(1, 500)]})
+    after = deliver(start_feed, **{table: [(900, SUMMER, *row(900))]})
+    for name, stored in before.tables.items():
+        assert set(stored.folders) < set(after.tables[name].folders)
+        assert after.tables[name].superseded == []
