@@ -13,9 +13,12 @@ from starmill.mart.store import Mart, Release, StoredTable
 def restore(mart: Mart, number: int) -> Release:
     """Publish the tables of an earlier release again, watermark included. No data is copied.
 
-    Surrogate keys that were given since are never given again. Feeds aren't rewound.
+    Surrogate keys that were given since are never given again. A feed never delivers a batch
+    twice, so a release from before its latest batch is refused: that batch would be lost.
     """
     earlier, draft = mart.release(number), mart.draft()
+    if ahead := [feed for feed, last in draft.batches.items() if earlier.batches.get(feed) != last]:
+        raise ValueError(f"Release {number} lacks batches of the feeds {', '.join(ahead)}")
     for name, stored in draft.base.tables.items():
         restored = earlier.tables.get(name, StoredTable(stored.columns))
         draft.tables[name] = replace(restored, last_key=stored.last_key)

@@ -149,3 +149,20 @@ def test_a_scratch_scope_removes_its_own_folders_only(spark):
     assert inside.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert outside.exists()
     assert not inside.exists()
+
+
+def test_a_restore_never_loses_the_batch_of_a_feed(mart, first):
+    fed = mart.apply_once("inbox", 0, lambda draft: None)
+    with pytest.raises(ValueError, match="lacks batches of the feeds inbox"):
+        upkeep.restore(mart, first.number)
+    assert upkeep.restore(mart, fed.number).number == fed.number + 1
+
+
+def test_an_appended_member_may_not_repeat_a_published_key(mart):
+    member, draft = frame(mart.spark, DIM_PRODUCT.schema, [{"product_pk": 1}]), mart.draft()
+    draft.append(DIM_PRODUCT, member)
+    draft.publish()
+    draft = mart.draft()
+    draft.append(DIM_PRODUCT, member)
+    with pytest.raises(ConstraintViolation, match="product_pk: 1 values break unique"):
+        publish_checked(draft, members_kept=True)
