@@ -23,8 +23,13 @@ _CLOCK = (
     r"(?::(\d\d)(?::(\d\d)(?:[.,]\d++)?)?)?(?!\d)(?:\s?([ap])\.?m\b\.?)?"
     r"(?:\s?(?:z|utc|gmt|bst|[wce]es?t|[ecmp][sd]t)\b)?(?:\s?[+-]\d\d(?::?\d\d)?\b)?"
 )
-# A date and a clock time without any separators, and the same with a clock that can be found.
-_COMPACT = (r"\b(\d{8})[t ]?(\d\d)(\d\d)(\d\d)(?!\d)", "$1 $2:$3:$4")
+# Rewrites after which the clock can be found: one without separators, one joined to its date by a
+# colon, and one with points.
+_CLOCK_SPELLINGS = (
+    (r"\b(\d{8})[t ]?(\d\d)(\d\d)(\d\d)(?!\d)", "$1 $2:$3:$4"),
+    (r"\A([^:]*+)(?<=\d{4}|[a-z]{3}-?\d\d|\d[./-]\d\d?):(?=\d\d?(?:[:.]\d\d|\s?[ap]m))", "$1 "),
+    (r"(?<=\d)(?:\s++(?:at\s++)?|t)(\d\d?)\.(\d\d)\.(\d\d)(?!\d)", " $1:$2:$3"),
+)
 # Weekdays, ordinal endings and linking words say nothing about the date.
 _FILLER = (
     r"\b(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?|the|of|at|on)\b"
@@ -96,8 +101,11 @@ def with_free_form_time(
     """
     text, parts, date = F.col("_text"), F.col("_parts"), F.col("_date")
     time = F.try_make_timestamp(_year(date[0]), _month(date[1]), date[2].cast(INT), *_clock(text))
+    respelled = lower_ascii(cell)
+    for spelling in _CLOCK_SPELLINGS:
+        respelled = F.regexp_replace(respelled, *spelling)
     steps = {
-        "_text": F.regexp_replace(lower_ascii(cell), *_COMPACT),
+        "_text": respelled,
         "_parts": _date_parts(text),
         "_date": _year_month_day(parts, day_first),
         name: plausible_time(time),

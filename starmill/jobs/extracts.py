@@ -9,14 +9,32 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from starmill.operators.normalize import as_text
+from starmill.datatypes import TEXT, schema_of
+from starmill.functions.text import NULL_MARKER
+from starmill.operators.normalize import as_text, column_kinds
 from starmill.plans import extracts
+from starmill.plans.handover import own_rows, write_own_extract
 from starmill.scratch import materialize, scratch_folder
-from starmill.sources.csv_files import write_csv
+from starmill.sources.csv_files import read_csv, write_csv
 from starmill.sources.schemas import EXTRACTS
 from starmill.sources.tables import HISTORY_START, ParquetSource, Source
 
+# Each landed header beside what the source says about its order, and the kinds of those columns.
+LANDED_AGAINST_SOURCE = """
+    SELECT row_id, order_id, store_id, landed.sales_person_id, online_order, landed.order_date,
+        totaldue, online_order_flag, modified_date, total_due
+    FROM (SELECT DISTINCT * FROM {landed_headers} WHERE run_ts >= :cutoff) landed
+    LEFT JOIN {order_headers} ON sales_order_id = order_id
+"""
+LANDED_KINDS = column_kinds(
+    integers=("row_id", "order_id", "store_id", "absent"),
+    flags=("online_order", "online_order_flag"),
+    times=("order_date", "modified_date"),
+    amounts=("totaldue", "total_due"),
+)
+
 
 def _exported(name: str, extract: DataFrame, out_dir: str | None) -> DataFrame:
     rows = materialize(extract)
@@ -87,3 +105,22 @@ def export_normalized_text(
     cells = as_text(headers.drop("billtoaddressid", "shiptoaddressid"))
     write_csv(cells, f"{out_dir or scratch_folder(spark)}/header_cells")
     return cells
+
+
+def extract_own_query(
+    spark: SparkSession,
+    data_dir: str,
+    query: str = LANDED_AGAINST_SOURCE,
+    kinds: StructType = LANDED_KINDS,
+    cutoff: datetime = HISTORY_START,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Export a query of your own with its columns normalised, and return the written cells.
+
+    ``kinds`` comes from ``column_kinds``. A column that the query lacks is skipped, and one without
+    a kind keeps its text.
+    """
+    source, folder = ParquetSource(spark, data_dir), f"{out_dir or scratch_folder(spark)}/own"
+    write_own_extract(source, query, folder, cutoff, kinds)
+    cells = schema_of(**dict.fromkeys(own_rows(source, query, cutoff).columns, TEXT))
+    return read_csv(spark, folder, cells).fillna(NULL_MARKER)

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmill.datatypes import BIGINT, FLAG, MONEY, TEXT, TIME, schema_of
 from starmill.functions import cells
 from starmill.functions.dates import whole_seconds
+from starmill.functions.free_dates import with_free_form_time
 from starmill.functions.text import NULL_MARKER
 
 
@@ -38,20 +40,34 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return value if source == target else value.try_cast(target)
 
 
-def normalize(rows: DataFrame, schema: T.StructType) -> DataFrame:
+def column_kinds(
+    integers: Iterable[str] = (),
+    flags: Iterable[str] = (),
+    times: Iterable[str] = (),
+    amounts: Iterable[str] = (),
+) -> T.StructType:
+    """A schema for :func:`normalize` from the names of the columns of each kind."""
+    kinds = ((integers, BIGINT), (flags, FLAG), (times, TIME), (amounts, MONEY))
+    return schema_of(**{name: kind for names, kind in kinds for name in names})
+
+
+def normalize(rows: DataFrame, schema: T.StructType, free_form_times: bool = False) -> DataFrame:
     """Convert the columns named in ``schema`` to its types; those that ``rows`` lacks are skipped.
 
-    Text is read by :mod:`starmill.functions.cells`. A number is a true flag if its whole part
-    isn't zero, and times are cut to whole seconds.
+    Text is read by :mod:`starmill.functions.cells`, and with ``free_form_times`` also in human
+    spellings such as ``5 Mar 2012``. A number is a true flag if its whole part isn't zero, and
+    times are cut to whole seconds.
     """
-    present = {field.name: field.dataType for field in rows.schema}
-    return rows.withColumns(
-        {
-            field.name: convert(F.col(field.name), present[field.name], field.dataType)
-            for field in schema
-            if field.name in present
-        }
-    )
+    present, converted, spare = {field.name: field.dataType for field in rows.schema}, {}, []
+    for name, target in ((field.name, field.dataType) for field in schema if field.name in present):
+        converted[name] = convert(F.col(name), present[name], target)
+        if free_form_times and (present[name], target) == (TEXT, TIME):
+            spare.append(f"_free_{name}")
+            refused = F.when(converted[name].isNull(), F.col(name))
+            rows = with_free_form_time(rows, spare[-1], refused)
+            converted[name] = F.coalesce(converted[name], spare[-1])
+    rows = rows.withColumns(converted)
+    return rows.drop(*spare) if spare else rows
 
 
 def zero_fill(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

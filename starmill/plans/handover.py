@@ -10,8 +10,10 @@ from functools import partial
 from string import Formatter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmill.functions.cells import render
 from starmill.functions.dates import utc
 from starmill.mart import control
 from starmill.mart.model import (
@@ -45,19 +47,31 @@ def write_extracts(source: Source, folder: str, cutoff: datetime) -> dict[str, i
     return extracts.export_all(source, orders, materialize(items), folder)
 
 
+def own_rows(source: Source, query: str, cutoff: datetime) -> DataFrame:
+    """The result of a query as :func:`write_own_extract` takes it."""
+    tables = {name: source.table(name) for _, name, _, _ in Formatter().parse(query) if name}
+    return source.spark.sql(query, {"cutoff": utc(cutoff)}, **tables)
+
+
 @scratch_scope()
 def write_own_extract(
-    source: Source, query: str, folder: str, cutoff: datetime, types: StructType | None = None
+    source: Source,
+    query: str,
+    folder: str,
+    cutoff: datetime,
+    types: StructType | None = None,
+    free_form_times: bool = False,
 ) -> int:
     """Export the result of a Spark SQL query in the hand-over format; returns its row count.
 
     The query names input tables in braces, as in ``FROM {order_headers}``, doubles any other
-    braces, and may use the parameter ``:cutoff``. The columns in ``types`` are normalised first.
+    braces, and may use the parameter ``:cutoff``. The columns in ``types`` are normalised, and
+    written as a bulk loader expects them.
     """
-    source = source.reopened()
-    tables = {name: source.table(name) for _, name, _, _ in Formatter().parse(query) if name}
-    rows = source.spark.sql(query, {"cutoff": utc(cutoff)}, **tables)
-    return write_csv(normalize(rows, types or StructType()), folder)
+    rows = own_rows(source.reopened(), query, cutoff)
+    named = StructType([column for column in types or () if column.name in rows.columns])
+    texts = {column.name: render(F.col(column.name), column.dataType) for column in named}
+    return write_csv(normalize(rows, named, free_form_times).withColumns(texts), folder)
 
 
 @scratch_scope()
@@ -68,6 +82,7 @@ def copy_source(source: Source, folder: str) -> None:
         source.table(name).write.parquet(f"{folder}/{name}.parquet")
 
 
+@scratch_scope()
 def load_extracts(
     folder: str, mart: Mart, run_ts: datetime, process: str = control.SALES_PROCESS
 ) -> LoadReport:
@@ -93,5 +108,6 @@ def load_extracts(
         }
         merged = run_together(mart.spark, merges)
         loaded = load_facts(draft, batch, run_ts)
-        finish_run(draft, process, batch, batch.counts, loaded)
-        return LoadReport(draft.publish(), batch.counts, merged, loaded, folder)
+        extracted = run_together(mart.spark, {name: extract(name).count for name in EXTRACTS})
+        finish_run(draft, process, batch, extracted, loaded)
+        return LoadReport(draft.publish(), extracted, merged, loaded, folder)
