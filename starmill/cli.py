@@ -16,6 +16,7 @@ from starmill.mart import control
 from starmill.mart.constraints import constraint_report
 from starmill.mart.model import CONTROL_LOADS, MART_TABLES, STAR
 from starmill.mart.store import Mart
+from starmill.operators.normalize import column_kinds
 from starmill.plans import corrections, handover, mirror, rebuild, status, upkeep
 from starmill.plans.load import LoadOptions, load_mart
 from starmill.scratch import materialize
@@ -72,8 +73,10 @@ def _load(args: Namespace) -> None:
 
 def _backfill(args: Namespace) -> None:
     """Load the facts of one period again."""
-    mart = _existing_mart(args)
-    corrections.backfill_period(_source(args), mart, args.start, args.end, args.run_time)
+    mart, period = _existing_mart(args), (args.start, args.end)
+    corrections.backfill_period(
+        _source(args), mart, *period, args.run_time, move_redated=args.move_redated
+    )
 
 
 def _feed(args: Namespace) -> None:
@@ -85,7 +88,10 @@ def _feed(args: Namespace) -> None:
 def _extract(args: Namespace) -> None:
     """Write the six extracts, or one of your own, as CSV without loading anything."""
     if args.query:
-        handover.write_own_extract(_source(args), args.query, args.folder, args.cutoff)
+        kinds = column_kinds(args.integers, args.flags, args.times, args.amounts)
+        handover.write_own_extract(
+            _source(args), args.query, args.folder, args.cutoff, kinds, args.free_form_times
+        )
     else:
         handover.write_extracts(_source(args), args.folder, args.cutoff)
 
@@ -227,6 +233,9 @@ def build_parser() -> ArgumentParser:
     backfill = add("backfill", _backfill, _add_mart, _add_source, _add_run_time)
     backfill.add_argument("start", type=date.fromisoformat, help="the first day")
     backfill.add_argument("end", type=date.fromisoformat, help="the day after the last")
+    backfill.add_argument(
+        "--move-redated", action="store_true", help="take its orders out of other periods"
+    )
 
     feed = add("feed", _feed, _add_mart, _add_source)
     feed.add_argument("inbox", help="the folder in which order headers arrive")
@@ -235,6 +244,11 @@ def build_parser() -> ArgumentParser:
     extract = add("extract", _extract, _add_folder, _add_source)
     extract.add_argument("--cutoff", type=utc, default=HISTORY_START, help="the first order date")
     extract.add_argument("--query", help="Spark SQL with tables in {braces}; may use :cutoff")
+    for kind in ("integers", "flags", "times", "amounts"):
+        extract.add_argument(
+            f"--{kind}", nargs="+", default=(), metavar="COLUMN", help=f"the query's {kind}"
+        )
+    extract.add_argument("--free-form-times", action="store_true", help="also read '5 Mar 2012'")
 
     add("copy-source", _copy_source, _add_folder, _add_source)
     add("load-csv", _load_csv, _add_mart, _add_folder, _add_run_time)

@@ -77,12 +77,14 @@ def fact_reseller_zero_fill(
     )
 
 
-def _load_and_revise(source: Source, cutoff: datetime) -> tuple[Release, Release]:
+def _load_and_revise(
+    source: Source, cutoff: datetime, options: LoadOptions = FACTS_ONLY
+) -> tuple[Release, Release]:
     """The facts as loaded, and after the landed headers were applied to them as corrections."""
     mart = Mart.temporary(source.spark)
-    loaded = load_mart(source, mart, MIDDLE_RUN, cutoff, FACTS_ONLY).release
+    loaded = load_mart(source, mart, MIDDLE_RUN, cutoff, options).release
     headers = newest_headers(source.table("landed_headers"))
-    return loaded, corrections.apply_revisions(source, mart, headers, FINAL_RUN, FACTS_ONLY)
+    return loaded, corrections.apply_revisions(source, mart, headers, FINAL_RUN, options)
 
 
 def fact_apply_revisions(
@@ -109,9 +111,11 @@ def fact_restatement(
     """How the landed corrections restate sales that were already published.
 
     One row per channel and day that gained or lost lines, with the net change in quantity and in
-    revenue. A line whose order changed in any way counts as both removed and added.
+    revenue. A line whose order changed its day, channel, buyer or an amount counts as both
+    removed and added.
     """
-    changes = fact_changes(*_load_and_revise(ParquetSource(spark, data_dir), cutoff))
+    source, with_members = ParquetSource(spark, data_dir), LoadOptions(export_csv=False)
+    changes = fact_changes(*_load_and_revise(source, cutoff, with_members))
     delta = F.col("delta")
     return changes.groupBy("channel", "date_key").agg(
         F.sum(F.greatest(delta, F.lit(0))).alias("added_rows"),

@@ -20,6 +20,10 @@ from starmill.scratch import materialize, scratch_scope
 from starmill.sources.tables import Source
 
 
+class RedatedOrders(RuntimeError):
+    """A backfill met orders that the facts hold under a day outside its period."""
+
+
 def apply_revisions(
     source: Source,
     mart: Mart,
@@ -46,10 +50,13 @@ def backfill_period(
     end: date,
     run_ts: datetime,
     options: LoadOptions = WHOLE_MART,
+    move_redated: bool = False,
 ) -> Release:
     """Replace the facts of the days from ``start`` to before ``end`` by what the source has now.
 
-    Other rows keep all their values, and files without a row of the period aren't rewritten.
+    Other rows keep all their values, and files without a row of the period aren't rewritten. An
+    order that has since been dated into the period would thus stand twice. So nothing is published
+    then, unless ``move_redated`` allows its rows outside the period to go.
     """
     day = F.col("date_key")
     in_period = (day >= date_key(F.lit(start))) & (day < date_key(F.lit(end)))
@@ -57,9 +64,15 @@ def backfill_period(
     draft = mart.draft()
     source = source.reopened().dated(datetime.combine(start, time()), datetime.combine(end, time()))
     batch, _ = prepare_batch(draft, source, extracts.order_headers(source), run_ts, options)
+    orders, ids = batch.orders.rows.select(F.col("order_id").alias("sale_pk")), batch.orders.ids
 
     def refill(channel: Channel) -> None:
-        draft.replace_where(channel.fact, fact_rows(draft, channel, batch, run_ts), in_period)
+        fact = channel.fact
+        if elsewhere := draft.matching(fact, orders, ids).where(~in_period.eqNullSafe(True)).head():
+            if not move_redated:
+                raise RedatedOrders(f"{fact.name} has order {elsewhere.sale_pk} in another period")
+            draft.revise(fact, orders, lambda old: old.join(orders, "sale_pk", "left_anti"), ids)
+        draft.replace_where(fact, fact_rows(draft, channel, batch, run_ts), in_period)
 
     run_together(mart.spark, {each.name: partial(refill, each) for each in options.channels})
     return publish_checked(draft, members_kept=True)

@@ -46,9 +46,14 @@ def load_audit_counts(
 
 
 def check_mart_constraints(
-    spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_START
+    spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_START, mart: str | None = None
 ) -> DataFrame:
-    """Load a mart and report on each of its unique keys, required columns and foreign keys."""
+    """Report on each unique key, required column and foreign key of a mart.
+
+    It is the existing one in the folder ``mart``, or else one that is loaded from the tables.
+    """
+    if mart:
+        return constraint_report(Mart(spark, mart).latest())
     source, options = ParquetSource(spark, data_dir), LoadOptions(export_csv=False)
     report = load_mart(source, Mart.temporary(spark), FINAL_RUN, cutoff, options)
     return constraint_report(report.release)

@@ -41,6 +41,14 @@ def test_extract_then_load_the_files(mart, tables, tmp_path):
     assert sales(mart.latest()) == SHOP_SALES
 
 
+def test_an_own_extract_takes_column_kinds_and_free_form_times(spark, tables, tmp_path):
+    query = "SELECT '7.0' id, 'Yes' ok, '1.50' sum, '05MAR2012:10:00:00' a, '2012-03-05 10.30.00' b"
+    kinds = "--integers id absent --flags ok --amounts sum --times a b --free-form-times".split()
+    main(["extract", str(tmp_path / "own"), "--tables", tables, "--query", query, *kinds])
+    (file,) = (tmp_path / "own").glob("*.csv")
+    assert file.read_text().splitlines()[1] == "7,t,1.5,2012-03-05 10:00:00,2012-03-05 10:30:00"
+
+
 def test_jobs_are_listed_and_run_by_name(spark, tables, capsys):
     main(["jobs"])
     assert set(all_jobs()) <= set(capsys.readouterr().out.splitlines())

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from starmill import LoadOptions, ParquetSource, load_mart
 from starmill.datatypes import FLAG, TIME, schema_of
 from starmill.functions.dates import utc
+from starmill.jobs.customer_history import dim_customer_refresh
+from starmill.jobs.facts import fact_restatement
 from starmill.mart import control
 from starmill.mart.model import (
     CONTROL_LOADS,
@@ -26,8 +28,10 @@ from starmill.mart.store import Mart
 from starmill.plans import corrections, handover
 from starmill.plans.dimensions import MergeCounts
 from starmill.plans.facts import fact_changes
+from starmill.plans.staging import STG_LANDED_ITEMS, stage_landed_items
 from starmill.plans.summaries import MONTHLY_PRODUCT_SALES, refresh_product_summary
-from tests.helpers import at, rows_of, write_tables
+from starmill.quality.audits import check_mart_constraints
+from tests.helpers import at, frame, rows_of, write_tables
 from tests.shop import SHOP, SHOP_SALES, line, members, order, sales
 
 MONDAY, TUESDAY, START = at("2012-03-05"), at("2012-03-06"), at("2010-01-01")
@@ -189,4 +193,68 @@ def test_a_load_in_two_halves_gives_the_same_mart(spark, shop, loaded, tmp_path)
     release = handover.load_extracts(folder, Mart.temporary(spark), MONDAY).release
     assert sales(release) == SHOP_SALES
     assert all(members(release, table) == members(loaded.release, table) for table in DIMENSIONS)
-    assert control.watermark(release) == control.watermark(loaded.release)
+    assert rows_of(release.read(CONTROL_LOADS)) == rows_of(loaded.release.read(CONTROL_LOADS))
+
+
+def test_a_batch_without_changes_only_appends_and_opens_no_far_folder(shop, mart, loaded):
+    source = shop(order_headers=[*SHOP["order_headers"], order(6, "2012-03-05", True, 10)])
+    before, after = loaded.release, load_mart(source, mart, TUESDAY).release
+    for table in DIM_CUSTOMER, DIM_RESELLER, DIM_SALESPERSON:
+        assert after.stored(table) == before.stored(table)
+    assert rows_of(after.unshared_rows(DIM_PRODUCT, before), "product_pk") == [(101,)]
+    found = after.matching(FACT_INTERNET_SALES, frame(mart.spark, "sale_pk long", [(1,)]))
+    assert [file.split("/")[-2] for file in found.inputFiles()] == ["part=2011"]
+
+
+def test_backfill_never_publishes_a_redated_order_twice(shop, mart, loaded):
+    source = shop(order_headers=[order(1, "2011-06-15", True, 10)])
+    june = date(2011, 6, 1), date(2011, 7, 1)
+    with pytest.raises(corrections.RedatedOrders, match="order 1 "):
+        corrections.backfill_period(source, mart, *june, TUESDAY)
+    assert mart.latest().number == loaded.release.number
+    release = corrections.backfill_period(source, mart, *june, TUESDAY, move_redated=True)
+    assert sales(release) == [("internet", 1, 20110615, "Ana Lee", "Bell", 1)] * 2 + SHOP_SALES[2:]
+
+
+def test_a_restaged_run_without_usable_records_is_empty(shop, mart):
+    draft = mart.draft()
+    first = [(1, MONDAY, "items", "1,1,100,5,1,5"), (2, TUESDAY, "items", "2,2,100,5,1,5")]
+    for records in first, [(1, MONDAY, "items", "cut,off")]:
+        stage_landed_items(draft, shop(landed_records=records).table("landed_records"))
+    assert rows_of(draft.read(STG_LANDED_ITEMS), "row_id") == [(2,)]
+
+
+def test_a_correction_of_only_the_buyer_is_a_restatement(spark, shop):
+    names = "row_id run_ts order_id order_date online_order customer_id store_id totaldue".split()
+    other_customer = 1, MONDAY, 1, "2011-05-01", "t", 20, None, "1"
+    other_store = 2, MONDAY, 2, "2012-03-01", "f", 20, "8", "2"
+    unchanged = 3, MONDAY, 3, "2012-03-02", "t", 20, "7", "3"
+    landed = [dict(zip(names, row)) for row in (other_customer, other_store, unchanged)]
+    assert rows_of(fact_restatement(spark, shop(landed_headers=landed).folder)) == [
+        ("internet", 20110501, 2, 2, 0, 0),
+        ("reseller", 20120301, 1, 1, 0, 0),
+    ]
+
+
+def test_a_refresh_skips_and_counts_customers_that_landed_later(spark, shop, caplog):
+    landed = [(1, at("2016-01-01"), 10, "Ana", "Newer"), (2, MONDAY, 20, "Old", "Name")]
+    versions = dim_customer_refresh(spark, shop(landed_customers=landed).folder)
+    assert rows_of(versions, "customer_pk", "customer_name", "start_date", "end_date") == [
+        (10, "Ana Newer", at("2016-01-01"), None),
+        (20, "", at("2015-01-01"), None),
+        (20, "Old Name", MONDAY, at("2015-01-01")),
+    ]
+    assert "skipped 1 outdated rows" in caplog.text
+
+
+def test_the_constraint_check_reports_a_damaged_mart(spark, mart, loaded):
+    draft = mart.draft()
+    draft.overwrite(DIM_PRODUCT, draft.read(DIM_PRODUCT).limit(0))
+    draft.append(DIM_CUSTOMER, draft.read(DIM_CUSTOMER).drop("customer_sk"))
+    draft.publish()
+    broken = check_mart_constraints(spark, "unused", mart=mart.root).where("NOT passed")
+    assert rows_of(broken, "table_name", "key_column", "rule", "violations") == [
+        ("dim_customer", "customer_pk", "unique", 2),
+        ("fact_internet_sales", "product_sk", "foreign_key", 3),
+        ("fact_reseller_sales", "product_sk", "foreign_key", 1),
+    ]
