@@ -18,6 +18,7 @@ from starmill.mart.model import (
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
+    DIM_SALESPERSON,
     FACT_INTERNET_SALES,
     FACT_RESELLER_SALES,
     MART_TABLES,
@@ -39,6 +40,7 @@ from starmill.plans.status import inventory, row_count
 from starmill.scratch import scratch_folder
 from starmill.sources.csv_files import is_header_only
 from starmill.sources.schemas import EXTRACTS
+from starmill.sources.stacked import StackedSource
 from starmill.sources.tables import HISTORY_START, ParquetSource
 
 _WITHOUT_CSV = LoadOptions(export_csv=False)
@@ -85,6 +87,28 @@ def mart_load_from_landed(
     return lines.select("channel", *keys, "quantity", "unit_price", "total")
 
 
+def mart_load_from_relations(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: datetime = HISTORY_START,
+    run_ts: datetime = FINAL_RUN,
+) -> DataFrame:
+    """Build the mart from a source's sixteen unfolded relations and return its sales lines.
+
+    Each line also has its buyer's details and the name of its order's salesperson.
+    """
+    mart = Mart(spark, target) if target else Mart.temporary(spark)
+    source = StackedSource(ParquetSource(spark, data_dir).table("source_relations"))
+    release = load_mart(source, mart, run_ts, cutoff).release
+    handlers = release.read(STG_SALES_ORDERS).selectExpr(
+        "order_id AS sale_pk", "sales_person_id AS salesperson_pk"
+    )
+    named = handlers.join(release.read(DIM_SALESPERSON), "salesperson_pk")
+    lines = sales_lines(release, "email", *extracts.PLACE).drop("date_key")
+    return lines.join(named, "sale_pk", "left").select(*lines.columns, "salesperson_name")
+
+
 def mart_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a mart that has only its date dimension, twice over, and list its tables."""
     mart = Mart.temporary(spark)

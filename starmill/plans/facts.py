@@ -86,13 +86,18 @@ def all_facts(release: Release, channels: Iterable[Channel] = CHANNELS) -> DataF
     )
 
 
-def sales_lines(release: Release) -> DataFrame:
-    """Both facts joined to their dimensions: the flat view that reporting tools start from."""
+def sales_lines(release: Release, *extra: str) -> DataFrame:
+    """Both facts joined to their dimensions: the flat view that reporting tools start from.
+
+    ``extra`` names further columns of the facts or the buyers, null in a channel that lacks them.
+    """
 
     def with_buyer(channel: Channel) -> DataFrame:
         names = {channel.buyers.key: "buyer_pk", _BUYER_NAMES[channel]: "buyer_name"}
         facts = all_facts(release, [channel])
-        return with_member(release, facts, channel.buyers, *names).withColumnsRenamed(names)
+        details = (name for name in extra if name in channel.buyers.schema.names)
+        linked = with_member(release, facts, channel.buyers, *names, *details)
+        return linked.withColumnsRenamed(names)
 
     product = ("product_pk", "product_name", "product_category")
     lines = union_all(with_buyer(channel) for channel in CHANNELS)
@@ -108,6 +113,7 @@ def sales_lines(release: Release) -> DataFrame:
         "quantity",
         "unit_price",
         "total",
+        *extra,
     )
 
 

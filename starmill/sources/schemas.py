@@ -76,7 +76,33 @@ LANDED_TABLES = {
     "landed_records": schema_of(LANDING, file_name=TEXT, csv_text=TEXT),
 }
 
-INPUT_TABLES = ORDER_ENTRY_TABLES | LANDED_TABLES
+# The tables whose later state is delivered in later_relations.
+CHANGING_TABLES = ("persons", "person_emails", "person_addresses", "products", "stores")
+
+# Tables that each hold several relations: the columns of all of them, and whose each row is.
+_STACKING = schema_of(row_id=BIGINT, relation=TEXT)
+_SOURCE_COLUMNS = {
+    BIGINT: "salesorderid customerid salespersonid billtoaddressid shiptoaddressid productid"
+    " salesorderdetailid personid storeid territoryid businessentityid emailaddressid addressid"
+    " stateprovinceid productsubcategoryid productcategoryid countryregionid",
+    INT: "orderqty",
+    FLAG: "onlineorderflag",
+    TIME: "orderdate modifieddate",
+    MONEY: "subtotal taxamt freight totaldue unitprice linetotal listprice",
+    TEXT: "firstname lastname emailaddress city name countryregioncode",
+}
+STACKED_TABLES = {
+    "later_relations": schema_of(
+        _STACKING,
+        **{c.name: c.dataType for table in CHANGING_TABLES for c in ORDER_ENTRY_TABLES[table]},
+    ),
+    "source_relations": schema_of(
+        _STACKING,
+        **{name: kind for kind, names in _SOURCE_COLUMNS.items() for name in names.split()},
+    ),
+}
+
+INPUT_TABLES = ORDER_ENTRY_TABLES | LANDED_TABLES | STACKED_TABLES
 
 # Order headers once they are normalised.
 HEADERS = schema_of(
