@@ -166,19 +166,15 @@ def _single_windows(passages: DataFrame, length: int) -> DataFrame:
 
 def _search_shard(passages: pa.Table, length: int) -> pa.Table:
     """The maximal intervals of each passage that strings repeated within the shard cover."""
-    # A second copy makes a passage repeat just as any number of copies would.
-    twice = np.flatnonzero(passages["copies"].to_numpy() > 1)
-    texts = passages["content"].to_pylist() + passages["content"].take(twice).to_pylist()
+    texts = passages["content"].to_pylist()
     data, origins = b"".join(texts), offsets_of([len(text) for text in texts])
     order = suffix_array(data)
     strings = np.cumsum(permuted_common_prefixes(data, order)[order] < length)
 
-    # Suffixes that run into the next passage before they reach the length don't count.
-    fits = np.ones(len(data), bool)
-    fits[ranges(origins[1:] - length + 1, np.full(len(texts), length - 1))] = False
-    order, strings = order[fits[order]], strings[fits[order]]
-    starts = np.sort(order[np.bincount(strings)[strings] > 1])
-    starts = starts[starts < origins[len(passages)]]
+    # A suffix counts once per copy of its passage, unless that ends before the length is reached.
+    counts = np.repeat(passages["copies"].to_numpy().clip(max=2).astype(np.int8), np.diff(origins))
+    counts[ranges(origins[1:] - length + 1, np.full(len(texts), length - 1))] = 0
+    starts = np.sort(order[(np.bincount(strings, counts[order]) > 1)[strings]])
     owners = np.searchsorted(origins, starts, "right") - 1
     starts, stops, owners = merge_windows(starts, length, owners)
     return pa.table(
