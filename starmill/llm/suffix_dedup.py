@@ -8,14 +8,14 @@ windows pick equal anchors. Windows whose anchor is unique can't repeat. The oth
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import merge_windows, offsets_of, ranges, run_offsets, structs_of
+from starmill.llm.arrays import lists_of, merge_windows, offsets_of, ranges, run_offsets, structs_of
 from starmill.llm.frames import (
     by_shard,
     digest,
@@ -25,11 +25,11 @@ from starmill.llm.frames import (
     store,
     store_measured,
     utf8,
-    with_fields,
 )
 from starmill.llm.hashing import BASE, hash_slices, lanes
 from starmill.llm.suffix_array import permuted_common_prefixes, suffix_array
 from starmill.llm.words import blocks
+from starmill.operators.combine import union_all
 
 SHARD_BYTES = 4 * 1024**2
 HOME_BYTES = 256 * 1024
@@ -37,6 +37,7 @@ HOME_BYTES = 256 * 1024
 _STRETCH = 16 * 1024
 # An anchor seen at most this often shares its home with its neighbours, to keep passages whole.
 _RARE = 8
+_SPANS = "key binary, spans array<struct<start: long, stop: long>>"
 
 
 def _stretches(docs: DataFrame, text: str, length: int) -> DataFrame:
@@ -47,14 +48,13 @@ def _stretches(docs: DataFrame, text: str, length: int) -> DataFrame:
     return (
         texts.withColumn("key", digest(F.col("content")))
         .withColumn("stretch", F.explode(starts))
-        .select("key", "stretch", content.alias("content"))
+        .select("key", "stretch", content.alias("content"), F.lit(1).alias("copies"))
     )
 
 
-def _anchor_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The runs of consecutive windows with the same anchor, and the text of each run."""
+def _anchor_runs(texts: list[bytes], length: int, width: int) -> tuple[np.ndarray, dict]:
+    """The text and the columns of each run of windows that share an anchor ``width`` bytes wide."""
     data, origins = b"".join(texts), offsets_of([len(text) for text in texts])
-    width = max(length // 3, min(length, 8))
     choices = length - width + 1
 
     # A window's anchor starts at the first of its places with the least draw.
@@ -84,11 +84,12 @@ def _anchor_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, dict[str,
     }
 
 
-def _anchors(stretches: DataFrame, length: int) -> DataFrame:
+def _anchors(stretches: DataFrame, length: int, width: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in blocks(batch["content"]):
-                owners, runs = _anchor_runs(texts, length)
+                owners, runs = _anchor_runs(texts, length, width)
+                runs["seen"] *= batch["copies"].to_numpy()[first + owners]
                 places = {name: batch[name].take(first + owners) for name in ("key", "stretch")}
                 yield pa.record_batch(places | runs)
 
@@ -96,41 +97,45 @@ def _anchors(stretches: DataFrame, length: int) -> DataFrame:
     return stretches.mapInArrow(find, schema)
 
 
-def _join_neighbours(runs: Column) -> Column:
-    """Merge sorted runs that follow each other directly and have the same home."""
+def _merged(runs: Column, touch: Callable[[Column, Column], Column]) -> Column:
+    """Merge the neighbours that ``touch`` in an array whose starts and stops both ascend."""
 
     def apart(left: Column, right: Column) -> Column:
-        return ~(left.stop.eqNullSafe(right.start) & left.home.eqNullSafe(right.home))
+        return ~touch(left, right).eqNullSafe(True)
 
     opening = F.filter(runs, lambda run, index: apart(F.get(runs, index - 1), run))
     closing = F.filter(runs, lambda run, index: apart(run, F.get(runs, index + 1)))
     return F.zip_with(opening, closing, lambda first, last: first.withField("stop", last.stop))
 
 
-def _passages(stretches: DataFrame, length: int) -> DataFrame:
+def _passages(stretches: DataFrame, length: int, width: int) -> DataFrame:
     """The passages whose anchors are seen more than once, with the ``copies`` of their text."""
-    runs = store(_anchors(stretches, length))
+
+    def same_route(left: Column, right: Column) -> Column:
+        return (left.stop == right.start) & (left.home == right.home)
+
+    runs = store(_anchors(stretches, length, width))
     homes = store(
         runs.groupBy("anchor")
         .agg(F.sum("seen").alias("seen"), F.min(F.xxhash64("key", "stretch")).alias("leader"))
         .where("seen > 1")
         .selectExpr("anchor", f"if(seen <= {_RARE}, leader, anchor) AS home")
     )
-    routes = store(
+    routes = (
         runs.join(homes, "anchor")
         .groupBy("key", "stretch")
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop", "home"))).alias("runs"))
-        .withColumn("runs", _join_neighbours(F.col("runs")))
+        .withColumn("runs", _merged(F.col("runs"), same_route))
     )
     distinct = stretches.groupBy("key", "stretch").agg(
-        F.first("content").alias("content"), F.count("*").alias("copies")
+        F.first("content").alias("content"), F.sum("copies").alias("copies")
     )
     return (
         distinct.join(routes, ["key", "stretch"])
         .select("key", "stretch", "content", "copies", F.inline("runs"))
         .selectExpr(
             "key",
-            "stretch + start AS start",
+            "stretch + start AS offset",
             "home",
             f"substring(content, start + 1, stop - start + {length - 1}) AS content",
             "copies",
@@ -138,32 +143,6 @@ def _passages(stretches: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _distinct(passages: DataFrame) -> DataFrame:
-    """Each passage once, with its copies in all texts together."""
-    return passages.groupBy("home", "content").agg(F.sum("copies").alias("copies"))
-
-
-def _single_windows(passages: DataFrame, length: int) -> DataFrame:
-    """Split the passages of crowded homes into windows, each of which is its own anchor.
-
-    A common phrase in ever different surroundings crowds a home. A window needs a home of its own
-    only if its hash is seen again, and it lies in a passage that doesn't repeat as a whole.
-    """
-    offsets = F.explode(F.sequence(F.lit(0), F.length("content") - length))
-    window = F.substring("content", F.col("offset") + 1, length)
-    hashed = passages.withColumn("offset", offsets).withColumn("home", F.xxhash64(window))
-    needed = store(
-        hashed.groupBy("home")
-        .agg(((F.sum("copies") > 1) & (F.min("copies") == 1)).alias("needed"))
-        .where("needed")
-    )
-    return (
-        store(hashed.join(needed, "home", "left_semi").select("passage", "offset", "home"))
-        .join(passages.drop("home"), "passage")
-        .select("passage", "offset", "home", window.alias("content"), "copies")
-    )
-
-
 def _search_shard(passages: pa.Table, length: int) -> pa.Table:
     """The maximal intervals of each passage that strings repeated within the shard cover."""
     texts = passages["content"].to_pylist()
@@ -177,59 +156,54 @@ def _search_shard(passages: pa.Table, length: int) -> pa.Table:
     starts = np.sort(order[(np.bincount(strings, counts[order]) > 1)[strings]])
     owners = np.searchsorted(origins, starts, "right") - 1
     starts, stops, owners = merge_windows(starts, length, owners)
-    return pa.table(
-        {
-            "piece": passages["piece"].take(owners),
-            "low": starts - origins[owners],
-            "high": stops - origins[owners],
-        }
-    )
+    spans = structs_of(start=starts - origins[owners], stop=stops - origins[owners])
+    runs = run_offsets(owners)
+    keys = passages["key"].take(owners[runs[:-1]])
+    return pa.table({"key": keys, "spans": lists_of(spans, runs)})
 
 
-def _repeats(passages: DataFrame, length: int, shard_bytes: int, home_bytes: int) -> DataFrame:
-    """The repeated bytes, from ``low`` to before ``high``, of each distinct ``passage``."""
-    piece, size = digest(F.col("content")), F.sum(F.length("content"))
-    distinct, whole = store_measured(_distinct(passages).withColumn("passage", piece), size=size)
-    sizes = distinct.groupBy("home").agg(size.alias("size"))
-    crowded = store(sizes.where(F.col("size") > home_bytes).select("home"))
-    displaced = store(distinct.join(crowded, "home", "left_semi"))
-    windows, split = store_measured(_single_windows(displaced, length), size=size)
-
-    pieces = (
-        distinct.join(crowded, "home", "left_anti")
-        .unionByName(displaced.where("copies > 1").withColumn("home", F.xxhash64("content")))
-        .withColumnRenamed("passage", "piece")
-        .unionByName(_distinct(windows).withColumn("piece", piece))
-    )
-    shards = shard_count(pieces, 2 * ((whole["size"] or 0) + (split["size"] or 0)), shard_bytes)
-    found = store(
-        by_shard(pieces.withColumn("shard", shard_of(shards, "home"))).applyInArrow(
-            lambda shard: _search_shard(shard, length), "piece binary, low long, high long"
-        )
-    )
-    in_windows = windows.select("passage", "offset", piece.alias("piece")).join(found, "piece")
-    return found.withColumnRenamed("piece", "passage").union(
-        in_windows.selectExpr("passage", "offset + low", "offset + high")
-    )
+def _repeated_spans(
+    stretches: DataFrame, length: int, widths: list[int], shard_bytes: int, home_bytes: int
+) -> DataFrame:
+    """``key`` and the maximal repeated ``spans`` of each text that has any.
 
+    A common phrase in ever different surroundings crowds its home. The passages of such homes are
+    searched as a corpus of their own, under the next of the anchor ``widths``. The last is the
+    whole window, which leaves nothing to differ in.
+    """
+    key, size = digest(F.col("content")), F.sum(F.length("content"))
+    passages = store(_passages(stretches, length, widths[0]))
+    counted = passages.groupBy("home", "content").agg(F.sum("copies").alias("copies"))
+    distinct, figures = store_measured(counted.withColumn("key", key), size=size)
+
+    found = []
+    if wider := widths[1:]:
+        sizes = distinct.groupBy("home").agg(size.alias("size"))
+        crowded, crowding = store_measured(sizes.where(F.col("size") > home_bytes))
+        if crowding["rows"]:
+            displaced = distinct.join(crowded, "home", "left_semi").withColumn("stretch", F.lit(0))
+            found.append(_repeated_spans(displaced, length, wider, shard_bytes, home_bytes))
+            distinct = distinct.join(crowded, "home", "left_anti")
+    shard = shard_of(shard_count(distinct, figures["size"], shard_bytes), "home")
+    shards = by_shard(distinct.withColumn("shard", shard))
+    found.append(shards.applyInArrow(lambda rows: _search_shard(rows, length), _SPANS))
+
+    shifted = F.expr("transform(spans, s -> (s.start + offset AS start, s.stop + offset AS stop))")
+    return (
+        passages.select("key", "offset", key.alias("passage"))
+        .join(union_all(found).toDF("passage", "spans"), "passage")
+        .groupBy("key")
+        .agg(F.sort_array(F.flatten(F.collect_list(shifted))).alias("spans"))
+        .withColumn("spans", _merged(F.col("spans"), lambda left, right: left.stop >= right.start))
+    )
 
-def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, list[dict]]:
-    """What sorted, possibly overlapping spans leave of a text, and the maximal runs they form."""
-    kept, runs, position = [], [], 0
-    for span in spans or ():
-        if not runs or span["start"] > position:
-            kept.append(text[position : span["start"]])
-            runs.append(span)
-        position = runs[-1]["stop"] = max(position, span["stop"])
-    return b"".join([*kept, text[position:]]), runs
 
+def _cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    def rest(text: bytes, spans: list[dict]) -> bytes:
+        edges = [0, *(edge for span in spans for edge in span.values()), None]
+        return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
 
-def _cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    cuts = list(map(_cut, texts.to_pylist(), spans.to_pylist()))
-    return structs_of(
-        kept=pa.array([kept for kept, _ in cuts], pa.binary()),
-        removed=pa.array([runs for _, runs in cuts], spans.type),
-    )
+    return pa.array(map(rest, texts.to_pylist(), removed.to_pylist()), pa.binary())
 
 
 def remove_repeated_bytes(
@@ -253,14 +227,9 @@ def remove_repeated_bytes(
     """
     if length < 1:
         raise ValueError("length must be at least 1")
-    passages = store(_passages(_stretches(docs, text, length), length))
-    span = F.expr("named_struct('start', start + low, 'stop', start + high)")
-    spans = store(
-        passages.select("key", "start", digest(F.col("content")).alias("passage"))
-        .join(_repeats(passages, length, shard_bytes, home_bytes), "passage")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    )
-    rows, found = look_up(docs, digest(utf8(text)), spans)
-    cut = F.arrow_udf(_cut_all, "kept binary, removed array<struct<start: long, stop: long>>")
-    return with_fields(rows, cut(utf8(text), F.col(found).spans)).drop(found)
+    widths = sorted({max(length // 3, min(length, 8)), length - length // 12, length})
+    spans = _repeated_spans(_stretches(docs, text, length), length, widths, shard_bytes, home_bytes)
+    rows, found = look_up(docs, digest(utf8(text)), store(spans))
+    removed = F.coalesce(F.col(found).spans, F.array())
+    kept = F.arrow_udf(_cut, "binary")(utf8(text), removed)
+    return rows.withColumns({"kept": kept, "removed": removed}).drop(found)
