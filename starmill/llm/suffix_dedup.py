@@ -153,7 +153,8 @@ def _search_shard(passages: pa.Table, length: int) -> pa.Table:
     # A suffix counts once per copy of its passage, unless that ends before the length is reached.
     counts = np.repeat(passages["copies"].to_numpy().clip(max=2).astype(np.int8), np.diff(origins))
     counts[ranges(origins[1:] - length + 1, np.full(len(texts), length - 1))] = 0
-    starts = np.sort(order[(np.bincount(strings, counts[order]) > 1)[strings]])
+    counts = counts[order]
+    starts = np.sort(order[(counts > 0) & (np.bincount(strings, counts) > 1)[strings]])
     owners = np.searchsorted(origins, starts, "right") - 1
     starts, stops, owners = merge_windows(starts, length, owners)
     spans = structs_of(start=starts - origins[owners], stop=stops - origins[owners])
