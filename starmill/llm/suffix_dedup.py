@@ -84,11 +84,35 @@ def _anchor_runs(texts: list[bytes], length: int, width: int) -> tuple[np.ndarra
     }
 
 
+def _fold_periods(
+    texts: list[bytes], length: int, owners: np.ndarray, runs: dict
+) -> tuple[np.ndarray, dict]:
+    """Of runs whose anchors are whole windows, keep only a text's first of each window.
+
+    A periodic text would otherwise travel window by window. It gets one run over all of itself
+    instead, in which the suffix array finds the repeats within the text.
+    """
+    order = np.lexsort((runs["anchor"], owners))
+    firsts = order[run_offsets(owners[order], runs["anchor"][order])[:-1]]
+    periodic = np.unique(np.delete(owners, firsts))
+    origins = offsets_of([len(text) for text in texts])
+    whole = {
+        "start": np.zeros(len(periodic), np.int32),
+        "stop": (np.diff(origins)[periodic] - length + 1).astype(np.int32),
+        "anchor": hash_slices(b"".join(texts), origins[periodic], origins[periodic + 1]),
+        "seen": np.full(len(periodic), 2),
+    }
+    folded = {name: np.append(values[firsts], whole[name]) for name, values in runs.items()}
+    return np.append(owners[firsts], periodic), folded
+
+
 def _anchors(stretches: DataFrame, length: int, width: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in blocks(batch["content"]):
                 owners, runs = _anchor_runs(texts, length, width)
+                if width == length:
+                    owners, runs = _fold_periods(texts, length, owners, runs)
                 runs["seen"] *= batch["copies"].to_numpy()[first + owners]
                 places = {name: batch[name].take(first + owners) for name in ("key", "stretch")}
                 yield pa.record_batch(places | runs)
@@ -190,11 +214,14 @@ def _repeated_spans(
     found.append(shards.applyInArrow(lambda rows: _search_shard(rows, length), _SPANS))
 
     shifted = F.expr("transform(spans, s -> (s.start + offset AS start, s.stop + offset AS stop))")
+    # Starts and stops that are sorted apart cover the same bytes, with no span inside another.
     return (
         passages.select("key", "offset", key.alias("passage"))
         .join(union_all(found).toDF("passage", "spans"), "passage")
         .groupBy("key")
-        .agg(F.sort_array(F.flatten(F.collect_list(shifted))).alias("spans"))
+        .agg(F.flatten(F.collect_list(shifted)).alias("spans"))
+        .selectExpr("key", "sort_array(spans.start) AS start", "sort_array(spans.stop) AS stop")
+        .select("key", F.arrays_zip("start", "stop").alias("spans"))
         .withColumn("spans", _merged(F.col("spans"), lambda left, right: left.stop >= right.start))
     )
 

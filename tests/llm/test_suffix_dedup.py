@@ -17,6 +17,7 @@ TEXTS = [
     "y" * 201,
     "é" * 150,
     "ab" * 20_000,
+    *(f"{count}{'la mi. ' * count}{count}" for count in range(27, 60)),
     *[prose(3, 90)] * 20,
     *(f"{prose(seed, 30)} {PASSAGE} {prose(seed + 500, 30)}" for seed in range(10, 40)),
     *(f"{prose(seed, 30, 9)} {PHRASE} {prose(seed + 500, 30, 9)}" for seed in range(100, 160)),
