@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmill.scratch import materialize_measured
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_spare_numbers = itertools.count()
 
 
 def store_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -36,8 +37,8 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def spare_name() -> str:
-    """A name for a working column that can't clash with the caller's columns."""
-    return f"_{uuid4().hex}"
+    """A new name for a working column, under a prefix that is reserved for this package."""
+    return f"_starmill_spare_{next(_spare_numbers)}"
 
 
 def utf8(text: str) -> Column:
