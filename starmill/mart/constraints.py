@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.mart.model import FACTS, STAR, Table
+from starmill.mart.model import DIM_DATE, FACTS, STAR, Table
 from starmill.mart.store import Draft, Release
 from starmill.operators.keys import KeyColumn, profile_keys, screen_keys
 
@@ -32,7 +32,10 @@ def _key_columns(release: Release, scope: dict[Table, list[str]]) -> list[KeyCol
         outside = sorted(set(release.folders(table)) - set(inside))
         if table in FACTS or not outside:
             return scan(table, *inside)
-        sharing = scan(table, *outside).join(used.select(column).distinct(), column, "left_semi")
+        if table is DIM_DATE:
+            # The calendar doesn't grow with the sales, and costs less to read than to narrow.
+            return scan(table, *release.folders(table))
+        sharing = scan(table, *outside).join(used.select(column), column, "left_semi")
         return scan(table, *inside).unionByName(sharing)
 
     keys = []
@@ -48,7 +51,7 @@ def _key_columns(release: Release, scope: dict[Table, list[str]]) -> list[KeyCol
             filled = rows.select(F.when(F.isnotnull(column), 0).alias(column))
             rules.append(("not_null", filled, column, None))
         for parent in table.parents:
-            members = rivals(parent, parent.member_key, rows)
+            members = rivals(parent, parent.member_key, rows.select(parent.member_key).distinct())
             rules.append(("foreign_key", rows, parent.member_key, members))
         for rule, checked, column, members in rules:
             labels = {"table_name": table.name, "key_column": column, "rule": rule}
