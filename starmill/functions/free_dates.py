@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ MONTH_NAMES = (
     "july", "august", "september", "october", "november", "december",
 )
 
-# Two-digit years are read as the hundred years that start here, as POSIX does.
+# Without a run time, two-digit years are read as the hundred years that start here, as POSIX does.
 FIRST_SHORT_YEAR = 1969
 
 # Groups: hour, minute, second, and the "a" or "p" of a twelve-hour clock. A zone is dropped.
@@ -23,11 +25,16 @@ _CLOCK = (
     r"(?::(\d\d)(?::(\d\d)(?:[.,]\d++)?)?)?(?!\d)(?:\s?([ap])\.?m\b\.?)?"
     r"(?:\s?(?:z|utc|gmt|bst|[wce]es?t|[ecmp][sd]t)\b)?(?:\s?[+-]\d\d(?::?\d\d)?\b)?"
 )
-# Rewrites after which the clock can be found: one without separators, one joined to its date by a
-# colon, and one with points.
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_MONTH = rf"\b(?:{'|'.join(name[:3] for name in MONTH_NAMES)})[a-z]*+\.?"
+# A clock that nothing but a zone follows, so the year must have come before it.
+_LAST_CLOCK = r"\d\d?(?:(?:[:.]\d++)++|\s?[ap]m)[\sa-z]*+(?:[+-][\d:]++\s*+)?\z"
+# Rewrites after which the clock can be found: one without separators, one joined by a colon to its
+# date, one joined so to a short year after a month's name, and one with points.
 _CLOCK_SPELLINGS = (
     (r"\b(\d{8})[t ]?(\d\d)(\d\d)(\d\d)(?!\d)", "$1 $2:$3:$4"),
     (r"\A([^:]*+)(?<=\d{4}|[a-z]{3}-?\d\d|\d[./-]\d\d?):(?=\d\d?(?:[:.]\d\d|\s?[ap]m))", "$1 "),
+    (rf"\A(\D*?(?:{_DAY}\s++{_MONTH}|{_MONTH}\s++{_DAY}),?\s++\d\d):(?={_LAST_CLOCK})", "$1 "),
     (r"(?<=\d)(?:\s++(?:at\s++)?|t)(\d\d?)\.(\d\d)\.(\d\d)(?!\d)", " $1:$2:$3"),
 )
 # Weekdays, ordinal endings and linking words say nothing about the date.
@@ -40,6 +47,7 @@ _PART = r"\d++|[a-z]++|[^\s,./'-]"
 # Layouts of the space-separated parts, each with its rewrite to "year month day".
 _LAYOUTS = (
     (r"(\d{4}) (\d\d?|[a-z]{3,}) (\d\d?)", "$1 $2 $3"),
+    (r"(3[2-9]|[4-9]\d) (\d\d?) (\d\d?)", "$1 $2 $3"),
     (r"(\d\d?) ([a-z]{3,}) (\d\d|\d{4})", "$3 $2 $1"),
     (r"([a-z]{3,}) (\d\d?) (\d\d|\d{4})", "$3 $1 $2"),
     (r"(\d\d?|[a-z]{3,}) (\d{4})", "$2 $1 1"),
@@ -65,8 +73,9 @@ def _year_month_day(parts: Column, day_first: bool) -> Column:
     return F.split(F.coalesce(*readings), " ")
 
 
-def _year(digits: Column) -> Column:
-    short = F.pmod(digits.cast(INT) - FIRST_SHORT_YEAR, F.lit(100)) + FIRST_SHORT_YEAR
+def _year(digits: Column, run_ts: datetime | None) -> Column:
+    first = FIRST_SHORT_YEAR if run_ts is None else run_ts.year - 50
+    short = F.pmod(digits.cast(INT) - first, F.lit(100)) + first
     return F.when(F.length(digits) == 2, short).otherwise(digits.cast(INT))
 
 
@@ -88,19 +97,25 @@ def _clock(text: Column) -> tuple[Column, Column, Column]:
 
 
 def with_free_form_time(
-    rows: DataFrame, name: str, cell: Column, day_first: bool = False
+    rows: DataFrame,
+    name: str,
+    cell: Column,
+    day_first: bool = False,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Add the column ``name``: ``cell`` read as a time in a human spelling, or null.
 
     Understands English month names and their abbreviations, weekdays, ordinals, the usual
     separators, two-digit years, ``YYYYMMDD[HHMMSS]`` and twelve-hour clocks. ``03.04.12`` is read
-    month first unless ``day_first`` is set; a number that can't be a month is the day either way.
-    The result never depends on today's date, so a clock time alone is null.
+    month first unless ``day_first`` is set; a number that can't be a month is the day either way,
+    and a first one that can't be a day is the year. Two-digit years lie from 50 years before to 49
+    after ``run_ts``. The result never depends on today's date, so a clock time alone is null.
 
     This works on a frame because each step's result is used many times by the next one.
     """
     text, parts, date = F.col("_text"), F.col("_parts"), F.col("_date")
-    time = F.try_make_timestamp(_year(date[0]), _month(date[1]), date[2].cast(INT), *_clock(text))
+    day = _year(date[0], run_ts), _month(date[1]), date[2].cast(INT)
+    time = F.try_make_timestamp(*day, *_clock(text))
     respelled = lower_ascii(cell)
     for spelling in _CLOCK_SPELLINGS:
         respelled = F.regexp_replace(respelled, *spelling)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from starmill.datatypes import BIGINT, FLAG, schema_of
 from starmill.functions import cells
 from starmill.functions.free_dates import with_free_form_time
 from starmill.functions.text import NULL_MARKER
+from starmill.jobs.timeline import FINAL_RUN
 from starmill.mart.store import Mart
 from starmill.operators.normalize import normalize, zero_fill
 from starmill.plans import staging
@@ -63,25 +65,15 @@ def normalize_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_headers(_header_cells(spark, data_dir, AMOUNT_CELLS))
 
 
-def normalize_free_form_dates(
-    spark: SparkSession, data_dir: str, day_first: bool = False
-) -> DataFrame:
-    """Every landed date cell as a timestamp, falling back on human spellings like ``5 Mar 2012``.
-
-    One row per ``row_id`` and ``column_name``. ``read_as`` tells how ``parsed`` came from ``cell``:
-    ``standard``, ``free_form``, or not at all because it is ``missing`` or ``unreadable``.
-    """
+def _read_time_cells(rows: DataFrame, day_first: bool, run_ts: datetime | None) -> DataFrame:
     cell, standard = F.col("cell"), F.col("standard")
     named = (
         F.struct(F.lit(name).alias("column_name"), F.col(name).alias("cell")) for name in TIME_CELLS
     )
-    dates = (
-        _header_cells(spark, data_dir, TIME_CELLS)
-        .distinct()
-        .select("row_id", F.inline(F.array(*named)))
-        .withColumn("standard", cells.read_time(cell))
-    )
-    dates = with_free_form_time(dates, "free_form", F.when(standard.isNull(), cell), day_first)
+    dates = rows.select("row_id", F.inline(F.array(*named)))
+    dates = dates.withColumn("standard", cells.read_time(cell))
+    refused = F.when(standard.isNull(), cell)
+    dates = with_free_form_time(dates, "free_form", refused, day_first, run_ts)
     read_as = (
         F.when(standard.isNotNull(), "standard")
         .when(F.isnotnull("free_form"), "free_form")
@@ -92,6 +84,27 @@ def normalize_free_form_dates(
     return dates.select("row_id", "column_name", "cell", parsed, read_as.alias("read_as"))
 
 
+def normalize_free_form_dates(
+    spark: SparkSession, data_dir: str, day_first: bool = False, run_ts: datetime = FINAL_RUN
+) -> DataFrame:
+    """Every landed date cell as a timestamp, falling back on human spellings like ``5 Mar 2012``.
+
+    One row per ``row_id`` and ``column_name``. ``read_as`` tells how ``parsed`` came from ``cell``:
+    ``standard``, ``free_form``, or not at all because it is ``missing`` or ``unreadable``.
+    Two-digit years lie in the hundred years around ``run_ts``.
+    """
+    landed = _header_cells(spark, data_dir, TIME_CELLS).distinct()
+    return _read_time_cells(landed, day_first, run_ts)
+
+
+def normalize_entered_dates(
+    spark: SparkSession, data_dir: str, day_first: bool = False, run_ts: datetime = FINAL_RUN
+) -> DataFrame:
+    """Like :func:`normalize_free_form_dates`, for the dates that people typed into order forms."""
+    forms = ParquetSource(spark, data_dir).table("entered_dates")
+    return _read_time_cells(forms, day_first, run_ts)
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed customers after being written as CSV and read back with their schema."""
     customers = ParquetSource(spark, data_dir).table("landed_customers")

@@ -102,7 +102,10 @@ STACKED_TABLES = {
     ),
 }
 
-INPUT_TABLES = ORDER_ENTRY_TABLES | LANDED_TABLES | STACKED_TABLES
+# What people typed into order forms.
+FORM_TABLES = {"entered_dates": schema_of(row_id=BIGINT, order_date=TEXT, created_at=TEXT)}
+
+INPUT_TABLES = ORDER_ENTRY_TABLES | LANDED_TABLES | STACKED_TABLES | FORM_TABLES
 
 # Order headers once they are normalised.
 HEADERS = schema_of(

@@ -122,4 +122,5 @@ def odd_tables(seed=0):
         "landed_headers": landed(120, landed_header),
         "landed_customers": landed(200, landed_customer),
         "landed_records": landed(600, landed_record),
+        "entered_dates": [(key, pick(TIME_CELLS), pick(TEXTS)) for key in ids(40, 1)],
     }

@@ -14,7 +14,7 @@ from starmill.functions import cells
 from starmill.functions.dates import calendar_columns
 from starmill.functions.free_dates import with_free_form_time
 from starmill.functions.text import full_name
-from starmill.jobs.cleaning import normalize_free_form_dates
+from starmill.jobs.cleaning import normalize_entered_dates, normalize_free_form_dates
 from starmill.operators.normalize import as_text, normalize, zero_fill
 from tests.helpers import at, frame, rows_of, write_tables
 
@@ -189,6 +189,27 @@ def test_landed_dates_come_back_from_any_spelling(spark, tmp_path):
     assert [row[2:] for row in rows_of(dates.where("column_name = 'order_date'"))] == cases
 
 
+def test_typed_dates_place_short_years_around_the_run(spark, tmp_path):
+    expected = {
+        "1/2/64": "2064-01-02",
+        "1/2/65": "1965-01-02",
+        "31.12.11": "2011-12-31",
+        "32.12.11": "2032-12-11",
+        "89-5-2 at 9pm": "1989-05-02 21:00",
+        "5 Mar 66": "1966-03-05",
+        "5 Mar 12:10:30": "2012-03-05 10:30",
+        "Mar 5, 12:9am": "2012-03-05 09:00",
+        "89/13/2": None,
+    }
+    data_dir = write_tables(tmp_path, entered_dates=list(enumerate(expected)))
+    dates = normalize_entered_dates(spark, data_dir).where("column_name = 'order_date'")
+    assert dict(rows_of(dates, "cell", "parsed")) == {
+        cell: time and at(time) for cell, time in expected.items()
+    }
+    later = normalize_entered_dates(spark, data_dir, run_ts=at("2016-06-01"))
+    assert rows_of(later.where("cell = '1/2/65'"), "parsed") == [(at("2065-01-02"),)]
+
+
 def test_normalize_accepts_typed_columns_and_skips_absent_ones(spark):
     rows = frame(
         spark,
