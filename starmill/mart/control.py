@@ -7,14 +7,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starmill.datatypes import TEXT
 from starmill.functions.dates import utc
 from starmill.mart.model import CONTROL_LOADS
 from starmill.mart.store import Draft, Mart, Release
-from starmill.operators.merge import upsert
 
 log = logging.getLogger(__name__)
 
@@ -39,14 +37,15 @@ def watermark(release: Release, process: str = SALES_PROCESS) -> datetime:
 
 
 def _update_row(draft: Draft, process: str, **values: object) -> None:
-    def cell(name: str, value: object) -> Column:
-        return F.lit(value).cast(CONTROL_LOADS.schema[name].dataType).alias(name)
-
-    row = draft.mart.spark.range(0, 1, numPartitions=1).select(
-        cell(CONTROL_LOADS.key, process), *(cell(*value) for value in values.items())
-    )
-    merged = upsert(draft.read(CONTROL_LOADS), row, CONTROL_LOADS.key, list(values))
-    draft.overwrite(CONTROL_LOADS, merged)
+    """Set some values in the process's row; its others stay, or are null if the row is new."""
+    stored, is_own = draft.read(CONTROL_LOADS), F.col(CONTROL_LOADS.key).eqNullSafe(process)
+    given = {
+        name: F.lit(value).cast(CONTROL_LOADS.schema[name].dataType)
+        for name, value in {CONTROL_LOADS.key: process, **values}.items()
+    }
+    # An aggregate gives one row even for a process that has none yet.
+    own = stored.where(is_own).agg(*(F.first(name).alias(name) for name in stored.columns))
+    draft.overwrite(CONTROL_LOADS, stored.where(~is_own).unionByName(own.withColumns(given)))
 
 
 def record_success(
