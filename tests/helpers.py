@@ -3,13 +3,16 @@
 import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +21,8 @@ from starmill.sources.schemas import INPUT_TABLES
 
 SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
+_written_plans = ContextVar("written_plans")
+
 
 def at(text):
     """A time without a zone, which is how tests write and get back times in UTC."""
@@ -86,6 +91,17 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _recording_writes():
+    """A patch under which the plan of every frame that a job writes is kept for its outcome."""
+    open_writer = DataFrameWriter.__init__
+
+    def record(writer, rows):
+        _written_plans.get([]).append(plan_of(rows))
+        open_writer(writer, rows)
+
+    return mock.patch.object(DataFrameWriter, "__init__", record)
+
+
 @cache
 def _database(data_dir):
     database = duckdb.connect()
@@ -101,12 +117,14 @@ def sql_rows(data_dir, statement):
 
 
 class Outcome:
-    """A job's result, computed in all its columns."""
+    """A job's result, computed in all its columns, with the plans of all steps that it stored."""
 
     def __init__(self, spark, data_dir, job):
+        _written_plans.set(stored := [])
         result = job(spark, data_dir)
         self.job, self.data_dir = job, data_dir
-        self.plan, self.types, self.table = plan_of(result), result.dtypes, result.toArrow()
+        self.plan = "\n".join([*stored, plan_of(result)])
+        self.types, self.table = result.dtypes, result.toArrow()
 
 
 def run_ahead(request, spark, folders):
@@ -119,7 +137,9 @@ def run_ahead(request, spark, folders):
         for item in request.session.items
         if item.module is request.module and "outcomes" in item.fixturenames
     )
-    pool = ThreadPoolExecutor(max_workers=4)
+    recording, pool = _recording_writes(), ThreadPoolExecutor(max_workers=4)
+    recording.start()
+    request.addfinalizer(recording.stop)
     request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
     return {(job, name): pool.submit(Outcome, spark, folders[name], job) for job, name in cases}
 
