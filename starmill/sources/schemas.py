@@ -103,7 +103,16 @@ STACKED_TABLES = {
 }
 
 # What people typed into order forms.
-FORM_TABLES = {"entered_dates": schema_of(row_id=BIGINT, order_date=TEXT, created_at=TEXT)}
+FORM_TABLES = {
+    "entered_dates": schema_of(row_id=BIGINT, order_date=TEXT, created_at=TEXT),
+    "entered_lines": schema_of(
+        sales_order_detail_id=BIGINT,
+        sales_order_id=BIGINT,
+        product_id=BIGINT,
+        unit_price=MONEY,
+        order_qty=INT,
+    ),
+}
 
 INPUT_TABLES = ORDER_ENTRY_TABLES | LANDED_TABLES | STACKED_TABLES | FORM_TABLES
 

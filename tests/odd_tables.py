@@ -123,4 +123,5 @@ def odd_tables(seed=0):
         "landed_customers": landed(200, landed_customer),
         "landed_records": landed(600, landed_record),
         "entered_dates": [(key, pick(TIME_CELLS), pick(TEXTS)) for key in ids(40, 1)],
+        "entered_lines": [line(line_id)[:-1] for line_id in ids(60, 1)],
     }
