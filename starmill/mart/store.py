@@ -71,6 +71,10 @@ def _file_names(located: DataFrame) -> list[str]:
     return [row.file for row in located.select("file").distinct().collect()]
 
 
+def _rows_per_file(located: DataFrame) -> dict[str, int]:
+    return dict(located.groupBy("file").count().collect())
+
+
 @dataclass
 class Release:
     """One consistent state of all tables.
@@ -243,7 +247,8 @@ class Draft(Release):
         ``revision`` is given all rows of those files and returns the rows that take their place.
         """
         located = self._located(table, keys, span, partitions)
-        return self._rewrite(table, [] if located is None else _file_names(located), revision)
+        affected = [] if located is None else _file_names(located)
+        return self._rewrite(table, affected, revision(self.scan_files(table, affected)))
 
     def replace(
         self,
@@ -253,12 +258,17 @@ class Draft(Release):
         span: Span | None = None,
         partitions: Iterable[object] | None = None,
     ) -> dict[str, Any]:
-        """Put ``rows`` in place of the stored rows that match ``keys``; see :meth:`revise`."""
-
-        def revision(old: DataFrame) -> DataFrame:
-            return union_all([old.join(keys, keys.columns, "left_anti"), rows])
+        """Put ``rows`` in place of the stored rows that match ``keys``; see :meth:`revise`.
 
-        return self.revise(table, keys, revision, span, partitions)
+        Of a file in which every row matches, nothing but the keys is read.
+        """
+        located = self._located(table, keys, span, partitions)
+        matched, mixed = {} if located is None else _rows_per_file(located), []
+        if matched:
+            held = self.scan_files(table, matched).selectExpr(f"{_file_of_row(table)} file")
+            mixed = [name for name, count in _rows_per_file(held).items() if count > matched[name]]
+        kept = self.scan_files(table, mixed).join(keys, keys.columns, "left_anti")
+        return self._rewrite(table, list(matched), union_all([kept, rows]))
 
     def replace_where(self, table: Table, rows: DataFrame, condition: Column) -> dict[str, Any]:
         """Like :meth:`replace`, for the stored rows that meet ``condition``."""
@@ -266,7 +276,8 @@ class Draft(Release):
         if self.folders(table):
             matches = self.read(table).where(condition)
             affected = _file_names(matches.selectExpr(f"{_file_of_row(table)} file"))
-        return self._rewrite(table, affected, lambda old: union_all([old.where(others), rows]))
+        kept = self.scan_files(table, affected).where(others)
+        return self._rewrite(table, affected, union_all([kept, rows]))
 
     def written(self, table: Table) -> list[str]:
         """The folders of ``table`` that this draft has added."""
@@ -284,10 +295,8 @@ class Draft(Release):
         log.info("%s: published release %d", self.mart.root, self.number)
         return Release(self.mart, self.number, dict(self.tables), dict(self.batches))
 
-    def _rewrite(
-        self, table: Table, affected: list[str], revision: Callable[[DataFrame], DataFrame]
-    ) -> dict[str, Any]:
-        counts = self.append(table, revision(self.scan_files(table, affected)))
+    def _rewrite(self, table: Table, affected: list[str], rows: DataFrame) -> dict[str, Any]:
+        counts = self.append(table, rows)
         superseded = self.stored(table).superseded + affected
         self._record(table, superseded=superseded)
         lost = set(superseded)
@@ -327,7 +336,7 @@ def _write_parquet(
         metrics["last_key"] = F.max(table.surrogate)
     rows, seen = measure(rows, **metrics)
     typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in stored.columns.items())
-    rows.selectExpr(*typed, *layout).write.partitionBy(*layout).parquet(path)
+    rows.selectExpr(*typed, *layout).write.partitionBy(*layout).parquet(path, compression="zstd")
     return dict(seen.get)
 
 

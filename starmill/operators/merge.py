@@ -6,8 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from starmill.functions.money import sum_count
+from starmill.operators.combine import union_all
+
+# Few enough to broadcast their numbers, whatever the size of the frames.
+_BUCKETS = 1024
 
 
 def compare(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -52,30 +57,54 @@ def insert_missing(stored: DataFrame, incoming: DataFrame, key: str) -> DataFram
     return stored.withColumn("is_new", F.lit(False)).unionByName(missing)
 
 
-def _count_copies(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Each distinct row, with how often it occurs ``_before`` and ``_after``."""
-    return (
-        first.withColumn("_first", F.lit(True))
-        .unionByName(second.withColumn("_first", F.lit(False)))
-        .groupBy(*first.columns)
-        .agg(F.count_if("_first").alias("_before"), F.count_if(~F.col("_first")).alias("_after"))
+def _both(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The rows of both frames, told apart by ``_first``."""
+    marked = first.withColumn("_first", F.lit(True))
+    return marked.unionByName(second.withColumn("_first", F.lit(False)))
+
+
+def _count_copies(both: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct value of ``columns``, with how often it occurs ``_before`` and ``_after``."""
+    return both.groupBy(*columns).agg(
+        F.count_if("_first").alias("_before"), F.count_if(~F.col("_first")).alias("_after")
     )
 
 
+def _unequal_groups(both: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``_group`` whose sides differ in their number of rows or in a 96-bit checksum.
+
+    Checksums are added up where the rows are read, so only they are shuffled.
+    """
+    # Spark's hashes skip nulls, so their places are hashed too.
+    nested = (name for name in columns if not isinstance(both.schema[name].dataType, AtomicType))
+    cells = [*columns, *map(F.isnull, columns), *(F.col(name).cast("string") for name in nested)]
+    terms = [F.lit(1), *(F.shiftright(F.xxhash64(F.lit(seed), *cells), 32) for seed in range(3))]
+    sign = F.when(F.col("_first"), -1).otherwise(1)
+    differs = F.greatest(*(F.sum(sign * term) != 0 for term in terms))
+    return both.groupBy("_group").agg(differs.alias("differs")).where("differs").select("_group")
+
+
 def net_changes(first: DataFrame, second: DataFrame) -> DataFrame:
     """The distinct rows of which ``second`` has ``delta`` more copies, or fewer if negative."""
+    both, columns = _both(first, second), first.columns
     delta = (F.col("_after") - F.col("_before")).alias("delta")
-    return _count_copies(first, second).select(*first.columns, delta).where("delta != 0")
+    return _count_copies(both, columns).select(*columns, delta).where("delta != 0")
 
 
 def count_differences(first: DataFrame, second: DataFrame) -> DataFrame:
     """Compare two frames as bags of rows, with no need for a key.
 
     Returns one row: ``rows_first``, ``rows_second``, and ``changed_rows``, the number of rows on
-    either side that have no equal partner on the other.
+    either side that have no equal partner on the other. All rows are dealt into buckets by their
+    values, and those of the buckets whose checksums disagree are shuffled to find their partners.
     """
-    return _count_copies(first, second).agg(
+    columns = first.columns
+    both = _both(first, second).withColumn("_group", F.pmod(F.hash(*columns), F.lit(_BUCKETS)))
+    suspects = both.join(F.broadcast(_unequal_groups(both, columns)), "_group", "left_semi")
+    unpaired = F.abs(F.col("_before") - F.col("_after")).alias("_unpaired")
+    counts = [_count_copies(both, []), _count_copies(suspects, columns).select(unpaired)]
+    return union_all(counts).agg(
         sum_count("_before").alias("rows_first"),
         sum_count("_after").alias("rows_second"),
-        sum_count(F.abs(F.col("_before") - F.col("_after"))).alias("changed_rows"),
+        sum_count("_unpaired").alias("changed_rows"),
     )

@@ -91,6 +91,21 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(result, metric="shuffleRecordsWritten"):
+    """Compute a frame and add up a metric of all its shuffles: by default, their rows."""
+
+    def total(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())
+
+
 def _recording_writes():
     """A patch under which the plan of every frame that a job writes is kept for its outcome."""
     open_writer = DataFrameWriter.__init__

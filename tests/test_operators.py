@@ -20,7 +20,7 @@ from starmill.operators.keys import KeyColumn, profile_keys, screen_keys
 from starmill.operators.merge import count_differences, insert_missing, net_changes, upsert
 from starmill.operators.ordering import number_rows, with_standings, with_unique_numbers
 from starmill.operators.similarity import one_edit_pairs
-from tests.helpers import at, frame, in_order, rows_of, settings
+from tests.helpers import at, frame, in_order, rows_of, settings, shuffled
 
 SIGHTINGS = "key int, start_date timestamp, city string"
 
@@ -73,6 +73,21 @@ def test_frames_are_compared_as_bags(spark):
     assert rows_of(count_differences(first, second)) == [(5, 4, 3)]
 
 
+def test_nearly_equal_frames_are_compared_without_shuffling_all_rows(spark):
+    first = spark.range(0, 50_000, numPartitions=2).selectExpr("id", "id * 7 AS value")
+    second = first.withColumn("value", F.expr("if(id = 5, NULL, value)"))
+    differences = count_differences(first, second)
+    assert shuffled(differences) < 10_000
+    assert rows_of(differences) == [(50_000, 50_000, 2)]
+
+
+def test_a_null_that_changes_its_place_is_a_difference(spark):
+    schema = "a int, b int, list array<int>"
+    first = frame(spark, schema, [(1, None, []), (2, 2, [3, None])])
+    second = frame(spark, schema, [(None, 1, []), (2, 2, [None, 3])])
+    assert rows_of(count_differences(first, second)) == [(2, 2, 4)]
+
+
 def replayed(sightings):
     versions = defaultdict(list)
     for key, start, city in sorted(sightings, key=lambda row: row[1]):

@@ -79,6 +79,22 @@ def test_replace_moves_and_removes_rows_and_leaves_other_files_alone(mart, first
     assert rows_of(second.unshared_rows(NOTES, third), "id") == [(3,)]
 
 
+def test_replace_carries_rows_over_only_from_files_that_keep_some(mart, monkeypatch):
+    draft, read = mart.draft(), []
+    rows = notes(mart, (1, 2011, "a"), (1, 2011, "b"), (2, 2012, "c"), (None, 2012, "d"))
+    draft.append(NOTES, rows.coalesce(1))
+    append = draft.append
+
+    def watched(table, rows):
+        read.extend(rows.inputFiles())
+        return append(table, rows)
+
+    monkeypatch.setattr(draft, "append", watched)
+    draft.replace(NOTES, notes(mart, (1, 2011, "z")), frame(mart.spark, "id int", zip([1, 2, 2])))
+    assert content(draft) == [(None, 2012, "d"), (1, 2011, "z")]
+    assert [file.split("/")[-2] for file in read] == ["part=2012"]
+
+
 def test_replace_where_keeps_rows_for_which_the_condition_is_null(mart, first):
     draft = mart.draft()
     draft.replace_where(NOTES, notes(mart, (7, 2012, "g")), F.col("year") == 2012)
