@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from starmill.functions.money import sum_count
 from starmill.operators.combine import union_all
+from starmill.scratch import materialize
 
 # Few enough to broadcast their numbers, whatever the size of the frames.
 _BUCKETS = 1024
@@ -84,9 +85,16 @@ def _unequal_groups(both: DataFrame, columns: Sequence[str]) -> DataFrame:
     return both.groupBy("_group").agg(differs.alias("differs")).where("differs").select("_group")
 
 
-def net_changes(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The distinct rows of which ``second`` has ``delta`` more copies, or fewer if negative."""
+def net_changes(first: DataFrame, second: DataFrame, group: Column | None = None) -> DataFrame:
+    """The distinct rows of which ``second`` has ``delta`` more copies, or fewer if negative.
+
+    Where most rows stay as they were, pass as ``group`` an integer shared by rows that change
+    together. Only the rows of groups whose checksums disagree are then compared one by one.
+    """
     both, columns = _both(first, second), first.columns
+    if group is not None:
+        both = both.withColumn("_group", F.coalesce(group, F.lit(0)))
+        both = both.join(materialize(_unequal_groups(both, columns)), "_group", "left_semi")
     delta = (F.col("_after") - F.col("_before")).alias("delta")
     return _count_copies(both, columns).select(*columns, delta).where("delta != 0")
 

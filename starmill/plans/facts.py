@@ -129,7 +129,7 @@ def fact_changes(old: Release, new: Release) -> DataFrame:
             for channel in CHANNELS
         ).drop("sale_sk", "load_ts")
 
-    return net_changes(lines(old, new), lines(new, old))
+    return net_changes(lines(old, new), lines(new, old), group=F.col("sale_pk"))
 
 
 def sales_orders(release: Release) -> DataFrame:

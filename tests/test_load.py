@@ -31,7 +31,7 @@ from starmill.plans.facts import fact_changes
 from starmill.plans.staging import STG_LANDED_ITEMS, stage_landed_items
 from starmill.plans.summaries import MONTHLY_PRODUCT_SALES, refresh_product_summary
 from starmill.quality.audits import check_mart_constraints
-from tests.helpers import at, frame, rows_of, write_tables
+from tests.helpers import at, frame, rows_of, shuffled, write_tables
 from tests.shop import SHOP, SHOP_SALES, line, members, order, sales
 
 MONDAY, TUESDAY, START = at("2012-03-05"), at("2012-03-06"), at("2010-01-01")
@@ -236,6 +236,26 @@ def test_a_correction_of_only_the_buyer_is_a_restatement(spark, shop):
     ]
 
 
+def test_only_the_lines_of_changed_orders_are_shuffled_to_compare_releases(spark, mart):
+    lines = spark.range(20_000).selectExpr(
+        "nullif(id div 20, 0) AS sale_pk", "20120301 AS date_key", "int(id) AS quantity"
+    )
+    corrected = lines.withColumn("quantity", F.expr("if(quantity IN (3, 50), -1, quantity)"))
+    releases, blank = [], frame(spark, FACT_INTERNET_SALES.schema, [])
+    for rows in lines, corrected:
+        draft = mart.draft()
+        draft.overwrite(FACT_INTERNET_SALES, blank.unionByName(rows, allowMissingColumns=True))
+        releases.append(draft.publish())
+    changes = fact_changes(*releases)
+    assert shuffled(changes) < 200
+    assert rows_of(changes, "sale_pk", "quantity", "delta") == [
+        (None, -1, 1),
+        (None, 3, -1),
+        (2, -1, 1),
+        (2, 50, -1),
+    ]
+
+
 def test_a_refresh_skips_and_counts_customers_that_landed_later(spark, shop, caplog):
     landed = [(1, at("2016-01-01"), 10, "Ana", "Newer"), (2, MONDAY, 20, "Old", "Name")]
     versions = dim_customer_refresh(spark, shop(landed_customers=landed).folder)
