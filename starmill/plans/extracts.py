@@ -6,9 +6,10 @@ so a load can derive them from its staged copy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.combine import (
@@ -21,7 +22,7 @@ from starmill.operators.combine import (
 from starmill.operators.dedupe import nulls_last
 from starmill.operators.normalize import normalize
 from starmill.parallel import run_together
-from starmill.scratch import materialize
+from starmill.scratch import materialize, materialize_measured
 from starmill.sources.csv_files import write_csv
 from starmill.sources.schemas import CUSTOMERS, EXTRACTS, HEADERS, ITEMS
 from starmill.sources.tables import Source
@@ -29,6 +30,10 @@ from starmill.sources.tables import Source
 NAME = ("first_name", "last_name")
 PLACE = ("city", "state", "country")
 
+_PERSONAL_TABLES = ("customer_accounts", "persons", "person_emails", "person_addresses")
+# A person with more rows than this in those tables is joined instead of gathered into one row.
+_ROWS_PER_PERSON = 100
+
 # The ids break ties, so that a busy day or a huge order spreads over several files.
 _EXPORT_ORDER = {
     "headers": ("order_date", "order_id"),
@@ -144,18 +149,12 @@ def _paired_details(source: Source) -> DataFrame:
     return union_all([pairs, rows.where("NOT has_both")]).select(key, "name.*", *values)
 
 
-def customers(source: Source, orders: DataFrame) -> DataFrame:
-    """The accounts behind ``orders``, with every distinct pairing of their e-mails and places."""
+def _joined_customers(source: Source, orders: DataFrame) -> DataFrame:
     people = materialize(_paired_details(source))
     return left_join_many(_accounts(source, orders), people, "person_id").select(*CUSTOMERS.names)
 
 
-def customer_profiles(source: Source, orders: DataFrame) -> DataFrame:
-    """Each customer's least row of :func:`customers`, nulls last.
-
-    The least e-mail and the least place are picked without pairing them, so a person with many
-    of both costs no more than their rows.
-    """
+def _joined_profiles(source: Source, orders: DataFrame) -> DataFrame:
     names = source.table("persons").select("person_id", F.struct(*NAME).alias("name"))
     people = (
         union_all([names, _emails(source), _places(source)])
@@ -172,6 +171,85 @@ def customer_profiles(source: Source, orders: DataFrame) -> DataFrame:
     return buyers.select(*CUSTOMERS.names)
 
 
+def _gathered(source: Source, orders: DataFrame) -> DataFrame:
+    """The accounts behind ``orders``, with their person's name, ``emails`` and ``places``."""
+    key, accounts = "person_id", _accounts(source, orders).select("person_id", "customer_id")
+    parts = [
+        accounts,
+        source.table("persons").select(key, F.struct(*NAME).alias("name")),
+        _emails(source).select(key, F.struct("email").alias("email")),
+        _places(source).select(key, F.struct(*PLACE).alias("place")),
+    ]
+    # Accounts without a person each make a group of their own.
+    rows = union_all(parts).withColumn("alone", F.when(F.isnull(key), F.col("customer_id")))
+    is_listed = F.count("name") > 0
+    return (
+        rows.dropna(how="all", subset=[key, "alone"])
+        .repartition(key, "alone")
+        .groupBy(key, "alone")
+        .agg(
+            F.collect_list("customer_id").alias("accounts"),
+            F.min("name").alias("name"),
+            F.when(is_listed, F.collect_set("email")).alias("emails"),
+            F.when(is_listed, F.collect_set("place")).alias("places"),
+        )
+        .select(F.explode("accounts").alias("customer_id"), "name.*", "emails", "places")
+    )
+
+
+def _with_details(
+    source: Source,
+    orders: DataFrame,
+    unpack: Callable[[DataFrame], DataFrame],
+    join: Callable[[Source, DataFrame], DataFrame],
+) -> DataFrame:
+    """Customer rows, made by ``unpack`` from gathered persons and by ``join`` for all others.
+
+    Gathering shuffles names, e-mails and places just once. Joining takes several shuffles, but
+    spreads a person with very many rows over many tasks.
+    """
+    key = "person_id"
+    mentions = union_all(source.table(name).select(key) for name in _PERSONAL_TABLES).dropna()
+    sizes = mentions.groupBy(key).count()
+    large, found = materialize_measured(sizes.where(F.col("count") > _ROWS_PER_PERSON).select(key))
+
+    def narrowed(how: str) -> Source:
+        tables = {name: source.table(name).join(large, key, how) for name in _PERSONAL_TABLES}
+        return source.with_tables(**tables)
+
+    ordinary = narrowed("left_anti") if found["rows"] else source
+    rows = unpack(_gathered(ordinary, orders)).select(*CUSTOMERS.names)
+    return rows.unionByName(join(narrowed("left_semi"), orders)) if found["rows"] else rows
+
+
+def customers(source: Source, orders: DataFrame) -> DataFrame:
+    """The accounts behind ``orders``, with every distinct pairing of their e-mails and places."""
+
+    def pairings(people: DataFrame) -> DataFrame:
+        return people.select("*", F.inline_outer("emails")).select("*", F.inline_outer("places"))
+
+    return _with_details(source, orders, pairings, _joined_customers)
+
+
+def customer_profiles(source: Source, orders: DataFrame) -> DataFrame:
+    """Each customer's least row of :func:`customers`, nulls last.
+
+    The least e-mail and the least place are picked without pairing them, so a person with many
+    of both costs no more than their rows.
+    """
+
+    def ranked(place: Column) -> Column:
+        cells = {name: place[name] for name in PLACE}
+        pairs = ((F.isnull(cell), cell.alias(name)) for name, cell in cells.items())
+        return F.struct(*(part for pair in pairs for part in pair))
+
+    def least(people: DataFrame) -> DataFrame:
+        email, place = F.array_min("emails.email"), F.array_min(F.transform("places", ranked))
+        return people.withColumns({"email": email, "place": place}).select("*", "place.*")
+
+    return _with_details(source, orders, least, _joined_profiles)
+
+
 def products(source: Source, items: DataFrame) -> DataFrame:
     """The listed products on ``items``, with their category."""
     sold = _mentioned(product_catalog(source), items, "product_id")

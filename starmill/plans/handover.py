@@ -42,9 +42,9 @@ from starmill.sources.tables import Source
 def write_extracts(source: Source, folder: str, cutoff: datetime) -> dict[str, int]:
     """Export the orders dated from ``cutoff`` and all they mention; returns the row counts."""
     source = source.reopened().dated(cutoff)
-    orders = materialize(extracts.order_headers(source))
+    orders = materialize(extracts.order_headers(source), compression="zstd")
     items = extracts.order_items(extracts.source_lines(source), orders)
-    return extracts.export_all(source, orders, materialize(items), folder)
+    return extracts.export_all(source, orders, materialize(items, compression="zstd"), folder)
 
 
 def own_rows(source: Source, query: str, cutoff: datetime) -> DataFrame:

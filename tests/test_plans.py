@@ -13,8 +13,8 @@ from starmill.plans import extracts
 from starmill.reports.products import top_products
 from starmill.session import configure
 from starmill.sources.tables import HISTORY_START, ParquetSource
-from tests.helpers import plan_of, rows_of, settings, write_tables
-from tests.shop import SHOP
+from tests.helpers import plan_of, rows_of, settings, shuffled, write_tables
+from tests.shop import SHOP, order
 
 # Makes a few thousand rows count as a large table.
 AS_IF_LARGE = {
@@ -67,6 +67,35 @@ def test_one_persons_many_emails_and_places_are_paired_by_many_tasks(spark, tmp_
     assert max(rows_of(per_task, "count")) < (2000 * 300 / 3,)
 
 
+@pytest.mark.parametrize("extract", [extracts.customers, extracts.customer_profiles])
+def test_ordinary_persons_details_are_shuffled_once_and_never_stored(spark, tmp_path, extract):
+    # Made-up addresses, long enough to outweigh everything else.
+    emails = [(n, 1, f"{str(n) * 20_000}@example.com") for n in range(2)]
+    source = ParquetSource(spark, write_tables(tmp_path, **SHOP | {"person_emails": emails}))
+    with settings(spark, AS_IF_LARGE):
+        rows = extract(source, extracts.source_orders(source))
+        assert shuffled(rows, "dataSize") < 50_000
+    assert all(str(tmp_path) in file for file in rows.inputFiles())
+
+
+@pytest.mark.parametrize("extract", [extracts.customers, extracts.customer_profiles])
+def test_gathered_and_joined_persons_give_the_same_rows(spark, tmp_path, monkeypatch, extract):
+    # Made-up people: repeated, nameless, unlisted, and with missing or repeated details.
+    owners = [(10, 1), (10, 1), (11, 1), (12, 2), (13, 3), (14, 4), (15, None), (15, None)]
+    tables = {
+        "order_headers": [order(n, "2012-01-01", True, n) for n in range(10, 17)],
+        "customer_accounts": owners,
+        "persons": [(1, "Ana", "Lee"), (1, None, "Moe"), (2, None, None), (4, "Bo"), (None, "X")],
+        "person_emails": [(1, 1, None), (2, 1, "b"), (3, 1, "b"), (4, 3, "c"), (5, None, "d")],
+        "person_addresses": [(1, 1, None, 2), (1, 2, "Oslo"), (1, 3, "Oslo", 2), (2, 4)],
+    }
+    source = ParquetSource(spark, write_tables(tmp_path, **SHOP | tables))
+    gathered = rows_of(extract(source, extracts.source_orders(source)))
+    monkeypatch.setattr(extracts, "_ROWS_PER_PERSON", 0)
+    assert rows_of(extract(source, extracts.source_orders(source))) == gathered
+    assert gathered.count((15, *[None] * 6)) == 2
+
+
 def test_huge_baskets_with_little_in_common_make_few_pairs(spark, monkeypatch):
     made, join = [], itemsets.join_in_blocks
 
